@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vatlens.functions.accounts import account_number, is_trade
 from vatlens.functions.amounts import side_sum
-from vatlens.operators.postings import base_lines, gross_totals, signed_lines, vat_lines
+from vatlens.operators.postings import SIGNED_LINES_CTE, base_lines, gross_totals, signed_lines, vat_lines
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.session import small_side
 
@@ -209,3 +209,120 @@ __all__ = [
     "vat_return_summary",
     "zero_rate_eu_sales_by_party",
 ]
+
+
+# DuckDB statements of what the summaries above return, over tables registered
+# under their snapshot names; used to test the Spark plans.
+
+TRIAL_BALANCE_SQL = """
+WITH l AS (
+    SELECT *, CASE WHEN regexp_full_match(accID, '[0-9]+') THEN TRY_CAST(accID AS BIGINT) END AS account
+    FROM journal_lines
+), m AS (
+    SELECT account, periodNumber, count(*) AS line_count,
+           CAST(coalesce(sum(CASE WHEN amntTp = 'D' THEN amnt END), 0) AS DECIMAL(38,2)) AS debit,
+           CAST(coalesce(sum(CASE WHEN amntTp = 'C' THEN amnt END), 0) AS DECIMAL(38,2)) AS credit
+    FROM l GROUP BY account, periodNumber
+), c AS (
+    SELECT TRY_CAST(accID AS BIGINT) AS account, min(accDesc) AS accDesc FROM ledger_accounts
+    WHERE regexp_full_match(accID, '[0-9]+') GROUP BY 1
+)
+SELECT m.account, periodNumber, accDesc, line_count, debit, credit, CAST(debit - credit AS DECIMAL(38,2)) AS net
+FROM m LEFT JOIN c ON c.account = m.account
+"""
+
+VAT_RETURN_SUMMARY_SQL = "WITH " + SIGNED_LINES_CTE + """
+SELECT periodNumber, jrnTp, b.vatID, c.vatDesc, count(*) AS line_count,
+       CAST(sum(saldo) AS DECIMAL(38,2)) AS base_total, CAST(sum(saldo_vat) AS DECIMAL(38,2)) AS vat_total
+FROM base b LEFT JOIN vat_codes c ON c.vatID = b.vatID
+GROUP BY periodNumber, jrnTp, b.vatID, c.vatDesc
+"""
+
+VAT_POSITION_BY_PERIOD_SQL = "WITH " + SIGNED_LINES_CTE + """,
+p AS (
+    SELECT periodNumber,
+           CAST(coalesce(sum(saldo) FILTER (WHERE jrnTp IN ('S', 'M')), 0) AS DECIMAL(38,2)) AS output_vat,
+           CAST(coalesce(sum(saldo) FILTER (WHERE jrnTp = 'P'), 0) AS DECIMAL(38,2)) AS input_vat
+    FROM vat GROUP BY periodNumber
+)
+SELECT *, CAST(output_vat - input_vat AS DECIMAL(38,2)) AS net_payable FROM p
+"""
+
+FOREIGN_CURRENCY_SUMMARY_SQL = """
+WITH s AS (
+    SELECT curCode, periodNumber, count(*) AS line_count, CAST(sum(amnt) AS DECIMAL(38,2)) AS amnt_total,
+           CAST(sum(curAmnt) AS DECIMAL(38,2)) AS cur_total
+    FROM journal_lines WHERE curCode IS NOT NULL GROUP BY curCode, periodNumber
+)
+SELECT *, CASE WHEN amnt_total <> 0 THEN CAST(cur_total AS DOUBLE) / CAST(amnt_total AS DOUBLE) END AS implied_rate
+FROM s
+"""
+
+ZERO_RATE_EU_SALES_BY_PARTY_SQL = "WITH " + SIGNED_LINES_CTE + """,
+owners AS (SELECT DISTINCT nr, custSupID FROM gross WHERE custSupID IS NOT NULL),
+s AS (
+    SELECT o.custSupID, b.periodNumber, count(*) AS line_count, CAST(sum(b.saldo) AS DECIMAL(38,2)) AS base_total
+    FROM base b JOIN owners o ON o.nr = b.nr
+    WHERE b.jrnTp IN ('S', 'M') AND b.vatID IN ('EU0')
+    GROUP BY o.custSupID, b.periodNumber
+)
+SELECT s.*, coalesce((SELECT list_sort(list(DISTINCT custTaxRegIdent)) FROM ledger_parties p
+                      WHERE p.custSupID = s.custSupID AND custTaxRegIdent IS NOT NULL), []::VARCHAR[]) AS tax_ids
+FROM s
+"""
+
+TOP_PARTIES_BY_TURNOVER_SQL = "WITH " + SIGNED_LINES_CTE + """,
+p AS (
+    SELECT jrnTp, custSupID, CAST(sum(saldo) AS DECIMAL(38,2)) AS saldo_total, count(*) AS gross_lines
+    FROM gross WHERE jrnTp IN ('P', 'S') AND custSupID IS NOT NULL GROUP BY jrnTp, custSupID
+), r AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY jrnTp ORDER BY saldo_total DESC, custSupID ASC) AS INTEGER) AS rank
+    FROM p
+)
+SELECT jrnTp, rank, custSupID, saldo_total, gross_lines FROM r WHERE rank <= 10
+"""
+
+BENFORD_FIRST_DIGIT_SQL = "WITH " + SIGNED_LINES_CTE + """,
+d AS (
+    SELECT jrnTp, CAST(regexp_extract(CAST(abs(amnt) AS VARCHAR), '[1-9]') AS INTEGER) AS digit
+    FROM base WHERE amnt <> 0
+), t AS (SELECT jrnTp, count(*) AS total FROM d GROUP BY jrnTp),
+g AS (SELECT jrnTp, total, CAST(x AS INTEGER) AS digit FROM t, range(1, 10) r(x)),
+c AS (SELECT jrnTp, digit, count(*) AS n FROM d GROUP BY ALL)
+SELECT g.jrnTp, g.digit, coalesce(c.n, 0) AS line_count, coalesce(c.n, 0) / g.total AS share,
+       log10(1 + 1 / g.digit) AS expected, coalesce(c.n, 0) / g.total - log10(1 + 1 / g.digit) AS deviation
+FROM g LEFT JOIN c ON c.jrnTp = g.jrnTp AND c.digit = g.digit
+"""
+
+BOOKINGS_BY_SOURCE_SQL = """
+SELECT sourceID, jrnID, count(DISTINCT nr) AS bookings, count(*) AS line_count,
+       CAST(coalesce(sum(CASE WHEN amntTp = 'D' THEN amnt END), 0) AS DECIMAL(38,2)) AS debit_total
+FROM journal_lines GROUP BY sourceID, jrnID
+"""
+
+OPEN_INVOICE_ITEMS_SQL = """
+WITH d AS (
+    SELECT DISTINCT *, CASE WHEN regexp_full_match(accID, '[0-9]+') THEN TRY_CAST(accID AS BIGINT) END
+                       IN (16000, 16001, 36000, 36001, 38360) AS trade
+    FROM journal_lines
+), inv AS (
+    SELECT docRef, CAST(sum(amnt) AS DECIMAL(38,2)) AS invoice_amount, min(custSupID) AS custSupID
+    FROM d WHERE jrnTp IN ('P', 'S') AND trade AND docRef IS NOT NULL GROUP BY docRef
+), pay AS (
+    SELECT invRef, CAST(sum(amnt) AS DECIMAL(38,2)) AS paid, count(*) AS payment_count
+    FROM d WHERE jrnTp = 'B' AND trade AND invRef IS NOT NULL GROUP BY invRef
+)
+SELECT docRef, custSupID, invoice_amount, CAST(coalesce(paid, 0) AS DECIMAL(38,2)) AS paid_amount,
+       coalesce(payment_count, 0) AS payment_count,
+       CAST(invoice_amount - coalesce(paid, 0) AS DECIMAL(38,2)) AS open_amount
+FROM inv LEFT JOIN pay ON pay.invRef = inv.docRef
+"""
+
+VAT_CODE_CONSISTENCY_SQL = "WITH " + SIGNED_LINES_CTE + """,
+c AS (SELECT accID, vatID, count(*) AS n FROM base WHERE vatID IS NOT NULL GROUP BY accID, vatID),
+r AS (SELECT *, row_number() OVER (PARTITION BY accID ORDER BY n DESC, vatID ASC) AS k,
+             sum(n) OVER (PARTITION BY accID) AS line_count, count(*) OVER (PARTITION BY accID) AS code_count FROM c)
+SELECT accID, CAST(line_count AS BIGINT) AS line_count, code_count, vatID AS dominant_code,
+       n / line_count AS dominant_share
+FROM r WHERE k = 1 AND code_count >= 2
+"""

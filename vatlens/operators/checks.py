@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vatlens.functions.accounts import account_number, is_trade, whole_number
 from vatlens.functions.amounts import round_half_away, side_sum
-from vatlens.operators.postings import base_lines, gross_totals, signed_lines, vat_lines
+from vatlens.operators.postings import SIGNED_LINES_CTE, base_lines, gross_totals, signed_lines, vat_lines
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS
 from vatlens.session import small_side
@@ -328,3 +328,200 @@ def duplicate_records(report: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
         .filter(F.col("count") > 1)
     )
+
+
+# DuckDB statements of what the checks above return, over tables registered
+# under their snapshot names; used to test the Spark plans.
+
+CONTROL_TOTALS_SQL = """
+WITH t AS (
+    SELECT CAST(sum(CASE WHEN amntTp = 'D' THEN amnt END) AS DECIMAL(38,2)) AS debit_total,
+           CAST(sum(CASE WHEN amntTp = 'C' THEN amnt END) AS DECIMAL(38,2)) AS credit_total
+    FROM journal_lines
+), d AS (
+    SELECT CAST(sum(totalDebit) AS DECIMAL(38,2)) AS declared_debit,
+           CAST(sum(totalCredit) AS DECIMAL(38,2)) AS declared_credit
+    FROM declared_totals
+)
+SELECT debit_total, credit_total, declared_debit, declared_credit,
+       CAST(debit_total - declared_debit AS DECIMAL(38,2)) AS debit_diff,
+       CAST(credit_total - declared_credit AS DECIMAL(38,2)) AS credit_diff,
+       debit_total = credit_total AS balanced
+FROM t, d
+"""
+
+PERIOD_CONTROL_TOTALS_SQL = """
+WITH c AS (
+    SELECT periodNumber, count(*) AS line_count,
+           CAST(coalesce(sum(CASE WHEN amntTp = 'D' THEN amnt END), 0) AS DECIMAL(38,2)) AS debit_total,
+           CAST(coalesce(sum(CASE WHEN amntTp = 'C' THEN amnt END), 0) AS DECIMAL(38,2)) AS credit_total
+    FROM journal_lines GROUP BY periodNumber
+), d AS (
+    SELECT periodNumber, CAST(sum(linesCount) AS BIGINT) AS declared_lines,
+           CAST(sum(totalDebit) AS DECIMAL(38,2)) AS declared_debit,
+           CAST(sum(totalCredit) AS DECIMAL(38,2)) AS declared_credit
+    FROM declared_totals GROUP BY periodNumber
+)
+SELECT coalesce(c.periodNumber, d.periodNumber) AS periodNumber, line_count, debit_total, credit_total,
+       declared_lines, declared_debit, declared_credit,
+       CAST(debit_total - declared_debit AS DECIMAL(38,2)) AS debit_diff,
+       CAST(credit_total - declared_credit AS DECIMAL(38,2)) AS credit_diff,
+       line_count - declared_lines AS lines_diff
+FROM c FULL OUTER JOIN d ON c.periodNumber = d.periodNumber
+"""
+
+BOOKING_BALANCE_CHECK_SQL = """
+WITH b AS (
+    SELECT nr, count(*) AS line_count,
+           CAST(coalesce(sum(CASE WHEN amntTp = 'D' THEN amnt END), 0) AS DECIMAL(38,2)) AS debit,
+           CAST(coalesce(sum(CASE WHEN amntTp = 'C' THEN amnt END), 0) AS DECIMAL(38,2)) AS credit,
+           CAST(count(*) FILTER (WHERE amntTp IS NULL OR amntTp NOT IN ('D', 'C')) AS BIGINT) AS unsided_lines
+    FROM journal_lines GROUP BY nr
+)
+SELECT nr, line_count, debit, credit, CAST(debit - credit AS DECIMAL(38,2)) AS difference, unsided_lines
+FROM b WHERE debit <> credit OR unsided_lines > 0
+"""
+
+VAT_ACCOUNT_RECONCILIATION_SQL = "WITH " + SIGNED_LINES_CTE + """,
+k AS (SELECT nr FROM base UNION SELECT nr FROM vat),
+s AS (
+    SELECT k.nr,
+           CAST(coalesce((SELECT sum(saldo_vat) FROM base b WHERE b.nr = k.nr), 0) AS DECIMAL(38,2)) AS line_vat,
+           CAST(coalesce((SELECT sum(saldo) FROM vat v WHERE v.nr = k.nr), 0) AS DECIMAL(38,2)) AS booked_vat
+    FROM k
+)
+SELECT nr, line_vat, booked_vat, CAST(line_vat - booked_vat AS DECIMAL(38,2)) AS difference
+FROM s WHERE line_vat <> booked_vat
+"""
+
+GROSS_BALANCE_CHECK_SQL = "WITH " + SIGNED_LINES_CTE + """,
+k AS (SELECT nr FROM gross UNION SELECT nr FROM base UNION SELECT nr FROM vat),
+s AS (
+    SELECT k.nr,
+           CAST(coalesce((SELECT sum(saldo) FROM gross g WHERE g.nr = k.nr), 0) AS DECIMAL(38,2)) AS gross,
+           CAST(coalesce((SELECT sum(saldo) FROM base b WHERE b.nr = k.nr), 0) AS DECIMAL(38,2)) AS base,
+           CAST(coalesce((SELECT sum(saldo) FROM vat v WHERE v.nr = k.nr), 0) AS DECIMAL(38,2)) AS vat
+    FROM k
+)
+SELECT nr, gross, base, vat, CAST(gross - base - vat AS DECIMAL(38,2)) AS difference
+FROM s WHERE gross <> base + vat
+"""
+
+BOOKINGS_WITHOUT_GROSS_SQL = "WITH " + SIGNED_LINES_CTE + """,
+k AS ((SELECT nr FROM base UNION SELECT nr FROM vat) EXCEPT SELECT nr FROM gross)
+SELECT k.nr,
+       (SELECT count(*) FROM base b WHERE b.nr = k.nr) AS base_line_count,
+       (SELECT count(*) FROM vat v WHERE v.nr = k.nr) AS vat_line_count,
+       CAST(coalesce((SELECT sum(saldo) FROM base b WHERE b.nr = k.nr), 0) AS DECIMAL(28,2)) AS base_saldo
+FROM k
+"""
+
+MULTI_VAT_ACCOUNT_BOOKINGS_SQL = "WITH " + SIGNED_LINES_CTE + """,
+a AS (SELECT nr, list_sort(list(DISTINCT accID)) AS vat_accounts FROM vat GROUP BY nr)
+SELECT nr, vat_accounts, (SELECT count(*) FROM base b WHERE b.nr = a.nr) AS base_line_count
+FROM a WHERE len(vat_accounts) >= 2
+"""
+
+REUSED_BOOKING_NUMBERS_SQL = """
+SELECT nr, list_sort(list(DISTINCT jrnID)) AS journals, count(*) AS line_count,
+       CAST(count(*) FILTER (WHERE CASE WHEN regexp_full_match(accID, '[0-9]+') THEN TRY_CAST(accID AS BIGINT) END
+                                   IN (16000, 16001, 36000, 36001, 38360)) AS BIGINT) AS gross_line_count
+FROM journal_lines GROUP BY nr HAVING count(DISTINCT jrnID) >= 2
+"""
+
+MISSING_VAT_LINES_SQL = "WITH " + SIGNED_LINES_CTE + """
+SELECT nr, CAST(sum(saldo_vat) AS DECIMAL(28,2)) AS base_vat
+FROM base
+WHERE nr NOT IN (SELECT nr FROM vat)
+GROUP BY nr
+HAVING count(*) FILTER (WHERE jrnTp IN ('P', 'S') AND saldo_vat <> 0) > 0
+"""
+
+UNKNOWN_PARTY_REFERENCES_SQL = "WITH " + SIGNED_LINES_CTE + """
+SELECT custSupID, jrnTp, count(*) AS gross_lines, CAST(sum(saldo) AS DECIMAL(38,2)) AS saldo_total
+FROM gross g
+WHERE custSupID IS NULL OR NOT EXISTS (SELECT 1 FROM ledger_parties p WHERE p.custSupID = g.custSupID)
+GROUP BY custSupID, jrnTp
+"""
+
+PARTY_TYPE_ERRORS_SQL = "WITH " + SIGNED_LINES_CTE + """
+SELECT g.custSupID, p.custSupTp, count(*) AS gross_lines
+FROM gross g JOIN ledger_parties p ON p.custSupID = g.custSupID
+WHERE p.custSupTp IS NULL OR p.custSupTp NOT IN ('C', 'S')
+GROUP BY g.custSupID, p.custSupTp
+"""
+
+UNKNOWN_VAT_CODES_SQL = """
+SELECT vatID, count(*) AS line_count, CAST(sum(amnt) AS DECIMAL(38,2)) AS amnt_total,
+       CAST(sum(vatAmnt) AS DECIMAL(38,2)) AS vat_total
+FROM journal_lines
+WHERE vatID IS NOT NULL AND vatID NOT IN (SELECT vatID FROM vat_codes WHERE vatID IS NOT NULL)
+GROUP BY vatID
+"""
+
+UNKNOWN_LEDGER_ACCOUNTS_SQL = """
+SELECT accID, count(*) AS line_count,
+       coalesce(CASE WHEN regexp_full_match(accID, '[0-9]+') THEN TRY_CAST(accID AS BIGINT) END IN (
+           SELECT TRY_CAST(accID AS BIGINT) FROM ledger_accounts
+           WHERE regexp_full_match(accID, '[0-9]+') AND TRY_CAST(accID AS BIGINT) IS NOT NULL), false) AS numeric_match
+FROM journal_lines
+WHERE accID IS NOT NULL AND accID NOT IN (SELECT accID FROM ledger_accounts)
+GROUP BY accID
+"""
+
+VAT_ACCOUNT_MAPPING_CHECK_SQL = "WITH " + SIGNED_LINES_CTE + """,
+presc AS (
+    SELECT DISTINCT b.nr, CASE WHEN b.jrnTp = 'P' THEN c.vatToClaimAccID
+                              WHEN b.jrnTp IN ('S', 'M') THEN c.vatToPayAccID END AS account
+    FROM base b JOIN vat_codes c ON c.vatID = b.vatID
+),
+sets AS (SELECT nr, list_sort(list(account)) AS prescribed FROM presc WHERE account IS NOT NULL GROUP BY nr)
+SELECT v.nr, v.transNr, v.jrnTp, v.accID, coalesce(s.prescribed, []::VARCHAR[]) AS prescribed
+FROM vat v LEFT JOIN sets s ON s.nr = v.nr
+WHERE NOT coalesce(list_bool_or(list_transform(coalesce(s.prescribed, []::VARCHAR[]),
+        lambda x: CASE WHEN regexp_full_match(x, '[0-9]+') THEN TRY_CAST(x AS BIGINT) END = v.acct)), false)
+"""
+
+VAT_RATE_CHECK_SQL = """
+WITH r AS (
+    SELECT transNr, nr, jrnTp, vatID, vatPerc, amnt, vatAmnt,
+           CAST(round(amnt * vatPerc * 0.01, 2) AS DECIMAL(18,2)) AS expected_vat
+    FROM journal_lines WHERE vatID IS NOT NULL AND vatPerc IS NOT NULL AND vatAmnt IS NOT NULL
+)
+SELECT *, CAST(vatAmnt - expected_vat AS DECIMAL(18,2)) AS difference FROM r
+WHERE abs(vatAmnt - expected_vat) > 0.01
+"""
+
+PERIOD_MISMATCH_LINES_SQL = """
+SELECT transNr, nr, jrnTp, trDt, periodNumber, CAST(month(trDt) AS INTEGER) AS trDt_month
+FROM journal_lines
+WHERE NOT coalesce(periodNumber = month(trDt) OR (periodNumber = 13 AND month(trDt) = 12), false)
+"""
+
+DOCUMENT_DATE_ANOMALIES_SQL = """
+SELECT nr, trDt, effDate,
+       CASE WHEN effDate IS NULL THEN 'missing' WHEN effDate > trDt THEN 'after_posting' ELSE 'stale' END AS issue,
+       CAST(trDt - effDate AS INTEGER) AS lag_days, count(*) AS line_count
+FROM journal_lines
+GROUP BY nr, trDt, effDate
+HAVING effDate IS NULL OR effDate > trDt OR trDt - effDate > 90
+"""
+
+EXACT_DUPLICATE_LINES_SQL = """
+SELECT transNr, nr, count(*) AS copies FROM journal_lines
+GROUP BY ALL_COLUMNS HAVING count(*) > 1
+""".replace("ALL_COLUMNS", ", ".join('"desc"' if c == "desc" else c for c in LINE_COLUMNS))
+
+PARTY_ADDRESS_CONFLICTS_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM ledger_parties GROUP BY ALL)
+SELECT custSupID, CAST(sum(n) AS BIGINT) AS record_count, count(*) AS distinct_records,
+       list_sort(list(DISTINCT custBillingCity) FILTER (WHERE custBillingCity IS NOT NULL)) AS billing_cities
+FROM d GROUP BY custSupID HAVING count(*) >= 2
+"""
+
+PARTIES_SHARING_TAX_ID_SQL = """
+SELECT custTaxRegIdent, list_sort(list(DISTINCT custSupID)) AS party_ids,
+       list_sort(list(DISTINCT custSupTp) FILTER (WHERE custSupTp IS NOT NULL)) AS party_types
+FROM ledger_parties WHERE custTaxRegIdent IS NOT NULL
+GROUP BY custTaxRegIdent HAVING count(DISTINCT custSupID) >= 2
+"""

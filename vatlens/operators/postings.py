@@ -155,3 +155,86 @@ __all__ = [
     "vat_memo_bookings",
     "vat_relevant_lines",
 ]
+
+
+# DuckDB statements of what the operators above return, over tables registered
+# under their snapshot names; used to test the Spark plans.
+
+TRADE_ACCOUNTS_SQL = "(16000, 16001, 36000, 36001, 38360)"
+
+SIGNED_LINES_CTE = """
+relevant AS (
+    SELECT * FROM journal_lines WHERE jrnTp IN ('P', 'S')
+    UNION ALL
+    SELECT * FROM journal_lines
+    WHERE jrnTp = 'M' AND nr IN (SELECT nr FROM journal_lines WHERE jrnTp = 'M' AND vatID IS NOT NULL)
+),
+numbered AS (
+    SELECT * REPLACE (CAST(coalesce(vatAmnt, 0) AS DECIMAL(18,2)) AS vatAmnt,
+                      CAST(coalesce(curAmnt, 0) AS DECIMAL(18,2)) AS curAmnt),
+           CASE WHEN regexp_full_match(accID, '[0-9]+') THEN TRY_CAST(accID AS BIGINT) END AS acct
+    FROM relevant
+),
+with_saldo AS (
+    SELECT *, CAST(CASE
+        WHEN acct IS NULL THEN 0
+        WHEN jrnTp = 'P' AND acct IN TRADE AND amntTp = 'C' THEN amnt
+        WHEN jrnTp = 'P' AND acct IN TRADE AND amntTp = 'D' THEN -amnt
+        WHEN jrnTp = 'P' AND acct NOT IN TRADE AND amntTp = 'D' THEN amnt
+        WHEN jrnTp = 'P' AND acct NOT IN TRADE AND amntTp = 'C' THEN -amnt
+        WHEN jrnTp IN ('S', 'M') AND acct IN TRADE AND amntTp = 'D' THEN amnt
+        WHEN jrnTp IN ('S', 'M') AND acct IN TRADE AND amntTp = 'C' THEN -amnt
+        WHEN jrnTp IN ('S', 'M') AND acct NOT IN TRADE AND amntTp = 'C' THEN amnt
+        WHEN jrnTp IN ('S', 'M') AND acct NOT IN TRADE AND amntTp = 'D' THEN -amnt
+        ELSE 0 END AS DECIMAL(18,2)) AS saldo
+    FROM numbered
+),
+with_vat AS (
+    SELECT *,
+        CAST(CASE WHEN vatAmntTp IN ('D', 'C') THEN (CASE WHEN saldo <= 0 THEN -vatAmnt ELSE vatAmnt END)
+                  ELSE 0 END AS DECIMAL(18,2)) AS saldo_vat,
+        CAST(CASE WHEN saldo <= 0 THEN -curAmnt ELSE curAmnt END AS DECIMAL(18,2)) AS saldo_fx
+    FROM with_saldo
+),
+signed AS (
+    SELECT *, CASE WHEN saldo <> 0
+                   THEN CAST(saldo_vat AS DOUBLE) * abs(CAST(saldo_fx AS DOUBLE) / CAST(saldo AS DOUBLE)) END AS saldo_vat_fx
+    FROM with_vat
+),
+gross AS (
+    SELECT nr, jrnTp, jrnID, "desc", periodNumber, sourceID, trDt, effDate, accID, custSupID, curCode,
+           transNr, transDesc, docRef, invRef, CAST(amnt AS DECIMAL(28,2)) AS amnt,
+           CAST(saldo AS DECIMAL(28,2)) AS saldo, CAST(saldo_fx AS DECIMAL(28,2)) AS saldo_fx
+    FROM signed WHERE acct IN TRADE AND jrnTp IN ('P', 'S')
+    UNION ALL
+    SELECT nr, jrnTp, jrnID, "desc", periodNumber, sourceID, trDt, effDate, accID, custSupID, curCode,
+           max(transNr), max(transDesc), max(docRef), max(invRef), CAST(sum(amnt) AS DECIMAL(28,2)),
+           CAST(sum(saldo) AS DECIMAL(28,2)), CAST(sum(saldo_fx) AS DECIMAL(28,2))
+    FROM signed WHERE acct IN TRADE AND jrnTp = 'M'
+    GROUP BY "desc", jrnID, jrnTp, nr, periodNumber, sourceID, trDt, accID, custSupID, effDate,
+             vatAmntTp, vatID, vatPerc, curCode
+),
+base AS (SELECT * FROM signed WHERE acct < 14999 OR (acct > 15999 AND acct NOT IN TRADE)),
+vat AS (SELECT * FROM signed WHERE acct BETWEEN 15000 AND 15999)
+""".replace("TRADE", TRADE_ACCOUNTS_SQL)
+
+VAT_MEMO_BOOKINGS_SQL = "SELECT DISTINCT nr FROM journal_lines WHERE jrnTp = 'M' AND vatID IS NOT NULL"
+
+VAT_RELEVANT_LINES_SQL = "WITH " + SIGNED_LINES_CTE + " SELECT * FROM relevant"
+
+SIGNED_LINES_SQL = "WITH " + SIGNED_LINES_CTE + " SELECT " + ", ".join(SIGNED_LINE_COLUMNS) + " FROM signed"
+
+GROSS_TOTALS_SQL = "WITH " + SIGNED_LINES_CTE + " SELECT * FROM gross"
+
+BASE_LINES_SQL = "WITH " + SIGNED_LINES_CTE + " SELECT " + ", ".join(BASE_COLUMNS) + " FROM base"
+
+VAT_LINES_SQL = "WITH " + SIGNED_LINES_CTE + " SELECT " + ", ".join(VAT_LINE_COLUMNS) + " FROM vat"
+
+UNCLASSIFIED_LINES_SQL = "WITH " + SIGNED_LINES_CTE + """
+SELECT nr, transNr, jrnTp, accID, amnt,
+       CASE WHEN accID IS NULL THEN 'missing_account'
+            WHEN NOT regexp_full_match(accID, '[0-9]+') THEN 'malformed_account'
+            ELSE 'account_gap' END AS reason
+FROM relevant
+WHERE accID IS NULL OR NOT regexp_full_match(accID, '[0-9]+') OR TRY_CAST(accID AS BIGINT) = 14999
+"""

@@ -83,3 +83,28 @@ def quarantine(validated: DataFrame) -> DataFrame:
 
 def clean(validated: DataFrame) -> DataFrame:
     return validated.filter(F.size("problems") == 0).select(*LINE_COLUMNS)
+
+
+# DuckDB statements of what the operators above return, over tables registered
+# under their snapshot names; used to test the Spark plans.
+
+DEDUP_JOURNAL_LINES_SQL = "SELECT DISTINCT * FROM journal_lines"
+
+LEDGER_LINE_VALIDATION_SQL = """
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY ALL_COLUMNS) AS copies FROM journal_lines),
+p AS (
+    SELECT transNr, nr, list_filter([
+        CASE WHEN NOT coalesce(regexp_full_match(accID, '[0-9]+'), false) THEN 'account' END,
+        CASE WHEN NOT coalesce(regexp_full_match(nr, '[0-9]+'), false) THEN 'booking_number' END,
+        CASE WHEN NOT coalesce(jrnTp IN ('P', 'S', 'M', 'B', 'G'), false) THEN 'journal_type' END,
+        CASE WHEN NOT coalesce(regexp_full_match(transNr, '[0-9]+'), false) THEN 'line_number' END,
+        CASE WHEN copies > 1 THEN 'repeated' END,
+        CASE WHEN NOT coalesce(amntTp IN ('D', 'C'), false) THEN 'side' END,
+        CASE WHEN vatID IS NOT NULL AND vatID <> '' AND vatID NOT IN (SELECT vatID FROM vat_codes WHERE vatID IS NOT NULL)
+             THEN 'vat_code' END,
+        CASE WHEN vatID IS NOT NULL AND NOT coalesce(vatAmntTp IN ('D', 'C'), false) THEN 'vat_side' END
+    ], lambda x: x IS NOT NULL) AS problems
+    FROM c
+)
+SELECT * FROM p WHERE len(problems) > 0
+""".replace("ALL_COLUMNS", ", ".join('"desc"' if c == "desc" else c for c in LINE_COLUMNS))

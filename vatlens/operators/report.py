@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vatlens.functions.accounts import whole_number
 from vatlens.functions.amounts import exact_fx_vat, round_half_away
-from vatlens.operators.postings import base_lines, gross_totals, signed_lines, vat_lines
+from vatlens.operators.postings import SIGNED_LINES_CTE, base_lines, gross_totals, signed_lines, vat_lines
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.session import small_side
 
@@ -274,3 +274,124 @@ def vat_report(
         F.col("v_accID").alias("VAT_LedgerAccountCode"),
         *PARTY_REPORT_COLUMNS,
     ).select(*REPORT_COLUMNS).distinct()
+
+
+# DuckDB statements of what the report operators return, over tables registered
+# under their snapshot names; used to test the Spark plans.
+
+COMPANY_PROFILE_SQL = """
+SELECT h.mainCompanyName, h.curCode, h.mainTaxRegIdent, h.mainTaxRegistrationCountry, p.custSupID,
+       p.custTransStreetname, p.custTransNumber, p.custTransCity, p.custTransPostalCode, p.custTransCountry
+FROM company_header h JOIN ledger_parties p ON p.custSupName = h.mainCompanyName
+"""
+
+_WHOLE_INT = "CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+
+_EXACT_FX_VAT = """CASE WHEN a.saldo <> 0 THEN CAST(CAST(
+    (CASE WHEN a.saldo_vat < 0 THEN -1 ELSE 1 END) *
+    ((2 * abs(CAST(a.saldo_vat * 100 AS HUGEINT) * CAST(a.saldo_fx * 100 AS HUGEINT)) + abs(CAST(a.saldo * 100 AS HUGEINT)))
+     // (2 * abs(CAST(a.saldo * 100 AS HUGEINT))))
+    AS DECIMAL(28,0)) * 0.01 AS DECIMAL(28,2)) END"""
+
+_AMOUNTS_SELECT = f"""
+    CAST(round(g.saldo, 2) AS DECIMAL(28,2)) AS VAT_TotalAmount_LocalCurrency,
+    CAST(round(a.saldo + a.saldo_vat, 2) AS DECIMAL(28,2)) AS VAT_GrossAmount_LocalCurrency,
+    CAST(round(a.saldo, 2) AS DECIMAL(28,2)) AS VAT_BaseAmount_LocalCurrency,
+    CAST(round(a.saldo_vat, 2) AS DECIMAL(28,2)) AS VAT_Amount_LocalCurrency,
+    CAST(round(g.saldo_fx, 2) AS DECIMAL(28,2)) AS VAT_BaseAmount_ForeignCurrency,
+    {_EXACT_FX_VAT} AS VAT_Amount_ForeignCurrency"""
+
+_IDS_SELECT = f"""{_WHOLE_INT.format(c="g.nr")} AS OrderID,
+    {_WHOLE_INT.format(c="a.transNr")} AS RecordID,
+    g.jrnTp AS DocumentType"""
+
+_DESCRIPTIVE_SELECT = """g.jrnID AS JournalCode, g."desc" AS JournalName, g.sourceID AS UserID,
+    g.trDt AS PostingDate_Invoice, g.effDate AS DocumentDate_Invoice, CAST(year(g.trDt) AS INTEGER) AS FinancialYear,
+    a.transDesc AS TransactionDescription, a.vatPerc AS VAT_Percentage, a.vatID AS VAT_ItemGroup,
+    vc.vatDesc AS VAT_Group, 0 AS VAT_Amount_Deducted"""
+
+_PARTY_CTE = """
+profile AS (""" + COMPANY_PROFILE_SQL + """),
+party_keys AS (SELECT DISTINCT custSupID FROM gross),
+party_rows AS (
+    SELECT k.custSupID AS key_id, p.*, h.custSupID AS h_custSupID, h.mainCompanyName AS h_mainCompanyName,
+           h.curCode AS h_curCode, h.mainTaxRegIdent AS h_mainTaxRegIdent,
+           h.mainTaxRegistrationCountry AS h_mainTaxRegistrationCountry, h.custTransCountry AS h_custTransCountry
+    FROM party_keys k
+    LEFT JOIN ledger_parties p ON p.custSupID = k.custSupID
+    LEFT JOIN profile h ON TRUE
+),
+party_cols AS (
+    SELECT DISTINCT key_id AS custSupID, h_mainCompanyName AS CompanyID, h_curCode AS CurrencyCode_LocalCurrency,
+        CASE custSupTp WHEN 'S' THEN h_mainTaxRegIdent WHEN 'C' THEN custTaxRegIdent ELSE 'Error' END
+            AS VAT_Buyer_VAT_Registration_Nr,
+        CASE custSupTp WHEN 'S' THEN custTaxRegIdent WHEN 'C' THEN h_mainTaxRegIdent ELSE 'Error' END
+            AS VAT_Seller_VAT_Registration_Nr,
+        CASE custSupTp WHEN 'S' THEN h_custSupID WHEN 'C' THEN custSupID ELSE 'Error' END AS BuyVendor_SellCustomer_Code,
+        CASE custSupTp WHEN 'S' THEN custSupID WHEN 'C' THEN h_custSupID ELSE 'Error' END AS PayVendor_BillCustomer_Code,
+        custSupName AS PayVendor_BillCustomer_Name,
+        custBillingStreetname || ' ' || custBillingNumber AS PayVendor_BillCustomer_Address,
+        custBillingCity AS PayVendor_BillCustomer_City,
+        custBillingPostalCode AS PayVendor_BillCustomer_PostCode,
+        CASE custSupTp WHEN 'S' THEN h_mainTaxRegistrationCountry WHEN 'C' THEN custBillingCountry ELSE 'Error' END
+            AS PayVendor_BillCustomer_Country,
+        CASE custSupTp WHEN 'S' THEN coalesce(h_custTransCountry, h_mainTaxRegistrationCountry)
+                       WHEN 'C' THEN coalesce(custTransCountry, custBillingCountry) ELSE 'Error' END AS Ship_to_Code,
+        CASE WHEN custSupTp IN ('S', 'C') THEN custSupName ELSE 'Error' END AS Ship_to_Name,
+        CASE WHEN h_custTransCountry IS NULL THEN custBillingStreetname || ' ' || custBillingNumber
+             ELSE custTransStreetname || ' ' || custTransNumber END AS Ship_to_Address,
+        CASE WHEN h_custTransCountry IS NULL THEN custBillingCity ELSE custTransCity END AS Ship_to_City,
+        CASE WHEN h_custTransCountry IS NULL THEN custBillingPostalCode ELSE custTransPostalCode END AS Ship_to_PostCode,
+        CASE custSupTp WHEN 'S' THEN coalesce(h_custTransCountry, h_mainTaxRegistrationCountry)
+                       WHEN 'C' THEN coalesce(custTransCountry, custBillingCountry) ELSE 'Error' END AS Ship_to_Country,
+        CASE custSupTp WHEN 'S' THEN coalesce(custTransCountry, custBillingCountry)
+                       WHEN 'C' THEN coalesce(h_custTransCountry, h_mainTaxRegistrationCountry) ELSE 'Error' END
+            AS Ship_From_Country
+    FROM party_rows
+)"""
+
+REPORT_AMOUNTS_SQL = "WITH " + SIGNED_LINES_CTE + f"""
+SELECT DISTINCT {_IDS_SELECT}, g.docRef AS DocumentID, g.curCode AS CurrencyCode_ForeignCurrency,
+    a.accID AS COST_LedgerAccountCode, v.accID AS VAT_LedgerAccountCode, {_AMOUNTS_SELECT}
+FROM gross g
+LEFT JOIN base a ON a.nr = g.nr
+LEFT JOIN (SELECT DISTINCT nr, accID FROM vat) v ON v.nr = g.nr
+"""
+
+REPORT_DESCRIPTIVE_SQL = "WITH " + SIGNED_LINES_CTE + f"""
+SELECT DISTINCT {_IDS_SELECT}, {_DESCRIPTIVE_SELECT}
+FROM gross g
+LEFT JOIN base a ON a.nr = g.nr
+LEFT JOIN vat_codes vc ON vc.vatID = a.vatID
+"""
+
+REPORT_PARTY_COLUMNS_SQL = "WITH " + SIGNED_LINES_CTE + "," + _PARTY_CTE + """
+SELECT DISTINCT custSupID, """ + ", ".join(PARTY_REPORT_COLUMNS) + """
+FROM party_cols
+"""
+
+VAT_REPORT_SQL = "WITH " + SIGNED_LINES_CTE + "," + _PARTY_CTE + f"""
+SELECT DISTINCT pc.CompanyID, {_WHOLE_INT.format(c="a.transNr")} AS RecordID, g.docRef AS DocumentID,
+    {_WHOLE_INT.format(c="g.nr")} AS OrderID, g.jrnTp AS DocumentType, g.jrnID AS JournalCode,
+    g."desc" AS JournalName,
+    CAST(round(g.saldo, 2) AS DECIMAL(28,2)) AS VAT_TotalAmount_LocalCurrency,
+    CAST(round(a.saldo + a.saldo_vat, 2) AS DECIMAL(28,2)) AS VAT_GrossAmount_LocalCurrency,
+    CAST(round(a.saldo, 2) AS DECIMAL(28,2)) AS VAT_BaseAmount_LocalCurrency,
+    CAST(round(a.saldo_vat, 2) AS DECIMAL(28,2)) AS VAT_Amount_LocalCurrency,
+    pc.CurrencyCode_LocalCurrency,
+    CAST(round(g.saldo_fx, 2) AS DECIMAL(28,2)) AS VAT_BaseAmount_ForeignCurrency,
+    {_EXACT_FX_VAT} AS VAT_Amount_ForeignCurrency,
+    g.curCode AS CurrencyCode_ForeignCurrency, 0 AS VAT_Amount_Deducted, a.vatPerc AS VAT_Percentage,
+    g.trDt AS PostingDate_Invoice, g.effDate AS DocumentDate_Invoice, CAST(year(g.trDt) AS INTEGER) AS FinancialYear,
+    a.transDesc AS TransactionDescription, a.accID AS COST_LedgerAccountCode, v.accID AS VAT_LedgerAccountCode,
+    pc.VAT_Buyer_VAT_Registration_Nr, pc.VAT_Seller_VAT_Registration_Nr, a.vatID AS VAT_ItemGroup,
+    vc.vatDesc AS VAT_Group, g.sourceID AS UserID, pc.BuyVendor_SellCustomer_Code, pc.PayVendor_BillCustomer_Code,
+    pc.PayVendor_BillCustomer_Name, pc.PayVendor_BillCustomer_Address, pc.PayVendor_BillCustomer_City,
+    pc.PayVendor_BillCustomer_PostCode, pc.PayVendor_BillCustomer_Country, pc.Ship_to_Code, pc.Ship_to_Name,
+    pc.Ship_to_Address, pc.Ship_to_City, pc.Ship_to_PostCode, pc.Ship_to_Country, pc.Ship_From_Country
+FROM gross g
+LEFT JOIN base a ON a.nr = g.nr
+LEFT JOIN (SELECT DISTINCT nr, accID FROM vat) v ON v.nr = g.nr
+LEFT JOIN vat_codes vc ON vc.vatID = a.vatID
+LEFT JOIN party_cols pc ON pc.custSupID IS NOT DISTINCT FROM g.custSupID
+"""
