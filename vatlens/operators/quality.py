@@ -33,9 +33,9 @@ def copy_counts(lines: DataFrame) -> DataFrame:
 
 def with_copy_counts(lines: DataFrame) -> DataFrame:
     """Every line with the number of identical copies of it in ``lines``."""
-    counts = copy_counts(lines)
-    cond = [lines[c].eqNullSafe(counts[c]) for c in LINE_COLUMNS]
-    return lines.join(counts, cond, "inner").select(*[lines[c] for c in LINE_COLUMNS], counts["copies"])
+    left, right = lines.select(*LINE_COLUMNS).alias("line"), copy_counts(lines).alias("group")
+    cond = [F.col(f"line.{c}").eqNullSafe(F.col(f"group.{c}")) for c in LINE_COLUMNS]
+    return left.join(right, cond, "inner").select(*[F.col(f"line.{c}") for c in LINE_COLUMNS], F.col("group.copies"))
 
 
 def _not_exactly(c: str, values: tuple[str, ...]) -> Column:
@@ -108,3 +108,21 @@ p AS (
 )
 SELECT * FROM p WHERE len(problems) > 0
 """.replace("ALL_COLUMNS", ", ".join('"desc"' if c == "desc" else c for c in LINE_COLUMNS))
+
+
+def write_routed(validated: DataFrame, folder: str) -> str:
+    """Write validated lines once, routed by outcome into ``route=clean`` (lines without
+    problems) and ``route=quarantine`` (flagged lines, with their problem codes)."""
+    routed = validated.withColumn(
+        "route", F.when(F.size("problems") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    routed.write.mode("overwrite").partitionBy("route").parquet(folder)
+    return folder
+
+
+def read_clean(spark, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).filter(F.col("route") == "clean").select(*LINE_COLUMNS)
+
+
+def read_quarantine(spark, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).filter(F.col("route") == "quarantine").select(*VALIDATED_COLUMNS)
