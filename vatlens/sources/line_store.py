@@ -19,7 +19,9 @@ from vatlens.schemas import JOURNAL_LINES, LINE_COLUMNS
 from vatlens.session import work_folder
 from vatlens.sources import files
 
-POINTER = "_current_version"
+# Pointer file naming the published version; a plain name, since Spark skips names
+# that start with "_" or ".".
+POINTER = "current_version"
 KEY = "transNr"
 
 

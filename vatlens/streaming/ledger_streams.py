@@ -234,3 +234,12 @@ def route_validation(spark: SparkSession, folder: str) -> DataFrame:
 def write_validation_tables(spark: SparkSession, folder: str, target: str) -> str:
     """Materialise the clean and quarantine tables from the streaming validation state."""
     return quality.write_routed(route_validation(spark, folder), target)
+
+
+# DuckDB statement of the running period totals once the whole table has arrived.
+PERIOD_TOTALS_SQL = """
+SELECT periodNumber, count(*) AS line_count,
+       CAST(coalesce(sum(CASE WHEN amntTp = 'D' THEN amnt END), 0) AS DECIMAL(38,2)) AS debit_total,
+       CAST(coalesce(sum(CASE WHEN amntTp = 'C' THEN amnt END), 0) AS DECIMAL(38,2)) AS credit_total
+FROM journal_lines GROUP BY periodNumber
+"""
