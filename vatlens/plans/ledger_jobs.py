@@ -7,9 +7,12 @@ the job's result as a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vatlens.operators import analytics, checks, postings, quality, report
+from vatlens.operators import analytics, anomalies, checks, graphs, postings, quality, report, sketches, suggest
+from vatlens.session import work_folder
 from vatlens.sources.snapshot import load_ledger, read_table
 
 
@@ -261,3 +264,43 @@ def vat_code_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_journal_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of each distinct journal line."""
     return quality.dedup_journal_lines(_lines(spark, folder))
+
+
+# Graphs, sketches and models.
+
+def party_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Party ids grouped through shared VAT numbers or normalised names."""
+    return graphs.party_entity_groups(_table(spark, folder, "ledger_parties"))
+
+
+def document_reference_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document traced through its invoice references to its original document."""
+    return graphs.document_reference_roots(_lines(spark, folder))
+
+
+def approx_distinct_parties_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct parties per period."""
+    return sketches.approx_distinct_parties_by_period(_lines(spark, folder))
+
+
+def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated amount percentiles of cost and revenue lines per journal type."""
+    return sketches.approx_amount_percentiles(_lines(spark, folder))
+
+
+def heavy_hitter_parties(spark: SparkSession, folder: str) -> DataFrame:
+    """Parties holding a large share of all ledger lines."""
+    return sketches.heavy_hitter_parties(_lines(spark, folder))
+
+
+def vat_code_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested VAT codes for uncoded cost and revenue lines; the held-out accuracy of
+    the model and of the per-account baseline is written beside the run as a side output."""
+    result = suggest.vat_code_suggestion(_lines(spark, folder), _table(spark, folder, "ledger_parties"))
+    result.accuracy.write.mode("overwrite").parquet(os.path.join(work_folder(spark, "vat-code-suggestion"), "accuracy"))
+    return result.scored
+
+
+def booking_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A weighted score and the signals behind it for every booking."""
+    return anomalies.booking_anomaly_scores(_lines(spark, folder), _table(spark, folder, "ledger_parties"))
