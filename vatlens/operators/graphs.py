@@ -10,23 +10,18 @@ and a hot key is a skewed join key that AQE splits.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatlens.functions.text import normalized_name
-from vatlens.session import work_folder
+from vatlens.session import materialized
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written as a table in the shared checkpoint folder and read back: the
-    lineage ends here, and the planner sees the table's real size instead of an
-    estimate compounded over rounds of self-joins."""
-    spark = df.sparkSession
-    path = work_folder(spark, "round")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """``df`` stored in the shared checkpoint folder and read back: the lineage ends
+    here, and the planner sees the table's real size instead of an estimate
+    compounded over rounds of self-joins."""
+    return materialized(df, "round")
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -89,63 +84,67 @@ def reference_parents(lines: DataFrame) -> DataFrame:
     return docs.join(refs, "doc", "left")
 
 
-def _double(table: DataFrame, rounds: int, carry_min: bool) -> DataFrame:
-    """Pointer doubling over ``node, anc, dist[, seg_min]``: after round k, ``anc`` is the
-    node 2^k steps ahead (roots point to themselves at distance 0)."""
-    for _ in range(rounds):
-        ahead = table.select(
-            F.col("node").alias("a_node"), F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"),
-            *([F.col("seg_min").alias("a_min")] if carry_min else []),
-        )
-        joined = table.join(ahead, F.col("anc") == F.col("a_node"), "inner")
-        cols = [
-            "node",
-            F.col("a_anc").alias("anc"),
-            (F.col("dist") + F.col("a_dist")).alias("dist"),
-            "is_root",
-        ]
-        if carry_min:
-            cols.append(F.least("seg_min", "a_min").alias("seg_min"))
-        table = _checkpointed(joined.select(*cols))
-    return table
+def _double_round(table: DataFrame) -> DataFrame:
+    """One pointer-doubling round over ``node, anc, dist, anc_root, seg_min``: every node
+    jumps to its ancestor's ancestor, adding distances and keeping the smallest node met.
+    Roots point to themselves at distance 0, so a resolved node stays put."""
+    ahead = table.select(
+        F.col("node").alias("a_node"), F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"),
+        F.col("anc_root").alias("a_anc_root"), F.col("seg_min").alias("a_min"),
+    )
+    joined = table.join(ahead, F.col("anc") == F.col("a_node"), "inner")
+    return _checkpointed(joined.select(
+        "node",
+        F.col("a_anc").alias("anc"),
+        (F.col("dist") + F.col("a_dist")).alias("dist"),
+        F.col("a_anc_root").alias("anc_root"),
+        F.least("seg_min", "a_min").alias("seg_min"),
+    ))
+
+
+def _pointer_table(parents: DataFrame) -> DataFrame:
+    roots = parents.filter(F.col("parent").isNull()).select(F.col("doc").alias("root"))
+    return parents.join(roots, parents["parent"] == roots["root"], "left").select(
+        F.col("doc").alias("node"),
+        F.coalesce("parent", "doc").alias("anc"),
+        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
+        (F.col("parent").isNull() | F.col("root").isNotNull()).alias("anc_root"),
+        F.col("doc").alias("seg_min"),
+    )
 
 
 def document_reference_roots(lines: DataFrame) -> DataFrame:
     """Each document with the original document its reference chain leads back to and
     the number of steps. A chain that runs into a cycle ends at the cycle's smallest
-    document. Cycles are found by pointer doubling and cut at their smallest
-    document, after which pointer doubling over the remaining forest gives roots and
-    depths in logarithmically many rounds."""
+    document.
+
+    Pointer doubling runs until every node has reached a root. Nodes still unresolved
+    once the distance covered (2^k) is at least their number lead into cycles: one
+    more round puts each of them on its cycle, having met the whole cycle, so the
+    cycle's smallest document is known. Cycles are cut there and doubling resumes
+    over the remaining forest. The number of rounds grows with the logarithm of the
+    longest chain, not with the ledger."""
     parents = _checkpointed(reference_parents(lines))
-    n = parents.count()
-    rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
-    base = parents.select(
-        F.col("doc").alias("node"),
-        F.coalesce("parent", "doc").alias("anc"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
-        F.col("parent").isNull().alias("is_root"),
-        F.col("doc").alias("seg_min"),
-    )
-    far = _double(_checkpointed(base), rounds, carry_min=True)
-    # A node 2^rounds >= n steps ahead that is not a root lies on a cycle; the smallest
-    # node met over that many steps from it is the cycle's smallest document.
-    on_cycle = far.select(F.col("anc").alias("node")).distinct()
-    cycle_min = (
-        on_cycle.join(far.filter(~F.col("is_root")).select("node", "seg_min"), "node")
-        .select(F.col("seg_min").alias("cut"))
-        .distinct()
-    )
-    cut = (
-        parents.join(cycle_min.withColumn("is_cut", F.lit(True)), parents["doc"] == cycle_min["cut"], "left")
-        .select("doc", F.when(F.col("is_cut"), F.lit(None)).otherwise(F.col("parent")).alias("parent"))
-    )
-    forest = cut.select(
-        F.col("doc").alias("node"),
-        F.coalesce("parent", "doc").alias("anc"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
-        F.col("parent").isNull().alias("is_root"),
-    )
-    rooted = _double(_checkpointed(forest), rounds, carry_min=False)
-    return rooted.select(
+    table = _checkpointed(_pointer_table(parents))
+    steps = 1
+    while True:
+        unresolved = table.filter(~F.col("anc_root")).count()
+        if unresolved == 0:
+            break
+        if steps >= unresolved:
+            table = _double_round(table)
+            # Each unresolved node's ancestor now lies on its cycle, and that ancestor's
+            # own smallest node met is the cycle's smallest document.
+            on_cycle = table.filter(~F.col("anc_root")).select(F.col("anc").alias("node")).distinct()
+            cycle_min = on_cycle.join(table, "node").select(F.col("seg_min").alias("cut")).distinct()
+            cut = parents.join(cycle_min, parents["doc"] == cycle_min["cut"], "left").select(
+                "doc", F.when(F.col("cut").isNotNull(), F.lit(None)).otherwise(F.col("parent")).alias("parent")
+            )
+            table = _checkpointed(_pointer_table(cut))
+            steps = 1
+            continue
+        table = _double_round(table)
+        steps *= 2
+    return table.select(
         F.col("node").alias("docRef"), F.col("anc").alias("root_docRef"), F.col("dist").cast("int").alias("depth")
     )

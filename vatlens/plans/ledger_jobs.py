@@ -296,7 +296,7 @@ def heavy_hitter_parties(spark: SparkSession, folder: str) -> DataFrame:
 def vat_code_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Suggested VAT codes for uncoded cost and revenue lines; the held-out accuracy of
     the model and of the per-account baseline is written beside the run as a side output."""
-    result = suggest.vat_code_suggestion(_lines(spark, folder), _table(spark, folder, "ledger_parties"))
+    result = suggest.vat_code_suggestion(_lines(spark, folder))
     result.accuracy.write.mode("overwrite").parquet(os.path.join(work_folder(spark, "vat-code-suggestion"), "accuracy"))
     return result.scored
 

@@ -45,3 +45,13 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when its row count is proven to be at most ``rows``;
     otherwise unchanged, leaving Spark to shuffle both sides (with AQE skew splits)."""
     return F.broadcast(df) if has_at_most(df, rows) else df
+
+
+def materialized(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written as a Parquet table in a new folder of the shared checkpoint folder
+    and read back: its lineage ends here, later jobs reuse the stored rows, and the
+    planner sees the table's real size."""
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
