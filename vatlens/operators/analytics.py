@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from vatlens.functions.accounts import account_number, is_trade
 from vatlens.functions.amounts import side_sum
-from vatlens.operators.postings import SIGNED_LINES_CTE, base_lines, gross_totals, signed_lines, vat_lines
+from vatlens.operators.postings import (
+    SIGNED_LINES_CTE,
+    base_lines,
+    gross_totals,
+    signed_lines,
+    vat_lines,
+)
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.session import small_side
 

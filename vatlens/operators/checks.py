@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from vatlens.functions.accounts import account_number, is_trade, whole_number
 from vatlens.functions.amounts import round_half_away, side_sum
-from vatlens.operators.postings import SIGNED_LINES_CTE, base_lines, gross_totals, signed_lines, vat_lines
+from vatlens.operators.postings import (
+    SIGNED_LINES_CTE,
+    base_lines,
+    gross_totals,
+    signed_lines,
+    vat_lines,
+)
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS
 from vatlens.session import small_side
@@ -183,7 +189,7 @@ def unknown_party_references(lines: DataFrame, parties: DataFrame, rules: Ledger
         F.count(F.lit(1)).alias("gross_lines"), _dec(F.sum("saldo")).alias("saldo_total")
     )
     known = parties.select("custSupID").distinct()
-    return per_party.join(small_side(known), "custSupID", "left_anti")
+    return per_party.join(known, "custSupID", "left_anti")
 
 
 def party_type_errors(lines: DataFrame, parties: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:

@@ -16,6 +16,10 @@ from vatlens.functions.accounts import account_number, is_base_account, is_trade
 from vatlens.functions.amounts import saldo, saldo_fx, saldo_vat, saldo_vat_fx
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS, MONEY
+from vatlens.session import materialized
+
+# Line classes: invoice totals, cost/revenue/balance lines, VAT-account lines, none.
+GROSS, BASE, VAT, UNCLASSIFIED = "gross", "base", "vat", "none"
 
 # Column names of the signed amounts added by signed_lines.
 SIGNED_AMOUNTS = ["saldo", "saldo_vat", "saldo_fx", "saldo_vat_fx"]
@@ -71,9 +75,25 @@ def fill_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_class(acct, rules: LedgerRules = DEFAULT_RULES):
+    """'gross' (trade account), 'vat' (VAT account), 'base' (cost, revenue or balance
+    account) or 'none' (gap account, missing or malformed account)."""
+    return (
+        F.when(is_trade(acct, rules), F.lit(GROSS))
+        .when(is_vat_account(acct, rules), F.lit(VAT))
+        .when(is_base_account(acct, rules), F.lit(BASE))
+        .otherwise(F.lit(UNCLASSIFIED))
+    )
+
+
 def sign_lines(relevant: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``acct`` (the account as a number) and the four signed amounts to lines."""
-    filled = fill_amounts(relevant).withColumn("acct", account_number("accID"))
+    """Add ``acct`` (the account as a number), its ``line_class`` and the four signed
+    amounts to lines."""
+    filled = (
+        fill_amounts(relevant)
+        .withColumn("acct", account_number("accID"))
+        .withColumn("line_class", line_class(F.col("acct"), rules))
+    )
     with_saldo = filled.withColumn("saldo", saldo(F.col("acct"), rules))
     signed = with_saldo.withColumns(
         {"saldo_vat": saldo_vat(F.col("saldo"), rules), "saldo_fx": saldo_fx(F.col("saldo"))}
@@ -88,10 +108,17 @@ def signed_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFr
     return sign_lines(vat_relevant_lines(lines, rules), rules)
 
 
+def staged_signed_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Signed lines computed once and stored in the shared checkpoint folder, one folder
+    per line class. Jobs that use several classes read the ledger once, and each of
+    their gross, base and VAT branches reads only its own class's folder."""
+    return materialized(signed_lines(lines, rules), "signed-lines", partition_by="line_class")
+
+
 def gross_totals(signed: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Invoice-total lines: purchase and sales lines on a trade account one by one, and
     the split totals of each memo booking merged into one line."""
-    trade = signed.filter(is_trade(F.col("acct"), rules))
+    trade = signed.filter(F.col("line_class") == GROSS)
     invoices = trade.filter(F.col("jrnTp").isin(*rules.invoice_journals)).select(
         *[F.col(c).cast("decimal(28,2)").alias(c) if c in ("amnt", "saldo", "saldo_fx") else F.col(c) for c in GROSS_COLUMNS]
     )
@@ -116,12 +143,12 @@ def base_lines(signed: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFra
     """Cost, revenue and balance lines, which carry the VAT code and VAT amount.
 
     Account 14999 and missing or malformed accounts belong to no class."""
-    return signed.filter(is_base_account(F.col("acct"), rules))
+    return signed.filter(F.col("line_class") == BASE)
 
 
 def vat_lines(signed: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Lines posted to a VAT account."""
-    return signed.filter(is_vat_account(F.col("acct"), rules))
+    return signed.filter(F.col("line_class") == VAT)
 
 
 def unclassified_lines(relevant: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -150,6 +177,7 @@ __all__ = [
     "gross_totals",
     "sign_lines",
     "signed_lines",
+    "staged_signed_lines",
     "unclassified_lines",
     "vat_lines",
     "vat_memo_bookings",

@@ -10,8 +10,11 @@ distinct party id and joined to the gross lines (few rows, one per invoice)
 before the gross lines meet their base lines, so the fan-out join on the
 booking number carries no party lookup. The left join of gross to base lines
 is written as an inner join plus an anti join, so that AQE can split a hot
-booking on the large base side; the VAT-code and company tables are broadcast
-only after their size is checked.
+booking on the large base side. The VAT-code and company tables, which do not
+grow with the ledger, are broadcast after a bounded row count; tables derived
+from the party list grow with the ledger and are left to AQE, which turns a
+join into a broadcast only when the measured size of its shuffled side is small,
+and otherwise keeps the shuffle join and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -21,7 +24,14 @@ from pyspark.sql import functions as F
 
 from vatlens.functions.accounts import whole_number
 from vatlens.functions.amounts import exact_fx_vat, round_half_away
-from vatlens.operators.postings import SIGNED_LINES_CTE, base_lines, gross_totals, signed_lines, vat_lines
+from vatlens.operators.postings import (
+    SIGNED_LINES_CTE,
+    base_lines,
+    gross_totals,
+    signed_lines,
+    staged_signed_lines,
+    vat_lines,
+)
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.session import small_side
 
@@ -95,7 +105,7 @@ def party_columns(gross: DataFrame, parties: DataFrame, profile: DataFrame) -> D
     are kept once. Also carries the company's name and currency from the profile."""
     keys = gross.select("custSupID").distinct()
     p = _prefixed(parties, "p_", parties.columns)
-    with_party = keys.join(small_side(p), keys["custSupID"] == p["p_custSupID"], "left")
+    with_party = keys.join(p, keys["custSupID"] == p["p_custSupID"], "left")
     h = _prefixed(profile, "h_", PROFILE_COLUMNS).withColumn("_one", F.lit(1))
     rows = with_party.withColumn("_one", F.lit(1)).join(small_side(h, 10_000), "_one", "left")
 
@@ -214,7 +224,7 @@ def _descriptive_columns() -> list[Column]:
 
 def report_amounts(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Identifiers and rounded local and foreign amounts of every gross x base x VAT-account pairing."""
-    signed = signed_lines(lines, rules)
+    signed = staged_signed_lines(lines, rules)
     pairs = pair_lines(
         _gross_side(gross_totals(signed, rules)), _base_side(base_lines(signed, rules), None), vat_lines(signed, rules)
     )
@@ -230,7 +240,7 @@ def report_amounts(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> Data
 
 def report_descriptive(lines: DataFrame, vat_codes: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Journal, date, description and VAT-code columns of every gross x base pairing."""
-    signed = signed_lines(lines, rules)
+    signed = staged_signed_lines(lines, rules)
     pairs = pair_lines(_gross_side(gross_totals(signed, rules)), _base_side(base_lines(signed, rules), vat_codes))
     return pairs.select(*_id_columns(), *_descriptive_columns()).select(*DESCRIPTIVE_REPORT_COLUMNS).distinct()
 
@@ -253,11 +263,11 @@ def vat_report(
     rules: LedgerRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The 42-column VAT report as one lazy plan."""
-    signed = signed_lines(lines, rules)
+    signed = staged_signed_lines(lines, rules)
     gross = _gross_side(gross_totals(signed, rules))
     parties_of_gross = party_columns(gross, parties, company_profile(company, parties))
     enriched = gross.join(
-        small_side(parties_of_gross), gross["custSupID"].eqNullSafe(parties_of_gross["custSupID"]), "left"
+        parties_of_gross, gross["custSupID"].eqNullSafe(parties_of_gross["custSupID"]), "left"
     ).drop(parties_of_gross["custSupID"])
     pairs = pair_lines(enriched, _base_side(base_lines(signed, rules), vat_codes), vat_lines(signed, rules))
     return pairs.select(

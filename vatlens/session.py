@@ -47,11 +47,16 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if has_at_most(df, rows) else df
 
 
-def materialized(df: DataFrame, name: str = "table") -> DataFrame:
+def materialized(df: DataFrame, name: str = "table", partition_by: str | None = None) -> DataFrame:
     """``df`` written as a Parquet table in a new folder of the shared checkpoint folder
     and read back: its lineage ends here, later jobs reuse the stored rows, and the
-    planner sees the table's real size."""
+    planner sees the table's real size. With ``partition_by`` the table is stored in
+    one folder per value, so a filter on that column reads only its folders."""
     spark = df.sparkSession
     path = work_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
