@@ -126,25 +126,28 @@ def document_reference_roots(lines: DataFrame) -> DataFrame:
     longest chain, not with the ledger."""
     parents = _checkpointed(reference_parents(lines))
     table = _checkpointed(_pointer_table(parents))
-    steps = 1
+    steps, forest = 1, False
     while True:
         unresolved = table.filter(~F.col("anc_root")).count()
         if unresolved == 0:
             break
-        if steps >= unresolved:
-            table = _double_round(table)
-            # Each unresolved node's ancestor now lies on its cycle, and that ancestor's
-            # own smallest node met is the cycle's smallest document.
-            on_cycle = table.filter(~F.col("anc_root")).select(F.col("anc").alias("node")).distinct()
-            cycle_min = on_cycle.join(table, "node").select(F.col("seg_min").alias("cut")).distinct()
-            cut = parents.join(cycle_min, parents["doc"] == cycle_min["cut"], "left").select(
-                "doc", F.when(F.col("cut").isNotNull(), F.lit(None)).otherwise(F.col("parent")).alias("parent")
-            )
-            table = _checkpointed(_pointer_table(cut))
-            steps = 1
-            continue
         table = _double_round(table)
-        steps *= 2
+        if forest or steps < unresolved:
+            steps *= 2
+            continue
+        # Each unresolved node's ancestor now lies on its cycle, and that ancestor's
+        # own smallest node met is the cycle's smallest document.
+        forest = True
+        on_cycle = table.filter(~F.col("anc_root")).select(F.col("anc").alias("node")).distinct()
+        cycle_min = on_cycle.join(table, "node").select(F.col("seg_min").alias("cut")).distinct()
+        if cycle_min.limit(1).count() == 0:
+            steps *= 2
+            continue
+        cut = parents.join(cycle_min, parents["doc"] == cycle_min["cut"], "left").select(
+            "doc", F.when(F.col("cut").isNotNull(), F.lit(None)).otherwise(F.col("parent")).alias("parent")
+        )
+        table = _checkpointed(_pointer_table(cut))
+        steps = 1
     return table.select(
         F.col("node").alias("docRef"), F.col("anc").alias("root_docRef"), F.col("dist").cast("int").alias("depth")
     )
