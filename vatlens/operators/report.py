@@ -405,3 +405,8 @@ LEFT JOIN (SELECT DISTINCT nr, accID FROM vat) v ON v.nr = g.nr
 LEFT JOIN vat_codes vc ON vc.vatID = a.vatID
 LEFT JOIN party_cols pc ON pc.custSupID IS NOT DISTINCT FROM g.custSupID
 """
+
+DUPLICATE_RECORDS_SQL = (
+    "SELECT RecordID, DocumentType, count(*) AS count FROM (" + VAT_REPORT_SQL + ") AS report "
+    "GROUP BY RecordID, DocumentType HAVING count(*) > 1"
+)
