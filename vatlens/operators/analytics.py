@@ -114,6 +114,36 @@ def zero_rate_eu_sales_by_party(
     )
 
 
+def reverse_charge_summary(
+    lines: DataFrame, codes: Iterable[str] = ("VR21",), rules: LedgerRules = DEFAULT_RULES
+) -> DataFrame:
+    """Reverse-charged purchases per period and supplier: the taxable base and the VAT the
+    buyer self-assesses on it (declared as output VAT and reclaimed as input VAT).
+
+    Takes the purchase base lines with a reverse-charge code; each belongs to every
+    distinct supplier id on its booking's invoice totals (NULL when none).
+    self_assessed_vat sums, per line, saldo x vatPerc / 100 rounded half away from zero
+    to cents."""
+    signed = signed_lines(lines, rules)
+    charged = base_lines(signed, rules).filter(
+        (F.col("jrnTp") == rules.purchase) & F.col("vatID").isin(*list(codes))
+    )
+    line_vat = F.round(F.col("saldo") * F.coalesce("vatPerc", F.lit(0)) * F.lit(0.01).cast("decimal(3,2)"), 2)
+    per_booking = charged.groupBy("nr", "periodNumber").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("saldo").alias("s"), F.sum(line_vat).alias("v")
+    )
+    suppliers = gross_totals(signed, rules).select("nr", "custSupID").distinct()
+    return (
+        per_booking.join(suppliers, "nr", "left")
+        .groupBy("periodNumber", "custSupID")
+        .agg(
+            F.sum("n").cast("bigint").alias("line_count"),
+            _total("s").alias("base_total"),
+            _total("v").alias("self_assessed_vat"),
+        )
+    )
+
+
 def top_parties_by_turnover(lines: DataFrame, top: int = 10, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The largest suppliers and customers by signed invoice totals, ranked per journal type.
 
@@ -332,3 +362,12 @@ SELECT accID, CAST(line_count AS BIGINT) AS line_count, code_count, vatID AS dom
        n / line_count AS dominant_share
 FROM r WHERE k = 1 AND code_count >= 2
 """
+
+REVERSE_CHARGE_SUMMARY_SQL = "WITH " + SIGNED_LINES_CTE + """,
+charged AS (SELECT * FROM base WHERE jrnTp = 'P' AND vatID IN ('VR21')),
+suppliers AS (SELECT DISTINCT nr, custSupID FROM gross)
+SELECT c.periodNumber, s.custSupID, count(*) AS line_count, CAST(sum(c.saldo) AS DECIMAL(38,2)) AS base_total,
+       CAST(sum(round(c.saldo * coalesce(c.vatPerc, 0) * 0.01, 2)) AS DECIMAL(38,2)) AS self_assessed_vat
+FROM charged c LEFT JOIN suppliers s ON s.nr = c.nr
+GROUP BY c.periodNumber, s.custSupID
+"""

@@ -234,6 +234,11 @@ def zero_rate_eu_sales_by_party(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.zero_rate_eu_sales_by_party(_lines(spark, folder), _table(spark, folder, "ledger_parties"))
 
 
+def reverse_charge_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reverse-charged purchase base and self-assessed VAT per period and supplier."""
+    return analytics.reverse_charge_summary(_lines(spark, folder))
+
+
 def top_parties_by_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest suppliers and customers by signed invoice totals."""
     return analytics.top_parties_by_turnover(_lines(spark, folder))
