@@ -85,7 +85,7 @@ def company_profile(company: DataFrame, parties: DataFrame) -> DataFrame:
         "custTransCity", "custTransPostalCode", "custTransCountry",
     )
     # The header does not grow with the ledger; it is one row in a valid snapshot.
-    joined = own.join(F.broadcast(small_side(head, 1000)), own["_name"] == head["mainCompanyName"], "inner")
+    joined = own.join(small_side(head, 1000), own["_name"] == head["mainCompanyName"], "inner")
     return joined.select(*PROFILE_COLUMNS)
 
 
