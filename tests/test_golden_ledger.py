@@ -130,3 +130,16 @@ def test_swapping_sides_negates_saldo(spark):
     a = {r["transNr"]: r["saldo"] for r in postings.signed_lines(lines_df(spark)).collect()}
     b = {r["transNr"]: r["saldo"] for r in postings.signed_lines(lines_df(spark, swapped)).collect()}
     assert all(a[k] == -b[k] for k in a)
+
+
+def test_views_expose_every_stage(spark):
+    from vatlens.plans.views import register_views
+    from vatlens.sources.snapshot import Ledger
+
+    ledger = Ledger(lines_df(spark), parties_df(spark), company_df(spark), vat_codes_df(spark),
+                    spark.createDataFrame([], "accID string"), spark.createDataFrame([], "batchId bigint"))
+    names = register_views(ledger)
+    assert {"signed_lines", "gross_totals", "base_lines", "vat_lines", "company_profile"} <= set(names)
+    assert spark.sql("SELECT count(*) FROM vat_lines").first()[0] == 6
+    assert spark.sql("SELECT mainCompanyName FROM company_profile").first()[0] == "Acme BV"
+    assert report.reporting_entity(company_df(spark)).first()[0] == "Acme BV"

@@ -76,6 +76,11 @@ DESCRIPTIVE_REPORT_COLUMNS = [
 ]
 
 
+def reporting_entity(company: DataFrame) -> DataFrame:
+    """The reporting company's name, taken from the header by column name."""
+    return company.select("mainCompanyName").limit(1)
+
+
 def company_profile(company: DataFrame, parties: DataFrame) -> DataFrame:
     """The company header paired with each party row named exactly like the company:
     its own party id and delivery address. No row when no party matches."""
