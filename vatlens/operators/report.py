@@ -178,18 +178,20 @@ def pair_lines(gross: DataFrame, base: DataFrame, vat: DataFrame | None = None)
     """Each gross row with each base row of the same booking (or none), and, when ``vat``
     is given, with each distinct VAT account of the booking (or none).
 
-    ``gross LEFT JOIN base`` is built as ``base INNER JOIN gross`` plus the gross rows
-    without base lines, so the skew-split of AQE may cut the large base side."""
+    The VAT accounts are attached to the gross rows first: gross rows are few (about
+    one per booking), so the fan-out happens on the small side and the large pairs are
+    shuffled only once, for the report's final de-duplication. ``gross LEFT JOIN base``
+    is built as ``base INNER JOIN gross`` plus the gross rows without base lines, so
+    AQE's skew handling may split a hot booking on the large base side."""
+    if vat is not None:
+        accounts = vat.select("nr", F.col("accID").alias("v_accID")).distinct()
+        gross = gross.join(accounts, "nr", "left")
     matched = base.join(gross, "nr", "inner")
     lonely = gross.join(base.select("nr").distinct(), "nr", "left_anti")
     for name, dtype in base.dtypes:
         if name != "nr":
             lonely = lonely.withColumn(name, F.lit(None).cast(dtype))
-    pairs = matched.unionByName(lonely)
-    if vat is None:
-        return pairs
-    accounts = vat.select("nr", F.col("accID").alias("v_accID")).distinct()
-    return pairs.join(accounts, "nr", "left")
+    return matched.unionByName(lonely)
 
 
 def _amount_columns() -> list[Column]:
