@@ -157,3 +157,18 @@ def test_refresh_one_period_keeps_the_others(spark, scratch, data_dir):
     line_store.refresh_periods(lines.filter(F.col("periodNumber") == 12).limit(5), folder)
     after = {r[0]: r[1] for r in line_store.lines_per_period(spark, folder).collect()}
     assert after[12] == 5 and all(after[p] == before[p] for p in before if p != 12)
+
+
+def test_snapshot_columns_match_without_regard_to_case(spark, scratch):
+    _snapshot(spark, scratch)
+    renamed = os.path.join(scratch, "renamed")
+    os.makedirs(renamed)
+    for name in os.listdir(scratch):
+        if name.endswith(".parquet") and name != "journal_lines.parquet":
+            os.rename(os.path.join(scratch, name), os.path.join(renamed, name))
+    lines = spark.read.parquet(os.path.join(scratch, "journal_lines.parquet"))
+    lines.select(*[F.col(c).alias(c.upper()) for c in lines.columns]).write.parquet(
+        os.path.join(renamed, "journal_lines.parquet"))
+    loaded = load_ledger(spark, renamed).lines
+    assert loaded.columns == JOURNAL_LINES.fieldNames()
+    assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, lines.collect()))
