@@ -16,7 +16,7 @@ from vatlens.sources.snapshot import SnapshotError, load_ledger, read_table
 
 
 def _visible(folder):
-    return sorted(n for n in os.listdir(folder) if not n.startswith("."))
+    return sorted(os.listdir(folder))
 
 
 def test_single_parquet_file_replaces_and_leaves_nothing_else(spark, scratch):

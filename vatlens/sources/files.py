@@ -89,6 +89,12 @@ def _move_into_place(spark: SparkSession, source: str, target: str) -> None:
     rename_options = spark.sparkContext._gateway.new_array(rename_option, 1)
     rename_options[0] = rename_option.OVERWRITE
     context.rename(_path(spark, source), _path(spark, target), rename_options)
+    # A checksummed file system (the local one) moves the file's hidden checksum file
+    # along with it; that file came from this run's staging output and is not part of
+    # the result, so it is removed to leave exactly the target file.
+    checksum = _path(spark, os.path.join(os.path.dirname(target), f".{os.path.basename(target)}.crc"))
+    if fs.exists(checksum):
+        fs.delete(checksum, False)
 
 
 def _remove_own_staging(spark: SparkSession, staging: str) -> None:
