@@ -52,6 +52,7 @@ CASES = {
     "zero_rate_eu_sales_by_party": analytics.ZERO_RATE_EU_SALES_BY_PARTY_SQL,
     "top_parties_by_turnover": analytics.TOP_PARTIES_BY_TURNOVER_SQL,
     "reverse_charge_summary": analytics.REVERSE_CHARGE_SUMMARY_SQL,
+    "vat_return_boxes": analytics.VAT_RETURN_BOXES_SQL,
     "benford_first_digit": analytics.BENFORD_FIRST_DIGIT_SQL,
     "bookings_by_source": analytics.BOOKINGS_BY_SOURCE_SQL,
     "open_invoice_items": analytics.OPEN_INVOICE_ITEMS_SQL,

@@ -144,6 +144,47 @@ def reverse_charge_summary(
     )
 
 
+# Boxes of the periodic VAT return, by journal side and VAT code of the cost or
+# revenue line: sales ('S' and 'M') and purchases ('P').
+VAT_RETURN_BOXES = {
+    ("sales", "H21"): "1a_high_rate_sales",
+    ("sales", "H19"): "1a_high_rate_sales",
+    ("sales", "L9"): "1b_low_rate_sales",
+    ("sales", "L6"): "1b_low_rate_sales",
+    ("sales", "N0"): "1e_zero_rate_or_exempt_sales",
+    ("sales", "VX"): "1e_zero_rate_or_exempt_sales",
+    ("sales", "EU0"): "3b_intra_eu_supplies",
+    ("purchase", "VR21"): "2a_reverse_charge_purchases",
+    ("purchase", "IM21"): "4a_imports_from_outside_eu",
+}
+
+
+def vat_return_boxes(
+    lines: DataFrame, boxes: dict[tuple[str, str], str] | None = None, rules: LedgerRules = DEFAULT_RULES
+) -> DataFrame:
+    """Base and VAT per period and VAT-return box. Sales and purchase base lines are
+    mapped to boxes by their VAT code; every purchase line's VAT also counts towards
+    '5b_input_vat'. Lines whose code maps to no box are left out."""
+    mapping = boxes or VAT_RETURN_BOXES
+    base = base_lines(signed_lines(lines, rules), rules)
+    side = F.when(F.col("jrnTp").isin(rules.sales, rules.memo), F.lit("sales")).when(
+        F.col("jrnTp") == rules.purchase, F.lit("purchase")
+    )
+    box = F.lit(None).cast("string")
+    for (kind, code), name in mapping.items():
+        box = F.when((F.col("side") == kind) & (F.col("vatID") == code), F.lit(name)).otherwise(box)
+    coded = base.withColumn("side", side).withColumn("box", box)
+    by_code = coded.filter(F.col("box").isNotNull()).select("periodNumber", "box", "saldo", "saldo_vat")
+    input_vat = coded.filter(F.col("side") == "purchase").select(
+        "periodNumber", F.lit("5b_input_vat").alias("box"), F.lit(0).cast("decimal(18,2)").alias("saldo"), "saldo_vat"
+    )
+    return (
+        by_code.unionByName(input_vat)
+        .groupBy("periodNumber", "box")
+        .agg(F.count(F.lit(1)).alias("line_count"), _total("saldo").alias("base_total"), _total("saldo_vat").alias("vat_total"))
+    )
+
+
 def top_parties_by_turnover(lines: DataFrame, top: int = 10, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The largest suppliers and customers by signed invoice totals, ranked per journal type.
 
@@ -371,3 +412,28 @@ SELECT c.periodNumber, s.custSupID, count(*) AS line_count, CAST(sum(c.saldo) AS
 FROM charged c LEFT JOIN suppliers s ON s.nr = c.nr
 GROUP BY c.periodNumber, s.custSupID
 """
+
+VAT_RETURN_BOXES_SQL = "WITH " + SIGNED_LINES_CTE + """,
+sided AS (
+    SELECT *, CASE WHEN jrnTp IN ('S', 'M') THEN 'sales' WHEN jrnTp = 'P' THEN 'purchase' END AS side FROM base
+),
+boxed AS (
+    SELECT periodNumber, saldo, saldo_vat, CASE
+        WHEN side = 'sales' AND vatID IN ('H21', 'H19') THEN '1a_high_rate_sales'
+        WHEN side = 'sales' AND vatID IN ('L9', 'L6') THEN '1b_low_rate_sales'
+        WHEN side = 'sales' AND vatID IN ('N0', 'VX') THEN '1e_zero_rate_or_exempt_sales'
+        WHEN side = 'sales' AND vatID = 'EU0' THEN '3b_intra_eu_supplies'
+        WHEN side = 'purchase' AND vatID = 'VR21' THEN '2a_reverse_charge_purchases'
+        WHEN side = 'purchase' AND vatID = 'IM21' THEN '4a_imports_from_outside_eu'
+        END AS box
+    FROM sided
+),
+all_boxes AS (
+    SELECT periodNumber, box, saldo, saldo_vat FROM boxed WHERE box IS NOT NULL
+    UNION ALL
+    SELECT periodNumber, '5b_input_vat', CAST(0 AS DECIMAL(18,2)), saldo_vat FROM sided WHERE side = 'purchase'
+)
+SELECT periodNumber, box, count(*) AS line_count, CAST(sum(saldo) AS DECIMAL(38,2)) AS base_total,
+       CAST(sum(saldo_vat) AS DECIMAL(38,2)) AS vat_total
+FROM all_boxes GROUP BY periodNumber, box
+"""

@@ -239,6 +239,11 @@ def reverse_charge_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.reverse_charge_summary(_lines(spark, folder))
 
 
+def vat_return_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Base and VAT per period and VAT-return box."""
+    return analytics.vat_return_boxes(_lines(spark, folder))
+
+
 def top_parties_by_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest suppliers and customers by signed invoice totals."""
     return analytics.top_parties_by_turnover(_lines(spark, folder))
