@@ -90,8 +90,8 @@ def test_csv_folder_to_parquet(spark, scratch):
     assert dict(c.dtypes) == {"code": "string", "zip": "bigint"}
 
 
-def _snapshot(spark, folder, company_rows=1):
-    lines_df(spark).write.parquet(os.path.join(folder, "journal_lines.parquet"))
+def _snapshot(spark, folder, company_rows=1, lines=None):
+    (lines if lines is not None else lines_df(spark)).write.parquet(os.path.join(folder, "journal_lines.parquet"))
     parties_df(spark).write.parquet(os.path.join(folder, "ledger_parties.parquet"))
     company = company_df(spark)
     for _ in range(company_rows - 1):
@@ -124,7 +124,9 @@ def test_snapshot_needs_every_table(spark, scratch):
 
 def test_publish_twice_after_a_stopped_run(spark, scratch):
     snapshot, out = os.path.join(scratch, "snap"), os.path.join(scratch, "out")
-    _snapshot(spark, snapshot)
+    # An empty VAT code on one cost line puts empty text into the report.
+    lines = lines_df(spark).withColumn("vatID", F.when(F.col("transNr") == "102", F.lit("")).otherwise(F.col("vatID")))
+    _snapshot(spark, snapshot, lines=lines)
     name = publish.report_file_name("2022-03-31", "ACME")
     staged, _, _ = publish.stage_report(spark, snapshot)
     publish.publish_csv(spark, staged, os.path.join(out, "2022-03-31", name + ".csv"))
@@ -136,6 +138,7 @@ def test_publish_twice_after_a_stopped_run(spark, scratch):
     parquet = spark.read.parquet(published.parquet_path)
     csv = publish.read_published_csv(spark, published.csv_path, parquet.schema)
     assert sorted(map(tuple, csv.collect()), key=str) == sorted(map(tuple, parquet.collect()), key=str)
+    assert parquet.filter(F.col("VAT_ItemGroup") == "").count() == 1
 
 
 def test_merge_lines_is_idempotent(spark, scratch):

@@ -34,6 +34,10 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Reader options that tell a quoted empty field (empty text) from an empty one (NULL):
+# the NULL marker is set to a character that never occurs alone in a field.
+CSV_EMPTY_TEXT_READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": ""}
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -136,13 +140,22 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*[F.to_json(c).alias(c) if t.startswith(nested) else F.col(c) for c, t in df.dtypes])
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> str:
-    """Overwrite delimited text with a header in the standard quoting dialect."""
+def write_csv(
+    df: DataFrame, path: str, sep: str = ",", single_file: bool = False, keep_empty_text: bool = False
+) -> str:
+    """Overwrite delimited text with a header in the standard quoting dialect.
+
+    NULL is an empty field. Empty text is an empty field too, unless
+    ``keep_empty_text``: then it is written as ``""`` so that it reads back as empty
+    text (see :data:`CSV_EMPTY_TEXT_READ_OPTIONS`)."""
     spark = df.sparkSession
     flat = _csv_ready(df)
 
     def write(w, p):
-        w.options(**CSV_WRITE_OPTIONS).option("sep", sep).option("lineSep", "\n").csv(p)
+        w = w.options(**CSV_WRITE_OPTIONS).option("sep", sep).option("lineSep", "\n")
+        if keep_empty_text:
+            w = w.option("emptyValue", '""')
+        w.csv(p)
 
     if not single_file:
         write(flat.write.mode("overwrite"), path)
