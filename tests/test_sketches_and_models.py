@@ -67,3 +67,28 @@ def test_anomaly_scores_cover_every_booking(spark, data_dir):
     weights = anomalies.SIGNAL_WEIGHTS
     for r in scores.filter(F.size("signals") > 0).limit(200).collect():
         assert abs(r["score"] - sum(weights[s] for s in r["signals"])) < 1e-9
+
+
+def test_anomaly_signals_match_plain_python(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    lines = read_table(spark, folder, "journal_lines")
+    scores = {r["nr"]: set(r["signals"]) for r in
+              anomalies.booking_anomaly_scores(lines, read_table(spark, folder, "ledger_parties")).collect()}
+    per_booking = {}
+    for r in lines.select("nr", "amntTp", "amnt", "trDt", "effDate").collect():
+        b = per_booking.setdefault(r["nr"], {"D": 0, "C": 0, "unsided": 0, "trDt": [], "effDate": []})
+        if r["amntTp"] in ("D", "C"):
+            b[r["amntTp"]] += r["amnt"]
+        else:
+            b["unsided"] += 1
+        b["trDt"].append(r["trDt"])
+        if r["effDate"] is not None:
+            b["effDate"].append(r["effDate"])
+    for nr, b in per_booking.items():
+        signals = scores[nr]
+        assert ("unbalanced" in signals) == (b["D"] != b["C"])
+        assert ("unsided_line" in signals) == (b["unsided"] > 0)
+        first_post = min(b["trDt"])
+        assert ("weekend_posting" in signals) == (first_post.isoweekday() >= 6)
+        after = bool(b["effDate"]) and min(b["effDate"]) > first_post
+        assert ("document_after_posting" in signals) == after
