@@ -16,7 +16,7 @@ from vatlens.functions.accounts import account_number, is_base_account, is_trade
 from vatlens.functions.amounts import saldo, saldo_fx, saldo_vat, saldo_vat_fx
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS, MONEY
-from vatlens.session import checkpointed
+from vatlens.session import materialized
 
 # Line classes: invoice totals, cost/revenue/balance lines, VAT-account lines, none.
 GROSS, BASE, VAT, UNCLASSIFIED = "gross", "base", "vat", "none"
@@ -109,10 +109,12 @@ def signed_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFr
 
 
 def staged_signed_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Signed lines computed once and saved to the shared checkpoint folder. Jobs that
-    use several line classes (the report pairs gross, base and VAT lines) then read the
-    ledger and evaluate the memo selection once instead of once per branch."""
-    return checkpointed(signed_lines(lines, rules))
+    """Signed lines computed once and stored as Parquet in the shared checkpoint folder.
+    Jobs that use several line classes (the report pairs gross, base and VAT lines)
+    then read the ledger and evaluate the memo selection once instead of once per
+    branch. Rows are clustered by class within each file, so a branch's class filter
+    skips the other classes' row groups through their statistics."""
+    return materialized(signed_lines(lines, rules).sortWithinPartitions("line_class"), "signed-lines")
 
 
 def gross_totals(signed: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:

@@ -61,10 +61,3 @@ def materialized(df: DataFrame, name: str = "table", partition_by: str | None =
     stored = spark.read.parquet(path)
     return stored.select(*df.columns) if partition_by else stored
 
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved to the shared checkpoint folder (a reliable
-    checkpoint, not a local one): later jobs read the saved rows, the lineage ends
-    here, and a lost executor does not force a recomputation from the source."""
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
