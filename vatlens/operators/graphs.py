@@ -17,7 +17,7 @@ from vatlens.functions.text import normalized_name
 from vatlens.session import materialized
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def _stored(df: DataFrame) -> DataFrame:
     """``df`` stored in the shared checkpoint folder and read back: the lineage ends
     here, and the planner sees the table's real size instead of an estimate
     compounded over rounds of self-joins."""
@@ -33,9 +33,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     keys, and each round also jumps a node's label to its label's label, so long
     chains of keys collapse in logarithmically many rounds."""
     links = memberships.filter(F.col("key").isNotNull()).select("node", "key").distinct()
-    links = _checkpointed(links)
+    links = _stored(links)
     nodes = memberships.select("node").distinct()
-    labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
+    labels = _stored(nodes.select("node", F.col("node").alias("label")))
     while True:
         key_labels = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         from_keys = links.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
@@ -47,7 +47,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
             .join(spread.alias("p"), F.col("n.label") == F.col("p.node"), "left")
             .select(F.col("n.node").alias("node"), F.least("n.label", F.coalesce("p.label", "n.label")).alias("label"))
         )
-        updated = _checkpointed(jumped)
+        updated = _stored(jumped)
         changed = updated.alias("u").join(labels.alias("o"), "node").filter(F.col("u.label") != F.col("o.label"))
         labels = updated
         if changed.limit(1).count() == 0:
@@ -93,7 +93,7 @@ def _double_round(table: DataFrame) -> DataFrame:
         F.col("anc_root").alias("a_anc_root"), F.col("seg_min").alias("a_min"),
     )
     joined = table.join(ahead, F.col("anc") == F.col("a_node"), "inner")
-    return _checkpointed(joined.select(
+    return _stored(joined.select(
         "node",
         F.col("a_anc").alias("anc"),
         (F.col("dist") + F.col("a_dist")).alias("dist"),
@@ -124,8 +124,8 @@ def document_reference_roots(lines: DataFrame) -> DataFrame:
     cycle's smallest document is known. Cycles are cut there and doubling resumes
     over the remaining forest. The number of rounds grows with the logarithm of the
     longest chain, not with the ledger."""
-    parents = _checkpointed(reference_parents(lines))
-    table = _checkpointed(_pointer_table(parents))
+    parents = _stored(reference_parents(lines))
+    table = _stored(_pointer_table(parents))
     steps, forest = 1, False
     while True:
         unresolved = table.filter(~F.col("anc_root")).count()
@@ -146,7 +146,7 @@ def document_reference_roots(lines: DataFrame) -> DataFrame:
         cut = parents.join(cycle_min, parents["doc"] == cycle_min["cut"], "left").select(
             "doc", F.when(F.col("cut").isNotNull(), F.lit(None)).otherwise(F.col("parent")).alias("parent")
         )
-        table = _checkpointed(_pointer_table(cut))
+        table = _stored(_pointer_table(cut))
         steps = 1
     return table.select(
         F.col("node").alias("docRef"), F.col("anc").alias("root_docRef"), F.col("dist").cast("int").alias("depth")
