@@ -25,6 +25,7 @@ CASES = {
     "report_party_columns": report.REPORT_PARTY_COLUMNS_SQL,
     "vat_report": report.VAT_REPORT_SQL,
     "duplicate_records": report.DUPLICATE_RECORDS_SQL,
+    "report_vat_vs_ledger_vat": report.REPORT_VAT_VS_LEDGER_VAT_SQL,
     "control_totals": checks.CONTROL_TOTALS_SQL,
     "period_control_totals": checks.PERIOD_CONTROL_TOTALS_SQL,
     "booking_balance_check": checks.BOOKING_BALANCE_CHECK_SQL,

@@ -293,6 +293,35 @@ def vat_report(
     ).select(*REPORT_COLUMNS).distinct()
 
 
+
+def report_vat_vs_ledger_vat(
+    report_rows: DataFrame, lines: DataFrame, rules: LedgerRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per calendar month of posting: the VAT in the report, the VAT carried once by the
+    cost lines of bookings that reach the report, and the VAT posted to VAT accounts.
+
+    ``report_excess`` is what the report adds by listing a cost line once per VAT
+    account of its booking (and once per invoice total of a reused booking number);
+    summing the report's VAT column overstates the return by that much."""
+    signed = signed_lines(lines, rules)
+    month = [F.year("trDt").cast("int").alias("year"), F.month("trDt").cast("int").alias("month")]
+    in_report = report_rows.groupBy(
+        F.col("FinancialYear").cast("int").alias("year"), F.month("PostingDate_Invoice").cast("int").alias("month")
+    ).agg(F.sum("VAT_Amount_LocalCurrency").alias("report_vat"))
+    reported_bookings = gross_totals(signed, rules).select("nr").distinct()
+    carried = (
+        base_lines(signed, rules).join(reported_bookings, "nr", "left_semi")
+        .groupBy(*month).agg(F.sum("saldo_vat").alias("line_vat"))
+    )
+    posted = vat_lines(signed, rules).groupBy(*month).agg(F.sum("saldo").alias("ledger_vat"))
+    zero = F.lit(0)
+    joined = in_report.join(carried, ["year", "month"], "full").join(posted, ["year", "month"], "full")
+    return joined.filter(F.col("year").isNotNull()).select(
+        "year", "month",
+        *[F.coalesce(c, zero).cast("decimal(38,2)").alias(c) for c in ("report_vat", "line_vat", "ledger_vat")],
+        (F.coalesce("report_vat", zero) - F.coalesce("line_vat", zero)).cast("decimal(38,2)").alias("report_excess"),
+    )
+
 # DuckDB statements of what the report operators return, over tables registered
 # under their snapshot names; used to test the Spark plans.
 
@@ -413,6 +442,26 @@ LEFT JOIN vat_codes vc ON vc.vatID = a.vatID
 LEFT JOIN party_cols pc ON pc.custSupID IS NOT DISTINCT FROM g.custSupID
 """
 
+REPORT_VAT_VS_LEDGER_VAT_SQL = (
+    "WITH report AS (" + VAT_REPORT_SQL + "), " + SIGNED_LINES_CTE + """,
+r AS (SELECT FinancialYear AS year, CAST(month(PostingDate_Invoice) AS INTEGER) AS month,
+             CAST(sum(VAT_Amount_LocalCurrency) AS DECIMAL(38,2)) AS report_vat
+      FROM report GROUP BY 1, 2),
+l AS (SELECT CAST(year(trDt) AS INTEGER) AS year, CAST(month(trDt) AS INTEGER) AS month,
+             CAST(sum(saldo_vat) AS DECIMAL(38,2)) AS line_vat
+      FROM base WHERE nr IN (SELECT nr FROM gross) GROUP BY 1, 2),
+v AS (SELECT CAST(year(trDt) AS INTEGER) AS year, CAST(month(trDt) AS INTEGER) AS month,
+             CAST(sum(saldo) AS DECIMAL(38,2)) AS ledger_vat
+      FROM vat GROUP BY 1, 2),
+k AS (SELECT year, month FROM r UNION SELECT year, month FROM l UNION SELECT year, month FROM v)
+SELECT k.year, k.month, coalesce(r.report_vat, 0) AS report_vat, coalesce(l.line_vat, 0) AS line_vat,
+       coalesce(v.ledger_vat, 0) AS ledger_vat,
+       CAST(coalesce(r.report_vat, 0) - coalesce(l.line_vat, 0) AS DECIMAL(38,2)) AS report_excess
+FROM k LEFT JOIN r USING (year, month) LEFT JOIN l USING (year, month) LEFT JOIN v USING (year, month)
+WHERE k.year IS NOT NULL
+"""
+)
+
 DUPLICATE_RECORDS_SQL = (
     "SELECT RecordID, DocumentType, count(*) AS count FROM (" + VAT_REPORT_SQL + ") AS report "
     "GROUP BY RecordID, DocumentType HAVING count(*) > 1"

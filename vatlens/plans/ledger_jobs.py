@@ -95,6 +95,11 @@ def report_party_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def report_vat_vs_ledger_vat(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: VAT in the report, VAT carried by cost lines, VAT on VAT accounts."""
+    return report.report_vat_vs_ledger_vat(vat_report(spark, folder), _lines(spark, folder))
+
+
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Report record ids on more than one row within a document type."""
     return checks.duplicate_records(vat_report(spark, folder))
