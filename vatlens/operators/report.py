@@ -35,6 +35,10 @@ from vatlens.operators.postings import (
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.session import small_side
 
+# Most company names read from a header to pre-filter the party scan; a header is one
+# row in a valid snapshot.
+HEADER_NAME_LIMIT = 1000
+
 PROFILE_COLUMNS = [
     "mainCompanyName", "curCode", "mainTaxRegIdent", "mainTaxRegistrationCountry", "custSupID",
     "custTransStreetname", "custTransNumber", "custTransCity", "custTransPostalCode", "custTransCountry",
@@ -83,13 +87,19 @@ def reporting_entity(company: DataFrame) -> DataFrame:
 
 def company_profile(company: DataFrame, parties: DataFrame) -> DataFrame:
     """The company header paired with each party row named exactly like the company:
-    its own party id and delivery address. No row when no party matches."""
+    its own party id and delivery address. No row when no party matches.
+
+    The header does not grow with the ledger (one row in a valid snapshot), so its
+    names are read first and the party scan is filtered by them, which lets the
+    filter reach the Parquet scan instead of joining every party row."""
     head = company.select("mainCompanyName", "curCode", "mainTaxRegIdent", "mainTaxRegistrationCountry")
+    names = [r[0] for r in head.select("mainCompanyName").distinct().limit(HEADER_NAME_LIMIT + 1).collect()]
     own = parties.select(
         F.col("custSupName").alias("_name"), "custSupID", "custTransStreetname", "custTransNumber",
         "custTransCity", "custTransPostalCode", "custTransCountry",
     )
-    # The header does not grow with the ledger; it is one row in a valid snapshot.
+    if len(names) <= HEADER_NAME_LIMIT:
+        own = own.filter(F.col("_name").isin(*[n for n in names if n is not None]))
     joined = own.join(small_side(head, 1000), own["_name"] == head["mainCompanyName"], "inner")
     return joined.select(*PROFILE_COLUMNS)
 
