@@ -74,7 +74,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return sorted(n for n in names if n.endswith(suffix) and not n.startswith((".", "_")))
 
 
-def _data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+def data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     statuses = _fs(spark, folder).listStatus(_path(spark, folder))
     return [
         s.getPath().toString()
@@ -83,7 +83,7 @@ def _data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     ]
 
 
-def _move_into_place(spark: SparkSession, source: str, target: str) -> None:
+def move_into_place(spark: SparkSession, source: str, target: str) -> None:
     """Atomically rename ``source`` to ``target``, replacing an existing ``target`` file."""
     jvm = spark._jvm
     fs = _fs(spark, target)
@@ -101,7 +101,12 @@ def _move_into_place(spark: SparkSession, source: str, target: str) -> None:
         fs.delete(checksum, False)
 
 
-def _remove_own_staging(spark: SparkSession, staging: str) -> None:
+def write_empty_file(spark: SparkSession, target: str) -> None:
+    """Create (or replace) an empty file at ``target``."""
+    _fs(spark, target).create(_path(spark, target), True).close()
+
+
+def remove_own_staging(spark: SparkSession, staging: str) -> None:
     """Remove a staging folder this process created in the same run."""
     fs = _fs(spark, staging)
     fs.delete(_path(spark, staging), True)
@@ -110,11 +115,11 @@ def _remove_own_staging(spark: SparkSession, staging: str) -> None:
 def _single_file(spark: SparkSession, df: DataFrame, target: str, suffix: str, write) -> str:
     staging = work_folder(spark, "staging")
     write(df.repartition(1).write.mode("overwrite"), staging)
-    files = _data_files(spark, staging, suffix)
+    files = data_files(spark, staging, suffix)
     if len(files) != 1:
         raise RuntimeError(f"expected one data file in {staging}, found {len(files)}")
-    _move_into_place(spark, files[0], target)
-    _remove_own_staging(spark, staging)
+    move_into_place(spark, files[0], target)
+    remove_own_staging(spark, staging)
     return target
 
 

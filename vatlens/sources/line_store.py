@@ -65,9 +65,9 @@ def merge_lines(spark: SparkSession, table: str, delivery: DataFrame) -> str:
 def _publish_pointer(spark: SparkSession, table: str, version: str) -> None:
     staging = work_folder(spark, "pointer")
     spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(staging)
-    part = files._data_files(spark, staging, ".txt")
-    files._move_into_place(spark, part[0], os.path.join(table, POINTER))
-    files._remove_own_staging(spark, staging)
+    part = files.data_files(spark, staging, ".txt")
+    files.move_into_place(spark, part[0], os.path.join(table, POINTER))
+    files.remove_own_staging(spark, staging)
 
 
 def write_by_period(lines: DataFrame, folder: str) -> str:
