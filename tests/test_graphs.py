@@ -65,7 +65,7 @@ def brute_roots(rows):
 
 def test_party_groups_match_union_find(spark):
     # Made-up parties: shared tax ids, names differing only in case and spacing, a chain.
-    rows = [("p1", "Alpha BV", "T1"), ("p2", "  alpha   bv ", None), ("p3", "Beta", "T1"), ("p4", "Gamma", "T2"),
+    rows = [("p1", "Alpha BV", "T1"), ("p2", "  alpha \u00a0 bv ", None), ("p3", "Beta", "T1"), ("p4", "Gamma", "T2"),
             ("p5", "Delta", "T2"), ("p6", "Delta", None), ("p7", "Solo", None), ("p8", "Epsilon", "T3"),
             ("p9", "ALPHA\tBV", "T4"), ("p10", "Zeta", "T4")]
     df = spark.createDataFrame(rows, "custSupID string, custSupName string, custTaxRegIdent string")

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same_bag
-from vatlens.operators import analytics, checks, postings, quality, report
+from vatlens.operators import analytics, checks, graphs, postings, quality, report
 from vatlens.plans import ledger_jobs
 
 CASES = {
@@ -59,6 +59,7 @@ CASES = {
     "open_invoice_items": analytics.OPEN_INVOICE_ITEMS_SQL,
     "vat_code_consistency": analytics.VAT_CODE_CONSISTENCY_SQL,
     "dedup_journal_lines": quality.DEDUP_JOURNAL_LINES_SQL,
+    "party_entity_groups": graphs.PARTY_ENTITY_GROUPS_SQL,
 }
 
 

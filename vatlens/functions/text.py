@@ -13,6 +13,7 @@ def digits_only(c: Column | str) -> Column:
 
 
 def normalized_name(c: Column | str) -> Column:
-    """Lower case, outer white space removed, inner runs of white space made one space."""
+    """Unicode lower case, outer white space removed, inner runs of white space (any
+    Unicode white space, such as a no-break space) made one space."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))

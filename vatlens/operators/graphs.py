@@ -151,3 +151,24 @@ def document_reference_roots(lines: DataFrame) -> DataFrame:
     return table.select(
         F.col("node").alias("docRef"), F.col("anc").alias("root_docRef"), F.col("dist").cast("int").alias("depth")
     )
+
+
+# DuckDB statement of the party groups: every node reachable from each party id
+# through shared keys (a recursive walk, fine for test-sized tables), the smallest
+# reaching id naming the group.
+PARTY_ENTITY_GROUPS_SQL = r"""
+WITH RECURSIVE links AS (
+    SELECT DISTINCT custSupID AS node, 'tax:' || custTaxRegIdent AS key
+    FROM ledger_parties WHERE custSupID IS NOT NULL AND custTaxRegIdent IS NOT NULL
+    UNION
+    SELECT DISTINCT custSupID, 'name:' || lower(trim(regexp_replace(custSupName, '[\s\p{Z}\x{85}\x{0B}]+', ' ', 'g')))
+    FROM ledger_parties WHERE custSupID IS NOT NULL AND custSupName IS NOT NULL
+),
+walk(start, node) AS (
+    SELECT DISTINCT custSupID, custSupID FROM ledger_parties WHERE custSupID IS NOT NULL
+    UNION
+    SELECT w.start, l2.node FROM walk w JOIN links l1 ON l1.node = w.node JOIN links l2 ON l2.key = l1.key
+),
+groups AS (SELECT node AS custSupID, min(start) AS group_id FROM walk GROUP BY node)
+SELECT custSupID, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
