@@ -97,3 +97,16 @@ def test_reference_roots_on_snapshot(spark, data_dir):
     rows = [(r[0], r[1]) for r in lines.select("docRef", "invRef").collect()]
     got = {r[0]: (r[1], r[2]) for r in graphs.document_reference_roots(lines).collect()}
     assert got == brute_roots(rows)
+
+
+def test_reference_roots_statement_matches_plain_python():
+    import duckdb
+    import pandas as pd
+
+    # Made-up references: a cycle with tails into it, a tree and a dangling reference.
+    rows = [("a", "b"), ("b", "c"), ("c", "a"), ("d", "a"), ("e", "d"), ("f", None), ("g", "f"), ("h", "g"),
+            ("j", "x"), ("p", "q"), ("q", "r"), ("r", "q"), ("t", "p")]
+    con = duckdb.connect()
+    con.register("journal_lines", pd.DataFrame(rows, columns=["docRef", "invRef"]))
+    got = {r[0]: (r[1], r[2]) for r in con.sql(graphs.DOCUMENT_REFERENCE_ROOTS_SQL).fetchall()}
+    assert got == brute_roots(rows)

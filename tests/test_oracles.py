@@ -60,6 +60,7 @@ CASES = {
     "vat_code_consistency": analytics.VAT_CODE_CONSISTENCY_SQL,
     "dedup_journal_lines": quality.DEDUP_JOURNAL_LINES_SQL,
     "party_entity_groups": graphs.PARTY_ENTITY_GROUPS_SQL,
+    "document_reference_roots": graphs.DOCUMENT_REFERENCE_ROOTS_SQL,
 }
 
 

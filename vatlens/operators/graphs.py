@@ -172,3 +172,38 @@ walk(start, node) AS (
 groups AS (SELECT node AS custSupID, min(start) AS group_id FROM walk GROUP BY node)
 SELECT custSupID, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
 """
+
+# DuckDB statement of the reference roots: a recursive walk up the parent links from
+# every document for at most twice the number of documents, so that a walk that runs
+# into a cycle passes every node of that cycle at least twice.
+DOCUMENT_REFERENCE_ROOTS_SQL = """
+WITH RECURSIVE docs AS (SELECT DISTINCT docRef AS doc FROM journal_lines WHERE docRef IS NOT NULL),
+parents AS (
+    SELECT docRef AS doc, min(invRef) AS parent FROM journal_lines
+    WHERE docRef IS NOT NULL AND invRef IS NOT NULL AND invRef <> docRef AND invRef IN (SELECT doc FROM docs)
+    GROUP BY docRef
+),
+walk(start, node, depth) AS (
+    SELECT doc, doc, 0 FROM docs
+    UNION ALL
+    SELECT w.start, p.parent, w.depth + 1 FROM walk w JOIN parents p ON p.doc = w.node
+    WHERE w.depth < 2 * (SELECT count(*) FROM docs)
+),
+last AS (SELECT start, max(depth) AS d FROM walk GROUP BY start),
+ended AS (
+    SELECT w.start, w.node AS root, w.depth FROM walk w JOIN last l ON l.start = w.start AND l.d = w.depth
+    WHERE w.node NOT IN (SELECT doc FROM parents)
+),
+cycle_nodes AS (
+    SELECT start, node FROM walk WHERE start NOT IN (SELECT start FROM ended)
+    GROUP BY start, node HAVING count(*) >= 2
+),
+cycle_roots AS (SELECT start, min(node) AS root FROM cycle_nodes GROUP BY start),
+cycled AS (
+    SELECT c.start, c.root, min(w.depth) AS depth FROM cycle_roots c
+    JOIN walk w ON w.start = c.start AND w.node = c.root GROUP BY c.start, c.root
+)
+SELECT start AS docRef, root AS root_docRef, CAST(depth AS INTEGER) AS depth FROM ended
+UNION ALL
+SELECT start, root, CAST(depth AS INTEGER) FROM cycled
+"""
