@@ -47,6 +47,12 @@ BASE_COLUMNS = [
 
 VAT_LINE_COLUMNS = ["nr", "transNr", "jrnTp", "accID", "saldo"]
 
+# Columns of staged signed lines: what the invoice totals (with their merge keys), the
+# cost lines and the VAT lines of the report read.
+STAGED_COLUMNS = sorted(
+    set(GROSS_COLUMNS) | set(MEMO_MERGE_KEYS) | set(BASE_COLUMNS) | {"saldo_fx", "line_class"}
+)
+
 
 def vat_memo_bookings(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Distinct booking numbers of memo lines that carry a VAT code (an empty code counts)."""
@@ -114,7 +120,8 @@ def staged_signed_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) ->
     then read the ledger and evaluate the memo selection once instead of once per
     branch. Rows are clustered by class within each file, so a branch's class filter
     skips the other classes' row groups through their statistics."""
-    return materialized(signed_lines(lines, rules).sortWithinPartitions("line_class"), "signed-lines")
+    signed = signed_lines(lines, rules).select(*STAGED_COLUMNS)
+    return materialized(signed.sortWithinPartitions("line_class"), "signed-lines")
 
 
 def gross_totals(signed: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
