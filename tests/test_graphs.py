@@ -110,3 +110,31 @@ def test_reference_roots_statement_matches_plain_python():
     con.register("journal_lines", pd.DataFrame(rows, columns=["docRef", "invRef"]))
     got = {r[0]: (r[1], r[2]) for r in con.sql(graphs.DOCUMENT_REFERENCE_ROOTS_SQL).fetchall()}
     assert got == brute_roots(rows)
+
+
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    # A made-up chain of 256 nodes whose two smallest ids lie at opposite ends.
+    order = [0, *range(2, 256), 1]
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a int, b int")
+    rounds = []
+    stored = graphs.stored
+    monkeypatch.setattr(graphs, "stored", lambda df, name: rounds.append(name) or stored(df, name))
+    assert {tuple(r) for r in graphs.linked_components(links).collect()} == {(n, 0) for n in range(256)}
+    assert len(rounds) <= 12
+
+
+def test_components_of_random_links_match_union_find(spark):
+    random.seed(11)
+    pairs = [(random.randrange(300), random.randrange(300)) for _ in range(220)]
+    parent = list(range(300))
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    got = {r[0]: r[1] for r in graphs.linked_components(spark.createDataFrame(pairs, "a int, b int")).collect()}
+    assert got == {n: find(n) for a, b in pairs if a != b for n in (a, b)}

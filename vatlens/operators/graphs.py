@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatlens.functions.text import normalized_name
-from vatlens.session import materialized
+from vatlens.session import discard, materialized, stored
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -24,34 +24,54 @@ def _stored(df: DataFrame) -> DataFrame:
     return materialized(df, "round")
 
 
+def linked_components(links: DataFrame) -> DataFrame:
+    """Components of the graph given by ``links`` with columns ``a, b``, one row per link.
+
+    Returns ``node, component`` for every linked node, where ``component`` is the smallest
+    node of its component; nodes without a link to another node are left out. Each round
+    points a link's larger end first at the smallest neighbour of its smaller end, then
+    joins all smaller neighbours of a node to the smallest of them. Every component thus
+    shrinks to a star around its smallest node in a number of rounds that grows with the
+    logarithm of the longest chain, and the number of links never grows."""
+    spark = links.sparkSession
+    edges, path = stored(
+        links.filter(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+        .distinct(),
+        "links",
+    )
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == before or state[0] == 0:
+            return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component")).unionByName(
+                edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+            )
+        before = state
+        nearest = edges.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("nearest"))
+        raised = edges.join(nearest, "lo", "left").select("hi", F.coalesce("nearest", "lo").alias("lo")).distinct()
+        smallest = raised.groupBy("hi").agg(F.min("lo").alias("root"))
+        joined = raised.join(smallest, "hi").select(
+            F.explode(F.array(F.struct(F.col("hi"), F.col("root").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("root").alias("lo")))).alias("e")
+        )
+        edges, newer = stored(joined.select("e.*").filter(F.col("hi") != F.col("lo")).distinct(), "links")
+        discard(spark, path)
+        path = newer
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Components of the graph in which nodes sharing a key are linked.
 
     ``memberships`` has columns ``node`` and ``key`` (a node may have several keys;
     a NULL key links nothing). Returns ``node, component`` where ``component`` is
-    the smallest node of its component. Labels spread as minima between nodes and
-    keys, and each round also jumps a node's label to its label's label, so long
-    chains of keys collapse in logarithmically many rounds."""
-    links = memberships.filter(F.col("key").isNotNull()).select("node", "key").distinct()
-    links = _stored(links)
-    nodes = memberships.select("node").distinct()
-    labels = _stored(nodes.select("node", F.col("node").alias("label")))
-    while True:
-        key_labels = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        from_keys = links.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
-        spread = labels.join(from_keys, "node", "left").select(
-            "node", F.least("label", F.coalesce("offered", "label")).alias("label")
-        )
-        jumped = (
-            spread.alias("n")
-            .join(spread.alias("p"), F.col("n.label") == F.col("p.node"), "left")
-            .select(F.col("n.node").alias("node"), F.least("n.label", F.coalesce("p.label", "n.label")).alias("label"))
-        )
-        updated = _stored(jumped)
-        changed = updated.alias("u").join(labels.alias("o"), "node").filter(F.col("u.label") != F.col("o.label"))
-        labels = updated
-        if changed.limit(1).count() == 0:
-            return labels.select("node", F.col("label").alias("component"))
+    the smallest node of its component. Each member is linked to its key's smallest
+    member, never to every other member."""
+    keyed = memberships.filter(F.col("key").isNotNull())
+    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"))
+    found = linked_components(keyed.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    return memberships.select("node").distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 def party_entity_groups(parties: DataFrame) -> DataFrame:

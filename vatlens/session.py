@@ -47,17 +47,35 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if has_at_most(df, rows) else df
 
 
-def materialized(df: DataFrame, name: str = "table", partition_by: str | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str = "table", partition_by: str | None = None) -> tuple[DataFrame, str]:
     """``df`` written as a Parquet table in a new folder of the shared checkpoint folder
-    and read back: its lineage ends here, later jobs reuse the stored rows, and the
-    planner sees the table's real size. With ``partition_by`` the table is stored in
-    one folder per value, so a filter on that column reads only its folders."""
+    and read back, with the folder's path. The folder is removed when the application
+    ends, or earlier by :func:`discard`."""
     spark = df.sparkSession
     path = work_folder(spark, name)
+    folder, files = _file_system(spark, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*df.columns) if partition_by else stored
+    files.deleteOnExit(folder)
+    table = spark.read.schema(df.schema).parquet(path)
+    return (table.select(*df.columns) if partition_by else table), path
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`stored` made in this run and that no later job reads."""
+    folder, files = _file_system(spark, path)
+    files.delete(folder, True)
+
+
+def materialized(df: DataFrame, name: str = "table", partition_by: str | None = None) -> DataFrame:
+    """``df`` as a stored table: its lineage ends here, later jobs reuse the stored rows,
+    and the planner sees the table's real size. With ``partition_by`` the table is stored
+    in one folder per value, so a filter on that column reads only its folders."""
+    return stored(df, name, partition_by)[0]
