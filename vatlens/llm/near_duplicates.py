@@ -53,8 +53,9 @@ def simhashes(docs: DataFrame, shingle_words: int, text: str = "text", doc_id: s
 def bit_planes(prints: np.ndarray) -> np.ndarray:
     """Row ``k`` holds bit ``k`` of every fingerprint, packed into 64-bit words."""
     bits = np.unpackbits(prints.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").T
-    packed = np.packbits(bits, axis=1, bitorder="little")
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+    packed = np.zeros((BITS, 8 * -(-len(prints) // 64)), np.uint8)
+    packed[:, :-(-len(prints) // 8)] = np.packbits(bits, axis=1, bitorder="little")
+    return packed.view(np.uint64)
 
 
 def within_radius(differences: Iterable[np.ndarray], radius: int) -> np.ndarray:
