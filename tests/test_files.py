@@ -175,3 +175,31 @@ def test_snapshot_columns_match_without_regard_to_case(spark, scratch):
     loaded = load_ledger(spark, renamed).lines
     assert loaded.columns == JOURNAL_LINES.fieldNames()
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_json_file_names_with_spaces_and_plus_signs_convert(spark, scratch):
+    # A made-up record file.
+    with open(os.path.join(scratch, "my a+b file.json"), "w") as f:
+        f.write('[{"a": 1, "b": "x"}, {"b": "y"}]')
+    conversions.json_to_csv(spark, scratch)
+    rows = conversions.read_converted_csv(spark, scratch, ["a", "b"]).collect()
+    assert sorted(map(tuple, rows), key=str) == [("1", "x"), (None, "y")]
+
+
+@pytest.mark.parametrize("content", ['[{"a": 1}', '{"a": 1}'])
+def test_json_that_is_no_array_of_records_is_named(spark, scratch, content):
+    # Deliberately broken, made-up files.
+    with open(os.path.join(scratch, "broken.json"), "w") as f:
+        f.write(content)
+    with pytest.raises(Exception, match="broken.json"):
+        conversions.json_to_csv(spark, scratch)
+
+
+def test_csv_headers_with_dots_and_empty_files_convert(spark, scratch):
+    # Made-up files: a dotted header and a file of zero bytes.
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write("acc.nr;name\n12;x\n")
+    open(os.path.join(scratch, "b.csv"), "w").close()
+    conversions.csv_to_parquet(spark, scratch)
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "a.parquet")).collect()] == [(12, "x")]
+    assert spark.read.parquet(os.path.join(scratch, "b.parquet")).count() == 0

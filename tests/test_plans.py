@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from vatlens.plans import ledger_jobs
 
 
@@ -22,3 +24,10 @@ def test_filters_and_projection_reach_the_scan(spark, data_dir):
     plan = _plan(ledger_jobs.vat_rate_check(spark, os.path.join(data_dir, "sf0.001")))
     assert "PushedFilters: [IsNotNull(vatID), IsNotNull(vatPerc), IsNotNull(vatAmnt)]" in plan
     assert "ReadSchema: struct<jrnTp:string,nr:string,transNr:string,amnt:decimal(18,2),vatID:string" in plan
+
+
+@pytest.mark.parametrize("job", ["gross_balance_check", "bookings_without_gross", "vat_account_reconciliation", "missing_vat_lines"])
+def test_booking_checks_read_and_shuffle_the_ledger_once(spark, data_dir, job):
+    plan = _plan(getattr(ledger_jobs, job)(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 1

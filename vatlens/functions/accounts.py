@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 
-_DIGITS = "^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def whole_number(c: Column | str, type_name: str = "bigint") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def digits_only(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits; NULL for NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.rlike("^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def normalized_name(c: Column | str) -> Column:

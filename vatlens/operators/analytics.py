@@ -115,7 +115,7 @@ def zero_rate_eu_sales_by_party(
 
 
 def reverse_charge_summary(
-    lines: DataFrame, codes: Iterable[str] = ("VR21",), rules: LedgerRules = DEFAULT_RULES
+    lines: DataFrame, vat_codes: DataFrame, codes: Iterable[str] = ("VR21",), rules: LedgerRules = DEFAULT_RULES
 ) -> DataFrame:
     """Reverse-charged purchases per period and supplier: the taxable base and the VAT the
     buyer self-assesses on it (declared as output VAT and reclaimed as input VAT).
@@ -123,12 +123,12 @@ def reverse_charge_summary(
     Takes the purchase base lines with a reverse-charge code; each belongs to every
     distinct supplier id on its booking's invoice totals (NULL when none).
     self_assessed_vat sums, per line, saldo x vatPerc / 100 rounded half away from zero
-    to cents."""
+    to cents; a line without a rate takes that of its code in ``vat_codes``."""
     signed = signed_lines(lines, rules)
     charged = base_lines(signed, rules).filter(
         (F.col("jrnTp") == rules.purchase) & F.col("vatID").isin(*list(codes))
-    )
-    line_vat = F.round(F.col("saldo") * F.coalesce("vatPerc", F.lit(0)) * F.lit(0.01).cast("decimal(3,2)"), 2)
+    ).join(vat_codes.groupBy("vatID").agg(F.max("vatPerc").alias("code_rate")), "vatID", "left")
+    line_vat = F.round(F.col("saldo") * F.coalesce("vatPerc", "code_rate", F.lit(0)) * F.lit(0.01).cast("decimal(3,2)"), 2)
     per_booking = charged.groupBy("nr", "periodNumber").agg(
         F.count(F.lit(1)).alias("n"), F.sum("saldo").alias("s"), F.sum(line_vat).alias("v")
     )
@@ -156,6 +156,9 @@ VAT_RETURN_BOXES = {
     ("sales", "EU0"): "3b_intra_eu_supplies",
     ("purchase", "VR21"): "2a_reverse_charge_purchases",
     ("purchase", "IM21"): "4a_imports_from_outside_eu",
+    ("purchase", "EU0"): "4b_intra_eu_acquisitions",
+    # Domestic purchases have no base box of their own; their VAT is in 5b.
+    **{("purchase", code): "domestic_purchases" for code in ("H21", "H19", "L9", "L6", "N0", "VX")},
 }
 
 
@@ -164,17 +167,18 @@ def vat_return_boxes(
 ) -> DataFrame:
     """Base and VAT per period and VAT-return box. Sales and purchase base lines are
     mapped to boxes by their VAT code; every purchase line's VAT also counts towards
-    '5b_input_vat'. Lines whose code maps to no box are left out."""
+    '5b_input_vat'. Lines without a code or with one that maps to no box are in the box
+    'unmapped', so the bases of all boxes add up to that of the cost lines."""
     mapping = boxes or VAT_RETURN_BOXES
     base = base_lines(signed_lines(lines, rules), rules)
     side = F.when(F.col("jrnTp").isin(rules.sales, rules.memo), F.lit("sales")).when(
         F.col("jrnTp") == rules.purchase, F.lit("purchase")
     )
-    box = F.lit(None).cast("string")
+    box = F.lit("unmapped")
     for (kind, code), name in mapping.items():
         box = F.when((F.col("side") == kind) & (F.col("vatID") == code), F.lit(name)).otherwise(box)
     coded = base.withColumn("side", side).withColumn("box", box)
-    by_code = coded.filter(F.col("box").isNotNull()).select("periodNumber", "box", "saldo", "saldo_vat")
+    by_code = coded.select("periodNumber", "box", "saldo", "saldo_vat")
     input_vat = coded.filter(F.col("side") == "purchase").select(
         "periodNumber", F.lit("5b_input_vat").alias("box"), F.lit(0).cast("decimal(18,2)").alias("saldo"), "saldo_vat"
     )
@@ -408,8 +412,9 @@ REVERSE_CHARGE_SUMMARY_SQL = "WITH " + SIGNED_LINES_CTE + """,
 charged AS (SELECT * FROM base WHERE jrnTp = 'P' AND vatID IN ('VR21')),
 suppliers AS (SELECT DISTINCT nr, custSupID FROM gross)
 SELECT c.periodNumber, s.custSupID, count(*) AS line_count, CAST(sum(c.saldo) AS DECIMAL(38,2)) AS base_total,
-       CAST(sum(round(c.saldo * coalesce(c.vatPerc, 0) * 0.01, 2)) AS DECIMAL(38,2)) AS self_assessed_vat
+       CAST(sum(round(c.saldo * coalesce(c.vatPerc, r.vatPerc, 0) * 0.01, 2)) AS DECIMAL(38,2)) AS self_assessed_vat
 FROM charged c LEFT JOIN suppliers s ON s.nr = c.nr
+LEFT JOIN (SELECT vatID, max(vatPerc) AS vatPerc FROM vat_codes GROUP BY vatID) r ON r.vatID = c.vatID
 GROUP BY c.periodNumber, s.custSupID
 """
 
@@ -425,11 +430,13 @@ boxed AS (
         WHEN side = 'sales' AND vatID = 'EU0' THEN '3b_intra_eu_supplies'
         WHEN side = 'purchase' AND vatID = 'VR21' THEN '2a_reverse_charge_purchases'
         WHEN side = 'purchase' AND vatID = 'IM21' THEN '4a_imports_from_outside_eu'
-        END AS box
+        WHEN side = 'purchase' AND vatID = 'EU0' THEN '4b_intra_eu_acquisitions'
+        WHEN side = 'purchase' AND vatID IN ('H21', 'H19', 'L9', 'L6', 'N0', 'VX') THEN 'domestic_purchases'
+        ELSE 'unmapped' END AS box
     FROM sided
 ),
 all_boxes AS (
-    SELECT periodNumber, box, saldo, saldo_vat FROM boxed WHERE box IS NOT NULL
+    SELECT periodNumber, box, saldo, saldo_vat FROM boxed
     UNION ALL
     SELECT periodNumber, '5b_input_vat', CAST(0 AS DECIMAL(18,2)), saldo_vat FROM sided WHERE side = 'purchase'
 )

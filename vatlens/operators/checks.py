@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from vatlens.functions.accounts import account_number, is_trade, whole_number
 from vatlens.functions.amounts import round_half_away, side_sum
 from vatlens.operators.postings import (
+    BASE,
+    GROSS,
     SIGNED_LINES_CTE,
+    VAT,
     base_lines,
     gross_totals,
     signed_lines,
     vat_lines,
+    sign_lines,
 )
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS
@@ -89,55 +93,58 @@ def booking_balance_check(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES)
     )
 
 
-def _tagged(df: DataFrame, **values: Column) -> DataFrame:
-    return df.select("nr", *[v.alias(k) for k, v in values.items()])
+def _per_booking(lines: DataFrame, rules: LedgerRules, **values: Column) -> DataFrame:
+    """``nr`` and the sum of each value over the booking's VAT-relevant lines, in one pass.
+
+    A value is null on lines that don't take part. Memo lines count when any memo line of
+    the booking carries a VAT code, which is known once the booking's lines have met, so
+    they are summed apart and added then."""
+    signed = sign_lines(lines.filter(F.col("jrnTp").isin(*rules.invoice_journals, rules.memo)), rules)
+    memo = F.col("jrnTp") == rules.memo
+    sums = [
+        F.sum(F.when(which, value)).alias(prefix + name)
+        for name, value in values.items() for prefix, which in (("", ~memo), ("memo_", memo))
+    ]
+    met = signed.groupBy("nr").agg(F.max(memo & F.col("vatID").isNotNull() & F.col("nr").isNotNull()).alias("coded"), *sums)
+    return met.select("nr", *[
+        F.when(F.col("coded"), F.coalesce(F.col(n) + F.col("memo_" + n), n, "memo_" + n)).otherwise(F.col(n)).alias(n) for n in values
+    ])
+
+
+def _on(of: str, value, *others: str) -> Column:
+    """``value`` on lines of class ``of``, 0 on lines of the other classes, null elsewhere."""
+    return F.when(F.col("line_class") == of, value).when(F.col("line_class").isin(*others), 0)
 
 
 def vat_account_reconciliation(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Per booking: VAT on cost/revenue lines against the amounts posted to VAT accounts."""
-    signed = signed_lines(lines, rules)
-    zero = F.lit(0).cast("decimal(18,2)")
-    tagged = _tagged(base_lines(signed, rules), line_vat=F.col("saldo_vat"), booked_vat=zero).unionByName(
-        _tagged(vat_lines(signed, rules), line_vat=zero, booked_vat=F.col("saldo"))
-    )
-    sums = tagged.groupBy("nr").agg(_dec(F.sum("line_vat")).alias("line_vat"), _dec(F.sum("booked_vat")).alias("booked_vat"))
+    sums = _per_booking(lines, rules, line_vat=_on(BASE, F.col("saldo_vat"), VAT), booked_vat=_on(VAT, F.col("saldo"), BASE))
     return sums.filter(F.col("line_vat") != F.col("booked_vat")).select(
-        "nr", "line_vat", "booked_vat", _dec(F.col("line_vat") - F.col("booked_vat")).alias("difference")
+        "nr", _dec(F.col("line_vat")).alias("line_vat"), _dec(F.col("booked_vat")).alias("booked_vat"),
+        _dec(F.col("line_vat") - F.col("booked_vat")).alias("difference"),
     )
 
 
 def gross_balance_check(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Per booking: invoice total against its cost/revenue lines plus its VAT-account lines."""
-    signed = signed_lines(lines, rules)
-    zero = F.lit(0).cast("decimal(28,2)")
-    s = F.col("saldo").cast("decimal(28,2)")
-    tagged = (
-        _tagged(gross_totals(signed, rules), gross=s, base=zero, vat=zero)
-        .unionByName(_tagged(base_lines(signed, rules), gross=zero, base=s, vat=zero))
-        .unionByName(_tagged(vat_lines(signed, rules), gross=zero, base=zero, vat=s))
-    )
-    sums = tagged.groupBy("nr").agg(*[_dec(F.sum(c)).alias(c) for c in ("gross", "base", "vat")])
+    s = F.col("saldo")
+    sums = _per_booking(lines, rules, gross=_on(GROSS, s, BASE, VAT), base=_on(BASE, s, GROSS, VAT), vat=_on(VAT, s, GROSS, BASE))
     difference = F.col("gross") - F.col("base") - F.col("vat")
-    return sums.filter(difference != 0).select("nr", "gross", "base", "vat", _dec(difference).alias("difference"))
+    return sums.filter(difference != 0).select(
+        "nr", *[_dec(F.col(c)).alias(c) for c in ("gross", "base", "vat")], _dec(difference).alias("difference")
+    )
 
 
 def bookings_without_gross(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Bookings with cost or VAT lines but no invoice total, which vanish from the report."""
-    signed = signed_lines(lines, rules)
-    zero = F.lit(0).cast("decimal(18,2)")
-    one, none = F.lit(1), F.lit(0)
-    tagged = (
-        _tagged(gross_totals(signed, rules), g=one, b=none, v=none, s=zero)
-        .unionByName(_tagged(base_lines(signed, rules), g=none, b=one, v=none, s=F.col("saldo")))
-        .unionByName(_tagged(vat_lines(signed, rules), g=none, b=none, v=one, s=zero))
+    sums = _per_booking(
+        lines, rules, gross_count=_on(GROSS, 1, BASE, VAT), base_line_count=_on(BASE, 1, GROSS, VAT),
+        vat_line_count=_on(VAT, 1, GROSS, BASE), base_saldo=_on(BASE, F.col("saldo"), GROSS, VAT),
     )
-    sums = tagged.groupBy("nr").agg(
-        F.sum("g").alias("gross_count"),
-        F.sum("b").cast("bigint").alias("base_line_count"),
-        F.sum("v").cast("bigint").alias("vat_line_count"),
-        F.sum("s").cast("decimal(28,2)").alias("base_saldo"),
+    return sums.filter(F.col("gross_count") == 0).select(
+        "nr", F.col("base_line_count").cast("bigint").alias("base_line_count"),
+        F.col("vat_line_count").cast("bigint").alias("vat_line_count"), _dec(F.col("base_saldo")).alias("base_saldo"),
     )
-    return sums.filter(F.col("gross_count") == 0).select("nr", "base_line_count", "vat_line_count", "base_saldo")
 
 
 def multi_vat_account_bookings(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -167,16 +174,9 @@ def reused_booking_numbers(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES)
 
 def missing_vat_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Purchase and sales bookings whose cost lines carry VAT but that post no VAT-account line."""
-    signed = signed_lines(lines, rules)
-    zero = F.lit(0).cast("decimal(18,2)")
     carries = (F.col("jrnTp").isin(*rules.invoice_journals) & (F.col("saldo_vat") != 0)).cast("int")
-    tagged = _tagged(base_lines(signed, rules), q=carries, v=F.lit(0), s=F.col("saldo_vat")).unionByName(
-        _tagged(vat_lines(signed, rules), q=F.lit(0), v=F.lit(1), s=zero)
-    )
-    sums = tagged.groupBy("nr").agg(F.sum("q").alias("q"), F.sum("v").alias("v"), F.sum("s").alias("base_vat"))
-    return sums.filter((F.col("q") > 0) & (F.col("v") == 0)).select(
-        "nr", F.col("base_vat").cast("decimal(28,2)").alias("base_vat")
-    )
+    sums = _per_booking(lines, rules, carrying=_on(BASE, carries, VAT), posted=_on(VAT, 1, BASE), base_vat=_on(BASE, F.col("saldo_vat"), VAT))
+    return sums.filter((F.col("carrying") > 0) & (F.col("posted") == 0)).select("nr", _dec(F.col("base_vat")).alias("base_vat"))
 
 
 def _gross(lines: DataFrame, rules: LedgerRules) -> DataFrame:

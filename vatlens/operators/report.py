@@ -312,8 +312,9 @@ def report_vat_vs_ledger_vat(
 
     ``report_excess`` is what the report adds by listing a cost line once per VAT
     account of its booking (and once per invoice total of a reused booking number);
-    summing the report's VAT column overstates the return by that much."""
-    signed = signed_lines(lines, rules)
+    summing the report's VAT column overstates the return by that much. Repeated ledger
+    rows count once, as in the report."""
+    signed = signed_lines(lines.distinct(), rules)
     month = [F.year("trDt").cast("int").alias("year"), F.month("trDt").cast("int").alias("month")]
     in_report = report_rows.groupBy(
         F.col("FinancialYear").cast("int").alias("year"), F.month("PostingDate_Invoice").cast("int").alias("month")
@@ -459,10 +460,10 @@ r AS (SELECT FinancialYear AS year, CAST(month(PostingDate_Invoice) AS INTEGER)
       FROM report GROUP BY 1, 2),
 l AS (SELECT CAST(year(trDt) AS INTEGER) AS year, CAST(month(trDt) AS INTEGER) AS month,
              CAST(sum(saldo_vat) AS DECIMAL(38,2)) AS line_vat
-      FROM base WHERE nr IN (SELECT nr FROM gross) GROUP BY 1, 2),
+      FROM (SELECT DISTINCT * FROM base) WHERE nr IN (SELECT nr FROM gross) GROUP BY 1, 2),
 v AS (SELECT CAST(year(trDt) AS INTEGER) AS year, CAST(month(trDt) AS INTEGER) AS month,
              CAST(sum(saldo) AS DECIMAL(38,2)) AS ledger_vat
-      FROM vat GROUP BY 1, 2),
+      FROM (SELECT DISTINCT * FROM vat) GROUP BY 1, 2),
 k AS (SELECT year, month FROM r UNION SELECT year, month FROM l UNION SELECT year, month FROM v)
 SELECT k.year, k.month, coalesce(r.report_vat, 0) AS report_vat, coalesce(l.line_vat, 0) AS line_vat,
        coalesce(v.ledger_vat, 0) AS ledger_vat,

@@ -241,7 +241,7 @@ def zero_rate_eu_sales_by_party(spark: SparkSession, folder: str) -> DataFrame:
 
 def reverse_charge_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reverse-charged purchase base and self-assessed VAT per period and supplier."""
-    return analytics.reverse_charge_summary(_lines(spark, folder))
+    return analytics.reverse_charge_summary(_lines(spark, folder), _table(spark, folder, "vat_codes"))
 
 
 def vat_return_boxes(spark: SparkSession, folder: str) -> DataFrame:
