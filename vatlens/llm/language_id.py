@@ -54,16 +54,16 @@ def features(texts: pa.Array) -> Iterator[np.ndarray]:
         yield counts / max(float(np.sqrt(counts @ counts)), 1.0)
 
 
-def train_svm(rows: np.ndarray, signs: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> np.ndarray:
+def train_svm(rows: np.ndarray, signs: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss; the last is the
     bias. Both classes weigh the same. Accelerated gradient steps on unit rows."""
-    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
-    share = np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum()))
-    weights = ahead = np.zeros(rows.shape[1])
+    rows, signs = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)]), signs.astype(rows.dtype)
+    share = np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum())).astype(rows.dtype)
+    weights = ahead = np.zeros(rows.shape[1], rows.dtype)
     for step in range(steps):
         slack = np.maximum(0, 1 - signs * (rows @ ahead))
         moved = ahead + (rows.T @ (share * signs * slack) * 2 - penalty * ahead) / (4 + penalty)
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+        weights, ahead = moved, moved + rows.dtype.type(step / (step + 3)) * (moved - weights)
     return weights
 
 
@@ -108,7 +108,7 @@ class LanguageModel:
         return language, sure * surer
 
 
-def train(docs: DataFrame, learn_from: Column, per_language: int = 400, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModel:
+def train(docs: DataFrame, learn_from: Column, per_language: int = 250, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModel:
     """A model of the languages in ``lang``, learned from up to ``per_language`` whole documents
     of each, picked by a hash of their ids among rows where ``learn_from`` holds."""
     labelled = docs.filter(learn_from & F.col(lang).isNotNull()).select(F.col(doc_id).alias("id"), F.col(lang).alias("label"))
