@@ -35,7 +35,8 @@ def host_key(host: Column) -> Column:
 
 def rules_table(spark: SparkSession, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Rules given as (host, path, verdict)."""
-    return spark.createDataFrame(rules, "host string, path string, verdict string")
+    entries = [F.struct(*[F.lit(v).alias(n) for v, n in zip(rule, ("host", "path", "verdict"))]) for rule in rules]
+    return spark.range(1).select(F.inline(F.array(*entries)))
 
 
 def _rule_stacks(rules: DataFrame) -> DataFrame:
