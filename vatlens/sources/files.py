@@ -101,9 +101,20 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> None:
         fs.delete(checksum, False)
 
 
-def write_empty_file(spark: SparkSession, target: str) -> None:
-    """Create (or replace) an empty file at ``target``."""
-    _fs(spark, target).create(_path(spark, target), True).close()
+def write_text_file(spark: SparkSession, target: str, text: str = "") -> None:
+    """Create (or replace) a small text file at ``target``, with its folder."""
+    out = _fs(spark, target).create(_path(spark, target), True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    _fs(spark, folder).mkdirs(_path(spark, folder))
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in ``folder``."""
+    return sorted(s.getPath().getName() for s in _fs(spark, folder).listStatus(_path(spark, folder)) if s.isDirectory())
 
 
 def remove_own_staging(spark: SparkSession, staging: str) -> None:
