@@ -29,7 +29,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every near-duplicate group: the one with the smallest id."""
+    """One document of every near-duplicate group: the one with the smallest id.
+    Rows that repeat that id stay together, and rows without an id always stay."""
     groups = near_duplicates.near_duplicate_groups(docs, shingle_words=3, radius=2)
     extra = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
