@@ -59,6 +59,15 @@ def test_vat_code_model_beats_baseline(spark, data_dir):
     assert {r[0] for r in scored.select("suggested_vatID").distinct().collect()} <= seen
 
 
+def test_codes_of_held_out_lines_are_never_suggested(spark, data_dir):
+    # A made-up code that stands on held-out lines only.
+    lines = _lines(spark, data_dir)
+    held_out = F.col("transNr").endswith("0") & F.col("vatID").isNotNull()
+    marked = lines.withColumn("vatID", F.when(held_out, F.lit("HELD")).otherwise(F.col("vatID")))
+    codes = {r[0] for r in suggest.vat_code_suggestion(marked).scored.select("suggested_vatID").distinct().collect()}
+    assert codes and "HELD" not in codes
+
+
 def test_anomaly_scores_cover_every_booking(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     lines = read_table(spark, folder, "journal_lines")
