@@ -142,4 +142,3 @@ def test_views_expose_every_stage(spark):
     assert {"signed_lines", "gross_totals", "base_lines", "vat_lines", "company_profile"} <= set(names)
     assert spark.sql("SELECT count(*) FROM vat_lines").first()[0] == 6
     assert spark.sql("SELECT mainCompanyName FROM company_profile").first()[0] == "Acme BV"
-    assert report.reporting_entity(company_df(spark)).first()[0] == "Acme BV"

@@ -24,6 +24,7 @@ CASES = {
     "report_descriptive": report.REPORT_DESCRIPTIVE_SQL,
     "report_party_columns": report.REPORT_PARTY_COLUMNS_SQL,
     "vat_report": report.VAT_REPORT_SQL,
+    "vat_report_by_period": report.VAT_REPORT_BY_PERIOD_SQL,
     "duplicate_records": report.DUPLICATE_RECORDS_SQL,
     "report_vat_vs_ledger_vat": report.REPORT_VAT_VS_LEDGER_VAT_SQL,
     "control_totals": checks.CONTROL_TOTALS_SQL,

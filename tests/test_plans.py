@@ -31,3 +31,11 @@ def test_booking_checks_read_and_shuffle_the_ledger_once(spark, data_dir, job):
     plan = _plan(getattr(ledger_jobs, job)(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("FileScan parquet") == 1
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_report_reads_cost_lines_once_and_joins_by_key(spark, data_dir):
+    plan = _plan(ledger_jobs.vat_report(spark, os.path.join(data_dir, "sf0.001")))
+    assert "NestedLoopJoin" not in plan
+    lines = [scan for scan in plan.split("FileScan parquet")[1:] if "journal_lines" in scan.split("\n")[0]]
+    assert len(lines) == 5
+    assert sum("transDesc" in scan.split("ReadSchema")[1].split("\n")[0] and "docRef" not in scan.split("ReadSchema")[1].split("\n")[0] for scan in lines) == 1

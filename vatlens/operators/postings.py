@@ -16,7 +16,6 @@ from vatlens.functions.accounts import account_number, is_base_account, is_trade
 from vatlens.functions.amounts import saldo, saldo_fx, saldo_vat, saldo_vat_fx
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS, MONEY
-from vatlens.session import materialized
 
 # Line classes: invoice totals, cost/revenue/balance lines, VAT-account lines, none.
 GROSS, BASE, VAT, UNCLASSIFIED = "gross", "base", "vat", "none"
@@ -47,18 +46,12 @@ BASE_COLUMNS = [
 
 VAT_LINE_COLUMNS = ["nr", "transNr", "jrnTp", "accID", "saldo"]
 
-# Columns of staged signed lines: what the invoice totals (with their merge keys), the
-# cost lines and the VAT lines of the report read.
-STAGED_COLUMNS = sorted(
-    set(GROSS_COLUMNS) | set(MEMO_MERGE_KEYS) | set(BASE_COLUMNS) | {"saldo_fx", "line_class"}
-)
-
 
 def vat_memo_bookings(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct booking numbers of memo lines that carry a VAT code (an empty code counts)."""
+    """Distinct bookings of memo lines that carry a VAT code (an empty code counts)."""
     return (
         lines.filter((F.col("jrnTp") == rules.memo) & F.col("vatID").isNotNull())
-        .select("nr")
+        .select(*rules.booking_key)
         .distinct()
     )
 
@@ -67,9 +60,11 @@ def vat_relevant_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) ->
     """Purchase and sales lines, plus all lines of memo bookings that carry VAT.
 
     Journal types compare exactly as stored. The memo selection is a left semi
-    join on the booking number, which AQE can split when one booking is hot."""
+    join on the booking, which AQE can split when one booking is hot."""
     invoices = lines.filter(F.col("jrnTp").isin(*rules.invoice_journals))
-    memos = lines.filter(F.col("jrnTp") == rules.memo).join(vat_memo_bookings(lines, rules), "nr", "left_semi")
+    memos = lines.filter(F.col("jrnTp") == rules.memo).join(
+        vat_memo_bookings(lines, rules), list(rules.booking_key), "left_semi"
+    )
     return invoices.unionByName(memos.select(*lines.columns))
 
 
@@ -114,16 +109,6 @@ def signed_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFr
     return sign_lines(vat_relevant_lines(lines, rules), rules)
 
 
-def staged_signed_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Signed lines computed once and stored as Parquet in the shared checkpoint folder.
-    Jobs that use several line classes (the report pairs gross, base and VAT lines)
-    then read the ledger and evaluate the memo selection once instead of once per
-    branch. Rows are clustered by class within each file, so a branch's class filter
-    skips the other classes' row groups through their statistics."""
-    signed = signed_lines(lines, rules).select(*STAGED_COLUMNS)
-    return materialized(signed.sortWithinPartitions("line_class"), "signed-lines")
-
-
 def gross_totals(signed: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Invoice-total lines: purchase and sales lines on a trade account one by one, and
     the split totals of each memo booking merged into one line."""
@@ -186,7 +171,6 @@ __all__ = [
     "gross_totals",
     "sign_lines",
     "signed_lines",
-    "staged_signed_lines",
     "unclassified_lines",
     "vat_lines",
     "vat_memo_bookings",

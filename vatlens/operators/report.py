@@ -5,16 +5,12 @@ line (base line) of the same booking and each VAT account the booking posts
 to, enriched with the company's and the counterparty's VAT numbers, payee and
 shipping details. Identical rows are kept once.
 
-Plan shape, chosen for skewed ledgers: party details are resolved once per
-distinct party id and joined to the gross lines (few rows, one per invoice)
-before the gross lines meet their base lines, so the fan-out join on the
-booking number carries no party lookup. The left join of gross to base lines
-is written as an inner join plus an anti join, so that AQE can split a hot
-booking on the large base side. The VAT-code and company tables, which do not
-grow with the ledger, are broadcast after a bounded row count; tables derived
-from the party list grow with the ledger and are left to AQE, which turns a
-join into a broadcast only when the measured size of its shuffled side is small,
-and otherwise keeps the shuffle join and splits skewed partitions.
+Plan shape, chosen for skewed ledgers: one aggregation per booking finds its VAT
+accounts, whether its memo lines count and whether it has cost lines. Its result and
+the party details join the invoice totals (about one row per booking) before these meet
+the cost lines, which are read once. A booking without cost lines gets one empty line
+instead, so the pairing is an inner join and AQE can split a hot booking on either side.
+Which joins become broadcasts is left to Spark, which goes by the measured size.
 """
 
 from __future__ import annotations
@@ -25,23 +21,27 @@ from pyspark.sql import functions as F
 from vatlens.functions.accounts import whole_number
 from vatlens.functions.amounts import exact_fx_vat, round_half_away
 from vatlens.operators.postings import (
+    BASE,
     SIGNED_LINES_CTE,
+    VAT,
     base_lines,
     gross_totals,
+    sign_lines,
     signed_lines,
-    staged_signed_lines,
     vat_lines,
 )
 from vatlens.rules import DEFAULT_RULES, LedgerRules
-from vatlens.session import small_side
+from vatlens.schemas import PARTY_COLUMNS
+from vatlens.sources.snapshot import SnapshotError, single_header
 
-# Most company names read from a header to pre-filter the party scan; a header is one
-# row in a valid snapshot.
-HEADER_NAME_LIMIT = 1000
+# More different party records with the company's own name than this are an error: each of
+# them would repeat the whole report.
+MOST_OWN_RECORDS = 1000
 
-PROFILE_COLUMNS = [
-    "mainCompanyName", "curCode", "mainTaxRegIdent", "mainTaxRegistrationCountry", "custSupID",
-    "custTransStreetname", "custTransNumber", "custTransCity", "custTransPostalCode", "custTransCountry",
+HEADER_PROFILE_COLUMNS = ["mainCompanyName", "curCode", "mainTaxRegIdent", "mainTaxRegistrationCountry"]
+
+PROFILE_COLUMNS = HEADER_PROFILE_COLUMNS + [
+    "custSupID", "custTransStreetname", "custTransNumber", "custTransCity", "custTransPostalCode", "custTransCountry",
 ]
 
 PARTY_REPORT_COLUMNS = [
@@ -80,75 +80,66 @@ DESCRIPTIVE_REPORT_COLUMNS = [
 ]
 
 
-def reporting_entity(company: DataFrame) -> DataFrame:
-    """The reporting company's name, taken from the header by column name."""
-    return company.select("mainCompanyName").limit(1)
-
-
 def company_profile(company: DataFrame, parties: DataFrame) -> DataFrame:
     """The company header paired with each party row named exactly like the company:
     its own party id and delivery address. No row when no party matches.
 
-    The header does not grow with the ledger (one row in a valid snapshot), so its
-    names are read first and the party scan is filtered by them, which lets the
-    filter reach the Parquet scan instead of joining every party row."""
-    head = company.select("mainCompanyName", "curCode", "mainTaxRegIdent", "mainTaxRegistrationCountry")
-    names = [r[0] for r in head.select("mainCompanyName").distinct().limit(HEADER_NAME_LIMIT + 1).collect()]
-    own = parties.select(
-        F.col("custSupName").alias("_name"), "custSupID", "custTransStreetname", "custTransNumber",
-        "custTransCity", "custTransPostalCode", "custTransCountry",
+    The header's single row is read first, so the name filter reaches the party scan."""
+    head = single_header(company)
+    return parties.filter(F.col("custSupName") == head["mainCompanyName"]).select(
+        *[F.lit(head[c]).cast("string").alias(c) if c in HEADER_PROFILE_COLUMNS else F.col(c) for c in PROFILE_COLUMNS]
     )
-    if len(names) <= HEADER_NAME_LIMIT:
-        own = own.filter(F.col("_name").isin(*[n for n in names if n is not None]))
-    joined = own.join(small_side(head, 1000), own["_name"] == head["mainCompanyName"], "inner")
-    return joined.select(*PROFILE_COLUMNS)
 
 
-def _prefixed(df: DataFrame, prefix: str, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) for c in columns])
+def _own_records(profile: DataFrame) -> Column:
+    """The company's own details as an array literal, one element for each different record
+    of it in the party list, or one of nulls when there is none."""
+    needed = profile.select(*HEADER_PROFILE_COLUMNS, "custSupID", "custTransCountry").distinct()
+    records = needed.limit(MOST_OWN_RECORDS + 1).collect()
+    if len(records) > MOST_OWN_RECORDS:
+        raise SnapshotError(f"more than {MOST_OWN_RECORDS} different party records carry the company's name")
+    return F.array(*[
+        F.struct(*[F.lit(r[c] if r else None).cast("string").alias(c) for c in needed.columns]) for r in records or [None]
+    ])
 
 
 def _typed(party_type: Column, supplier: Column, customer: Column) -> Column:
     return F.when(party_type == "S", supplier).when(party_type == "C", customer).otherwise(F.lit("Error"))
 
 
-def party_columns(gross: DataFrame, parties: DataFrame, profile: DataFrame) -> DataFrame:
-    """Buyer, seller, payee and shipping columns per distinct party id of the gross lines.
-
-    One row per combination of a gross custSupID (NULL included), a party row with
-    exactly that id (or none) and a company profile row (or none); identical rows
-    are kept once. Also carries the company's name and currency from the profile."""
-    keys = gross.select("custSupID").distinct()
-    p = _prefixed(parties, "p_", parties.columns)
-    with_party = keys.join(p, keys["custSupID"] == p["p_custSupID"], "left")
-    h = _prefixed(profile, "h_", PROFILE_COLUMNS).withColumn("_one", F.lit(1))
-    rows = with_party.withColumn("_one", F.lit(1)).join(small_side(h, 10_000), "_one", "left")
+def with_party_columns(rows: DataFrame, parties: DataFrame, profile: DataFrame) -> DataFrame:
+    """``rows`` with the buyer, seller, payee and shipping columns of their ``custSupID`` and
+    the company's name and currency.
 
+    A row comes back once for each different party record with exactly that id (or none)
+    and each record of the company itself (or none)."""
+    known = parties.select(*[F.col(c).alias("p_" + c) for c in PARTY_COLUMNS]).distinct()
+    joined = rows.join(known, F.col("custSupID") == F.col("p_custSupID"), "left").withColumn(
+        "own", F.explode(_own_records(profile))
+    )
+    h = F.col("own")
     tp = F.col("p_custSupTp")
-    own = F.coalesce("h_custTransCountry", "h_mainTaxRegistrationCountry")
+    own = F.coalesce(h["custTransCountry"], h["mainTaxRegistrationCountry"])
     their = F.coalesce("p_custTransCountry", "p_custBillingCountry")
     billing_address = F.concat(F.col("p_custBillingStreetname"), F.lit(" "), F.col("p_custBillingNumber"))
     delivery_address = F.concat(F.col("p_custTransStreetname"), F.lit(" "), F.col("p_custTransNumber"))
-    ships_from_delivery = F.col("h_custTransCountry").isNotNull()
 
     def pick(billing: Column, delivery: Column) -> Column:
-        return F.when(ships_from_delivery, delivery).otherwise(billing)
-
-    return rows.select(
-        "custSupID",
-        F.col("h_mainCompanyName").alias("CompanyID"),
-        F.col("h_curCode").alias("CurrencyCode_LocalCurrency"),
-        _typed(tp, F.col("h_mainTaxRegIdent"), F.col("p_custTaxRegIdent")).alias("VAT_Buyer_VAT_Registration_Nr"),
-        _typed(tp, F.col("p_custTaxRegIdent"), F.col("h_mainTaxRegIdent")).alias("VAT_Seller_VAT_Registration_Nr"),
-        _typed(tp, F.col("h_custSupID"), F.col("p_custSupID")).alias("BuyVendor_SellCustomer_Code"),
-        _typed(tp, F.col("p_custSupID"), F.col("h_custSupID")).alias("PayVendor_BillCustomer_Code"),
+        return F.when(h["custTransCountry"].isNotNull(), delivery).otherwise(billing)
+
+    return joined.select(
+        *rows.columns,
+        h["mainCompanyName"].alias("CompanyID"),
+        h["curCode"].alias("CurrencyCode_LocalCurrency"),
+        _typed(tp, h["mainTaxRegIdent"], F.col("p_custTaxRegIdent")).alias("VAT_Buyer_VAT_Registration_Nr"),
+        _typed(tp, F.col("p_custTaxRegIdent"), h["mainTaxRegIdent"]).alias("VAT_Seller_VAT_Registration_Nr"),
+        _typed(tp, h["custSupID"], F.col("p_custSupID")).alias("BuyVendor_SellCustomer_Code"),
+        _typed(tp, F.col("p_custSupID"), h["custSupID"]).alias("PayVendor_BillCustomer_Code"),
         F.col("p_custSupName").alias("PayVendor_BillCustomer_Name"),
         billing_address.alias("PayVendor_BillCustomer_Address"),
         F.col("p_custBillingCity").alias("PayVendor_BillCustomer_City"),
         F.col("p_custBillingPostalCode").alias("PayVendor_BillCustomer_PostCode"),
-        _typed(tp, F.col("h_mainTaxRegistrationCountry"), F.col("p_custBillingCountry")).alias(
-            "PayVendor_BillCustomer_Country"
-        ),
+        _typed(tp, h["mainTaxRegistrationCountry"], F.col("p_custBillingCountry")).alias("PayVendor_BillCustomer_Country"),
         _typed(tp, own, their).alias("Ship_to_Code"),
         _typed(tp, F.col("p_custSupName"), F.col("p_custSupName")).alias("Ship_to_Name"),
         pick(billing_address, delivery_address).alias("Ship_to_Address"),
@@ -156,52 +147,65 @@ def party_columns(gross: DataFrame, parties: DataFrame, profile: DataFrame) -> D
         pick(F.col("p_custBillingPostalCode"), F.col("p_custTransPostalCode")).alias("Ship_to_PostCode"),
         _typed(tp, own, their).alias("Ship_to_Country"),
         _typed(tp, their, own).alias("Ship_From_Country"),
-    ).distinct()
+    )
 
 
-def _gross_side(gross: DataFrame) -> DataFrame:
-    return gross.select(
-        "nr", "jrnTp", "jrnID", "desc", "sourceID", "trDt", "effDate", "custSupID", "curCode", "docRef",
+def _report_lines(lines: DataFrame, rules: LedgerRules) -> DataFrame:
+    """Signed purchase, sales and memo lines. Whether a memo booking counts is known only
+    from all its lines; see :func:`booking_facts`."""
+    return sign_lines(lines.filter(F.col("jrnTp").isin(*rules.report_journals)), rules)
+
+
+def booking_facts(signed: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Per booking: ``coded`` (a memo line carries a VAT code, so its memo lines count),
+    ``costed`` (cost or revenue lines take part) and ``accounts`` (the VAT accounts it posts
+    to, as many at most as the chart has)."""
+    memo = F.col("jrnTp") == rules.memo
+    account = F.when(F.col("line_class") == VAT, F.col("accID"))
+    met = signed.groupBy(*rules.booking_key).agg(
+        F.max(memo & F.col("vatID").isNotNull()).alias("coded"),
+        F.max((F.col("line_class") == BASE) & ~memo).alias("invoice_costs"),
+        F.max((F.col("line_class") == BASE) & memo).alias("memo_costs"),
+        F.collect_set(F.when(~memo, account)).alias("invoice_accounts"),
+        F.collect_set(F.when(memo, account)).alias("memo_accounts"),
+    )
+    return met.select(
+        *rules.booking_key, "coded", (F.col("invoice_costs") | (F.col("coded") & F.col("memo_costs"))).alias("costed"),
+        F.when(F.col("coded"), F.array_union("invoice_accounts", "memo_accounts")).otherwise(F.col("invoice_accounts")).alias("accounts"),
+    )
+
+
+def _invoice_totals(signed: DataFrame, rules: LedgerRules, period: int | None = None) -> DataFrame:
+    """Invoice totals that reach the report, of one accounting period if given, with the
+    facts of their booking."""
+    gross = gross_totals(signed, rules).select(
+        "nr", "jrnTp", "jrnID", "desc", "periodNumber", "sourceID", "trDt", "effDate", "custSupID", "curCode", "docRef",
         F.col("saldo").alias("g_saldo"), F.col("saldo_fx").alias("g_saldo_fx"),
     )
+    if period is not None:
+        gross = gross.filter(F.col("periodNumber") == period)
+    facts = booking_facts(signed, rules).drop("costed")
+    return gross.join(facts, list(rules.booking_key)).filter((F.col("jrnTp") != rules.memo) | F.col("coded"))
+
+
+def _per_vat_account(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("v_accID", F.explode_outer("accounts")).drop("accounts")
 
 
-def _base_side(base: DataFrame, vat_codes: DataFrame | None) -> DataFrame:
-    a = base.select(
-        "nr",
-        F.col("transNr").alias("a_transNr"),
-        F.col("transDesc").alias("a_transDesc"),
-        F.col("accID").alias("a_accID"),
-        F.col("vatID").alias("a_vatID"),
-        F.col("vatPerc").alias("a_vatPerc"),
-        F.col("saldo").alias("a_saldo"),
-        F.col("saldo_vat").alias("a_saldo_vat"),
-        F.col("saldo_fx").alias("a_saldo_fx"),
+def _with_cost_lines(totals: DataFrame, signed: DataFrame, rules: LedgerRules, vat_codes: DataFrame | None = None) -> DataFrame:
+    """Each invoice total with each cost or revenue line of its booking, or with nulls when
+    the booking has none; with the codes' descriptions when ``vat_codes`` is given."""
+    names = ["transNr", "transDesc", "accID", "vatID", "vatPerc", "saldo", "saldo_vat", "saldo_fx"]
+    costs = base_lines(signed, rules).select(
+        *rules.booking_key, (F.col("jrnTp") == rules.memo).alias("a_memo"), *[F.col(c).alias("a_" + c) for c in names]
+    )
+    if vat_codes is not None:
+        codes = vat_codes.select(F.col("vatID").alias("a_vatID"), F.col("vatDesc").alias("a_vatDesc"))
+        costs = costs.join(codes, "a_vatID", "left")
+    without = booking_facts(signed, rules).filter(~F.col("costed")).select(*rules.booking_key, F.lit(False).alias("a_memo"))
+    return costs.unionByName(without, allowMissingColumns=True).join(totals, list(rules.booking_key)).filter(
+        ~F.col("a_memo") | F.col("coded")
     )
-    if vat_codes is None:
-        return a
-    codes = vat_codes.select(F.col("vatID").alias("a_vatID"), F.col("vatDesc").alias("a_vatDesc"))
-    return a.join(small_side(codes), "a_vatID", "left")
-
-
-def pair_lines(gross: DataFrame, base: DataFrame, vat: DataFrame | None = None) -> DataFrame:
-    """Each gross row with each base row of the same booking (or none), and, when ``vat``
-    is given, with each distinct VAT account of the booking (or none).
-
-    The VAT accounts are attached to the gross rows first: gross rows are few (about
-    one per booking), so the fan-out happens on the small side and the large pairs are
-    shuffled only once, for the report's final de-duplication. ``gross LEFT JOIN base``
-    is built as ``base INNER JOIN gross`` plus the gross rows without base lines, so
-    AQE's skew handling may split a hot booking on the large base side."""
-    if vat is not None:
-        accounts = vat.select("nr", F.col("accID").alias("v_accID")).distinct()
-        gross = gross.join(accounts, "nr", "left")
-    matched = base.join(gross, "nr", "inner")
-    lonely = gross.join(base.select("nr").distinct(), "nr", "left_anti")
-    for name, dtype in base.dtypes:
-        if name != "nr":
-            lonely = lonely.withColumn(name, F.lit(None).cast(dtype))
-    return matched.unionByName(lonely)
 
 
 def _amount_columns() -> list[Column]:
@@ -212,6 +216,9 @@ def _amount_columns() -> list[Column]:
         round_half_away(F.col("a_saldo_vat")).alias("VAT_Amount_LocalCurrency"),
         round_half_away(F.col("g_saldo_fx")).alias("VAT_BaseAmount_ForeignCurrency"),
         exact_fx_vat(F.col("a_saldo_vat"), F.col("a_saldo_fx"), F.col("a_saldo")).alias("VAT_Amount_ForeignCurrency"),
+        F.col("curCode").alias("CurrencyCode_ForeignCurrency"),
+        F.col("a_accID").alias("COST_LedgerAccountCode"),
+        F.col("v_accID").alias("VAT_LedgerAccountCode"),
     ]
 
 
@@ -220,6 +227,7 @@ def _id_columns() -> list[Column]:
         whole_number("nr", "int").alias("OrderID"),
         whole_number("a_transNr", "int").alias("RecordID"),
         F.col("jrnTp").alias("DocumentType"),
+        F.col("docRef").alias("DocumentID"),
     ]
 
 
@@ -241,24 +249,15 @@ def _descriptive_columns() -> list[Column]:
 
 def report_amounts(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Identifiers and rounded local and foreign amounts of every gross x base x VAT-account pairing."""
-    signed = staged_signed_lines(lines, rules)
-    pairs = pair_lines(
-        _gross_side(gross_totals(signed, rules)), _base_side(base_lines(signed, rules), None), vat_lines(signed, rules)
-    )
-    return pairs.select(
-        *_id_columns(),
-        F.col("docRef").alias("DocumentID"),
-        F.col("curCode").alias("CurrencyCode_ForeignCurrency"),
-        F.col("a_accID").alias("COST_LedgerAccountCode"),
-        F.col("v_accID").alias("VAT_LedgerAccountCode"),
-        *_amount_columns(),
-    ).select(*AMOUNT_REPORT_COLUMNS).distinct()
+    signed = _report_lines(lines, rules)
+    pairs = _with_cost_lines(_per_vat_account(_invoice_totals(signed, rules)), signed, rules)
+    return pairs.select(*_id_columns(), *_amount_columns()).select(*AMOUNT_REPORT_COLUMNS).distinct()
 
 
 def report_descriptive(lines: DataFrame, vat_codes: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Journal, date, description and VAT-code columns of every gross x base pairing."""
-    signed = staged_signed_lines(lines, rules)
-    pairs = pair_lines(_gross_side(gross_totals(signed, rules)), _base_side(base_lines(signed, rules), vat_codes))
+    signed = _report_lines(lines, rules)
+    pairs = _with_cost_lines(_invoice_totals(signed, rules), signed, rules, vat_codes)
     return pairs.select(*_id_columns(), *_descriptive_columns()).select(*DESCRIPTIVE_REPORT_COLUMNS).distinct()
 
 
@@ -266,10 +265,21 @@ def report_party_columns(
     lines: DataFrame, parties: DataFrame, company: DataFrame, rules: LedgerRules = DEFAULT_RULES
 ) -> DataFrame:
     """Buyer, seller, payee and shipping columns for each party id on an invoice total."""
-    gross = gross_totals(signed_lines(lines, rules), rules)
-    return party_columns(gross, parties, company_profile(company, parties)).select(
-        "custSupID", *PARTY_REPORT_COLUMNS
-    ).distinct()
+    ids = gross_totals(signed_lines(lines, rules), rules).select("custSupID").distinct()
+    rows = with_party_columns(ids, parties, company_profile(company, parties))
+    return rows.select("custSupID", *PARTY_REPORT_COLUMNS).distinct()
+
+
+def _report_rows(
+    lines: DataFrame, parties: DataFrame, company: DataFrame, vat_codes: DataFrame, rules: LedgerRules, period: int | None
+) -> DataFrame:
+    signed = _report_lines(lines, rules)
+    totals = with_party_columns(_invoice_totals(signed, rules, period), parties, company_profile(company, parties))
+    pairs = _with_cost_lines(_per_vat_account(totals), signed, rules, vat_codes)
+    return pairs.select(
+        "periodNumber", "CompanyID", "CurrencyCode_LocalCurrency", *_id_columns(), *_amount_columns(),
+        *_descriptive_columns(), *PARTY_REPORT_COLUMNS,
+    )
 
 
 def vat_report(
@@ -279,30 +289,27 @@ def vat_report(
     vat_codes: DataFrame,
     rules: LedgerRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The 42-column VAT report as one lazy plan."""
-    signed = staged_signed_lines(lines, rules)
-    gross = _gross_side(gross_totals(signed, rules))
-    parties_of_gross = party_columns(gross, parties, company_profile(company, parties))
-    enriched = gross.join(
-        parties_of_gross, gross["custSupID"].eqNullSafe(parties_of_gross["custSupID"]), "left"
-    ).drop(parties_of_gross["custSupID"])
-    pairs = pair_lines(enriched, _base_side(base_lines(signed, rules), vat_codes), vat_lines(signed, rules))
-    return pairs.select(
-        "CompanyID",
-        whole_number("a_transNr", "int").alias("RecordID"),
-        F.col("docRef").alias("DocumentID"),
-        whole_number("nr", "int").alias("OrderID"),
-        F.col("jrnTp").alias("DocumentType"),
-        *_amount_columns(),
-        "CurrencyCode_LocalCurrency",
-        F.col("curCode").alias("CurrencyCode_ForeignCurrency"),
-        *_descriptive_columns(),
-        F.col("a_accID").alias("COST_LedgerAccountCode"),
-        F.col("v_accID").alias("VAT_LedgerAccountCode"),
-        *PARTY_REPORT_COLUMNS,
-    ).select(*REPORT_COLUMNS).distinct()
+    """The 42-column VAT report. The company's own details are read at once (a header that
+    isn't exactly one row raises ``SnapshotError``); the rest is one lazy plan."""
+    return _report_rows(lines, parties, company, vat_codes, rules, None).select(*REPORT_COLUMNS).distinct()
 
 
+def vat_report_by_period(
+    lines: DataFrame,
+    parties: DataFrame,
+    company: DataFrame,
+    vat_codes: DataFrame,
+    period: int | None = None,
+    rules: LedgerRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The VAT report with the accounting period of each row's invoice total as
+    ``periodNumber``: of one period, or of every period.
+
+    Cost and VAT lines follow their booking whatever period they carry, so a run for one
+    period gives exactly that period's rows of a full run."""
+    rows = _report_rows(lines, parties, company, vat_codes, rules, period)
+    return rows.select("periodNumber", *REPORT_COLUMNS).distinct()
+
 
 def report_vat_vs_ledger_vat(
     report_rows: DataFrame, lines: DataFrame, rules: LedgerRules = DEFAULT_RULES
@@ -333,6 +340,7 @@ def report_vat_vs_ledger_vat(
         (F.coalesce("report_vat", zero) - F.coalesce("line_vat", zero)).cast("decimal(38,2)").alias("report_excess"),
     )
 
+
 # DuckDB statements of what the report operators return, over tables registered
 # under their snapshot names; used to test the Spark plans.
 
@@ -453,6 +461,8 @@ LEFT JOIN vat_codes vc ON vc.vatID = a.vatID
 LEFT JOIN party_cols pc ON pc.custSupID IS NOT DISTINCT FROM g.custSupID
 """
 
+VAT_REPORT_BY_PERIOD_SQL = VAT_REPORT_SQL.replace("SELECT DISTINCT pc.CompanyID", "SELECT DISTINCT g.periodNumber, pc.CompanyID")
+
 REPORT_VAT_VS_LEDGER_VAT_SQL = (
     "WITH report AS (" + VAT_REPORT_SQL + "), " + SIGNED_LINES_CTE + """,
 r AS (SELECT FinancialYear AS year, CAST(month(PostingDate_Invoice) AS INTEGER) AS month,

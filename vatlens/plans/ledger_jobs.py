@@ -78,6 +78,17 @@ def vat_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def vat_report_by_period(spark: SparkSession, folder: str, period: int | None = None) -> DataFrame:
+    """The VAT report per accounting period, of one period or of all."""
+    return report.vat_report_by_period(
+        _lines(spark, folder),
+        _table(spark, folder, "ledger_parties"),
+        _table(spark, folder, "company_header"),
+        _table(spark, folder, "vat_codes"),
+        period,
+    )
+
+
 def report_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The report's identifiers and rounded amounts per pairing."""
     return report.report_amounts(_lines(spark, folder))

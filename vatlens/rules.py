@@ -12,6 +12,9 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class LedgerRules:
+    # Columns that together identify a booking. Add the journal (``jrnID``) for a ledger whose
+    # journals reuse each other's numbers; the columns are never null.
+    booking_key: tuple[str, ...] = ("nr",)
     # Creditor and debtor accounts that carry an invoice's total.
     trade_accounts: tuple[int, ...] = (16000, 16001, 36000, 36001, 38360)
     # VAT accounts: inclusive range of account numbers.

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from vatlens.schemas import TABLES
 
@@ -51,20 +51,32 @@ def _require_exists(spark: SparkSession, path: str) -> None:
         raise SnapshotError(f"missing table: {path}")
 
 
-def load_ledger(spark: SparkSession, folder: str, prefix: str = "", validate: bool = True) -> Ledger:
-    """Read all six tables of a snapshot.
+def single_header(company: DataFrame) -> Row:
+    """The company header's only row; any other number of rows raises :class:`SnapshotError`."""
+    rows = company.limit(2).collect()
+    if len(rows) != 1:
+        raise SnapshotError(f"company_header must hold exactly one row, found {'several' if rows else 'none'}")
+    return rows[0]
+
+
+def load_ledger(
+    spark: SparkSession, folder: str, prefix: str = "", validate: bool = True, file_names: dict[str, str] | None = None
+) -> Ledger:
+    """Read all six tables of a snapshot, ``<prefix><table>.parquet`` each; ``file_names``
+    gives the file's name for tables that are stored under another one.
 
     With ``validate`` (the default) a missing table, or a company header that is
     not exactly one row, raises :class:`SnapshotError`; the header check reads at
     most two rows."""
+    def stored_as(name: str) -> str:
+        return (file_names or {}).get(name, name)
+
     if validate:
         for name in TABLES:
-            _require_exists(spark, table_path(folder, name, prefix))
-    tables = {name: read_table(spark, folder, name, prefix) for name in TABLES}
+            _require_exists(spark, table_path(folder, stored_as(name), prefix))
+    tables = {n: spark.read.schema(s).parquet(table_path(folder, stored_as(n), prefix)) for n, s in TABLES.items()}
     if validate:
-        header_rows = tables["company_header"].limit(2).count()
-        if header_rows != 1:
-            raise SnapshotError(f"company_header must hold exactly one row, found {header_rows if header_rows < 2 else 'several'}")
+        single_header(tables["company_header"])
     return Ledger(
         lines=tables["journal_lines"],
         parties=tables["ledger_parties"],
