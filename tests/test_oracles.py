@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same_bag
-from vatlens.operators import analytics, checks, graphs, postings, quality, report
+from vatlens.operators import analytics, checks, filings, graphs, postings, quality, report
 from vatlens.plans import ledger_jobs
 
 CASES = {
@@ -53,6 +53,8 @@ CASES = {
     "foreign_currency_summary": analytics.FOREIGN_CURRENCY_SUMMARY_SQL,
     "zero_rate_eu_sales_by_party": analytics.ZERO_RATE_EU_SALES_BY_PARTY_SQL,
     "top_parties_by_turnover": analytics.TOP_PARTIES_BY_TURNOVER_SQL,
+    "zero_rate_eu_evidence": filings.ZERO_RATE_EU_EVIDENCE_SQL,
+    "double_booked_invoices": filings.DOUBLE_BOOKED_INVOICES_SQL,
     "reverse_charge_summary": analytics.REVERSE_CHARGE_SUMMARY_SQL,
     "vat_return_boxes": analytics.VAT_RETURN_BOXES_SQL,
     "benford_first_digit": analytics.BENFORD_FIRST_DIGIT_SQL,

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vatlens.operators import analytics, anomalies, checks, graphs, postings, quality, report, sketches, suggest
+from vatlens.operators import analytics, anomalies, checks, filings, graphs, postings, quality, report, sketches, suggest
 from vatlens.session import work_folder
 from vatlens.sources.snapshot import load_ledger, read_table
 
@@ -250,6 +250,18 @@ def zero_rate_eu_sales_by_party(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.zero_rate_eu_sales_by_party(_lines(spark, folder), _table(spark, folder, "ledger_parties"))
 
 
+def zero_rate_eu_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers billed at the intra-EU zero rate without the evidence it needs."""
+    return filings.zero_rate_eu_evidence(
+        _lines(spark, folder), _table(spark, folder, "ledger_parties"), _table(spark, folder, "company_header")
+    )
+
+
+def double_booked_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase invoices booked more than once, with the VAT deducted for them."""
+    return filings.double_booked_invoices(_lines(spark, folder))
+
+
 def reverse_charge_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reverse-charged purchase base and self-assessed VAT per period and supplier."""
     return analytics.reverse_charge_summary(_lines(spark, folder), _table(spark, folder, "vat_codes"))

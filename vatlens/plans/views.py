@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vatlens.operators import postings, report
 from vatlens.rules import DEFAULT_RULES, LedgerRules
-from vatlens.sources.snapshot import Ledger
+from vatlens.sources.snapshot import Ledger, load_ledger
 
 
 def report_stages(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> dict[str, DataFrame]:
@@ -28,11 +28,53 @@ def report_stages(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> dict[st
     }
 
 
+# Short names under which analysts query the parts of a report, and the stage each shows.
+SHORT_NAMES = {
+    "cus": "ledger_parties", "vatc": "vat_codes", "gl": "ledger_accounts", "main": "signed_lines",
+    "head": "company_profile", "xg": "gross_totals", "xa": "base_lines", "xv": "vat_lines",
+}
+
+
 def register_views(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> list[str]:
-    """Register each table and stage as a temporary view so analysts can query them with
-    ``spark.sql``; returns the view names. The views are lazy: each query plans them
+    """Register each table and stage as a temporary view, the main ones also under a short
+    name, so analysts can query them with ``spark.sql``; returns the view names. The views are lazy: each query plans them
     afresh, so registering costs nothing until a view is used."""
     stages = report_stages(ledger, rules)
+    stages |= {short: stages[name] for short, name in SHORT_NAMES.items()}
     for name, df in stages.items():
         df.createOrReplaceTempView(name)
     return list(stages)
+
+
+# Costs, revenue and VAT by journal type, ledger group and the party's country. Every cost or
+# revenue line counts once: its booking stands for the first party on its invoice totals.
+SPEND_BY_LEDGER_GROUP = """
+WITH chart AS (
+    SELECT number, min_by(leadCode, accID) AS leadCode
+    FROM (SELECT TRY_CAST(accID AS BIGINT) AS number, accID, leadCode FROM gl WHERE translate(accID, '0123456789', '') = '') AS numbered
+    WHERE number IS NOT NULL GROUP BY number
+),
+party AS (SELECT nr, min(custSupID) AS custSupID FROM xg GROUP BY nr),
+home AS (SELECT custSupID, min(custBillingCountry) AS country FROM cus GROUP BY custSupID)
+SELECT xa.jrnTp, chart.leadCode, home.country, count(*) AS line_count,
+       CAST(sum(xa.saldo) AS DECIMAL(38,2)) AS base_total, CAST(sum(xa.saldo_vat) AS DECIMAL(38,2)) AS vat_total
+FROM xa
+LEFT JOIN chart ON chart.number = xa.acct
+LEFT JOIN party ON party.nr = xa.nr
+LEFT JOIN home ON home.custSupID = party.custSupID
+GROUP BY xa.jrnTp, chart.leadCode, home.country
+"""
+
+
+def spend_by_ledger_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Total costs, revenue and VAT per ledger group and party country of one snapshot."""
+    register_views(load_ledger(spark, folder))
+    return spark.sql(SPEND_BY_LEDGER_GROUP)
+
+
+# The same statement for DuckDB, with the views it reads built from the snapshot's tables.
+SPEND_BY_LEDGER_GROUP_SQL = "WITH " + postings.SIGNED_LINES_CTE + f""",
+gl AS (SELECT * FROM ledger_accounts), cus AS (SELECT * FROM ledger_parties),
+xg AS (SELECT * FROM gross), xa AS (SELECT * FROM base)
+SELECT * FROM ({SPEND_BY_LEDGER_GROUP}) AS spend
+"""
