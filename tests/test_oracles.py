@@ -9,7 +9,7 @@ import pytest
 
 from tests.oracle import assert_same_bag
 from vatlens.operators import analytics, checks, filings, graphs, postings, quality, report
-from vatlens.plans import ledger_jobs
+from vatlens.plans import ledger_jobs, views
 
 CASES = {
     "vat_memo_bookings": postings.VAT_MEMO_BOOKINGS_SQL,
@@ -73,3 +73,9 @@ def test_query_matches_statement(spark, data_dir, snapshot, name):
     folder = os.path.join(data_dir, snapshot)
     df = getattr(ledger_jobs, name)(spark, folder)
     assert_same_bag(df, folder, CASES[name])
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.001", "odd"])
+def test_spend_over_named_views_matches_statement(spark, data_dir, snapshot):
+    folder = os.path.join(data_dir, snapshot)
+    assert_same_bag(views.spend_by_ledger_group(spark, folder), folder, views.SPEND_BY_LEDGER_GROUP_SQL)

@@ -65,6 +65,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _fs(spark, path).exists(_path(spark, path))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Length of a file in bytes."""
+    return _fs(spark, path).getFileStatus(_path(spark, path)).getLen()
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Names of the files directly in ``folder`` that end in ``suffix`` (sub-folders ignored)."""
     if not exists(spark, folder):
