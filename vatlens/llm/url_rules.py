@@ -59,7 +59,7 @@ def _rule_stacks(rules: DataFrame) -> DataFrame:
     return around.join(own, "key").groupBy(F.col("inner").alias("key")).agg(F.collect_set("entry").alias("stack"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise: str = "allow", sweeps: int = 64) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise: str = "allow", sweeps: int | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` of each URL.
 
     A rule fits its host and all subdomains when the URL's path starts with the rule's
@@ -70,7 +70,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
 
     Pages are dealt at random to ``sweeps`` sorted sweeps, so a host that holds a large
     share of all pages is spread over all of them. Each sweep reads every rule host once,
-    in order, and keeps only the latest."""
+    in order, and keeps only the latest. By default there are four sweeps for each shuffle
+    partition, so that all tasks of a cluster of any size share the work."""
+    sweeps = sweeps or 4 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     added = ("host", "path", "rule", "verdict")
     kept = [c for c in pages.columns if c not in added]
     judged = pages.select(
