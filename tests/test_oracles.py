@@ -9,7 +9,7 @@ import pytest
 
 from tests.oracle import assert_same_bag
 from vatlens.operators import analytics, checks, filings, graphs, postings, quality, report
-from vatlens.plans import ledger_jobs, views
+from vatlens.plans import file_jobs, ledger_jobs, views
 
 CASES = {
     "vat_memo_bookings": postings.VAT_MEMO_BOOKINGS_SQL,
@@ -79,3 +79,9 @@ def test_query_matches_statement(spark, data_dir, snapshot, name):
 def test_spend_over_named_views_matches_statement(spark, data_dir, snapshot):
     folder = os.path.join(data_dir, snapshot)
     assert_same_bag(views.spend_by_ledger_group(spark, folder), folder, views.SPEND_BY_LEDGER_GROUP_SQL)
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.001", "odd"])
+def test_quarantined_lines_match_statement(spark, data_dir, snapshot):
+    folder = os.path.join(data_dir, snapshot)
+    assert_same_bag(file_jobs.ledger_line_validation(spark, folder), folder, quality.LEDGER_LINE_VALIDATION_SQL)

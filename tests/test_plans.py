@@ -7,7 +7,9 @@ import os
 
 import pytest
 
+from vatlens.operators import quality
 from vatlens.plans import ledger_jobs
+from vatlens.sources.snapshot import read_table
 
 
 def _plan(df) -> str:
@@ -39,3 +41,9 @@ def test_report_reads_cost_lines_once_and_joins_by_key(spark, data_dir):
     lines = [scan for scan in plan.split("FileScan parquet")[1:] if "journal_lines" in scan.split("\n")[0]]
     assert len(lines) == 5
     assert sum("transDesc" in scan.split("ReadSchema")[1].split("\n")[0] and "docRef" not in scan.split("ReadSchema")[1].split("\n")[0] for scan in lines) == 1
+
+
+def test_marking_copies_does_not_shuffle_whole_lines(spark, data_dir):
+    lines = read_table(spark, os.path.join(data_dir, "sf0.001"), "journal_lines")
+    plan = _plan(quality.with_copy_counts(lines))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -17,7 +17,6 @@ from vatlens.operators.postings import (
     vat_lines,
 )
 from vatlens.rules import DEFAULT_RULES, LedgerRules
-from vatlens.session import small_side
 
 SUM = "decimal(38,2)"
 
@@ -40,7 +39,7 @@ def trial_balance(lines: DataFrame, accounts: DataFrame, rules: LedgerRules = DE
         .groupBy("account")
         .agg(F.min("accDesc").alias("accDesc"))
     )
-    return movements.join(small_side(chart), "account", "left").select(
+    return movements.join(chart, "account", "left").select(
         "account", "periodNumber", "accDesc", "line_count", "debit", "credit",
         (F.col("debit") - F.col("credit")).cast(SUM).alias("net"),
     )
@@ -56,7 +55,7 @@ def summarize_vat_return(base: DataFrame, vat_codes: DataFrame) -> DataFrame:
     sums = base.groupBy("periodNumber", "jrnTp", "vatID").agg(
         F.count(F.lit(1)).alias("line_count"), _total("saldo").alias("base_total"), _total("saldo_vat").alias("vat_total")
     )
-    codes = small_side(vat_codes.select("vatID", "vatDesc"))
+    codes = vat_codes.select("vatID", "vatDesc")
     return sums.join(codes, "vatID", "left").select(
         "periodNumber", "jrnTp", "vatID", "vatDesc", "line_count", "base_total", "vat_total"
     )

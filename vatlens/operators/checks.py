@@ -26,7 +26,6 @@ from vatlens.operators.postings import (
 )
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS
-from vatlens.session import small_side
 
 SUM = "decimal(38,2)"
 
@@ -213,16 +212,16 @@ def unknown_vat_codes(lines: DataFrame, vat_codes: DataFrame) -> DataFrame:
         _dec(F.sum("amnt")).alias("amnt_total"),
         _dec(F.sum("vatAmnt")).alias("vat_total"),
     )
-    return per_code.join(small_side(vat_codes.select("vatID")), "vatID", "left_anti")
+    return per_code.join(vat_codes.select("vatID"), "vatID", "left_anti")
 
 
 def unknown_ledger_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Account codes on lines that the chart of accounts lacks (as stored), with whether
     the code matches a chart account as a number."""
     per_code = lines.filter(F.col("accID").isNotNull()).groupBy("accID").agg(F.count(F.lit(1)).alias("line_count"))
-    chart = small_side(accounts.select("accID"))
+    chart = accounts.select("accID")
     unknown = per_code.join(chart, "accID", "left_anti")
-    numbers = small_side(accounts.select(whole_number("accID").alias("number")).filter(F.col("number").isNotNull()).distinct())
+    numbers = accounts.select(whole_number("accID").alias("number")).filter(F.col("number").isNotNull()).distinct()
     return (
         unknown.withColumn("number", whole_number("accID"))
         .join(numbers.withColumn("numeric_match", F.lit(True)), "number", "left")
@@ -233,7 +232,7 @@ def unknown_ledger_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 def vat_account_mapping_check(lines: DataFrame, vat_codes: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """VAT-account lines whose account is none of those the booking's VAT codes prescribe."""
     signed = signed_lines(lines, rules)
-    codes = small_side(vat_codes.select("vatID", "vatToPayAccID", "vatToClaimAccID"))
+    codes = vat_codes.select("vatID", "vatToPayAccID", "vatToClaimAccID")
     prescribed_account = F.when(F.col("jrnTp") == rules.purchase, F.col("vatToClaimAccID")).when(
         F.col("jrnTp").isin(rules.sales, rules.memo), F.col("vatToPayAccID")
     )

@@ -1,9 +1,10 @@
 """Validation and de-duplication of raw ledger lines.
 
-Repeated rows are detected by counting each distinct row once (an aggregation
-with map-side partial counts) and joining the counts back on the full row.
-A group of copies, however large, is then one key of a join whose large side
-AQE can split; no group is ever gathered into a single row or array.
+Repeated rows are found by a 64-bit code of the whole row: only the line number and the
+code are shuffled to count copies, and only codes met more than once are stored and joined
+back. The stored table's size is known, so Spark broadcasts a short one and whole lines stay
+where they are; beyond the broadcast threshold it shuffles both sides and AQE splits large
+groups of copies. No group is ever gathered into a single row or array.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from vatlens.functions.text import digits_only
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS
-from vatlens.session import small_side
+from vatlens.session import materialized
 
 JOURNAL_TYPES = ("P", "S", "M", "B", "G")
 
@@ -26,16 +27,24 @@ def dedup_journal_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_COLUMNS)
 
 
-def copy_counts(lines: DataFrame) -> DataFrame:
-    """Each distinct line once, with the number of stored copies as ``copies``."""
-    return lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def row_code() -> Column:
+    """A 64-bit code of all columns of a line. Which columns are NULL counts too, as the
+    hash by itself passes over NULLs."""
+    return F.xxhash64(*LINE_COLUMNS, *[F.col(c).isNull() for c in LINE_COLUMNS])
 
 
 def with_copy_counts(lines: DataFrame) -> DataFrame:
-    """Every line with the number of identical copies of it in ``lines``."""
-    left, right = lines.select(*LINE_COLUMNS).alias("line"), copy_counts(lines).alias("group")
-    cond = [F.col(f"line.{c}").eqNullSafe(F.col(f"group.{c}")) for c in LINE_COLUMNS]
-    return left.join(right, cond, "inner").select(*[F.col(f"line.{c}") for c in LINE_COLUMNS], F.col("group.copies"))
+    """Every line with ``copies``, the number of identical lines in ``lines``, itself included.
+
+    Lines count as identical when line number and row code are equal; two different lines
+    with the same number are taken for copies with a chance of 2^-64."""
+    coded = lines.select(*LINE_COLUMNS, row_code().alias("code"))
+    repeated = (
+        coded.groupBy(F.col("transNr").alias("number"), F.col("code").alias("repeated_code"))
+        .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    )
+    same = (F.col("code") == F.col("repeated_code")) & F.col("transNr").eqNullSafe(F.col("number"))
+    return coded.join(materialized(repeated, "repeated-lines"), same, "left").select(*LINE_COLUMNS, F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
 def _not_exactly(c: str, values: tuple[str, ...]) -> Column:
@@ -63,7 +72,7 @@ def flag_lines(lines: DataFrame, vat_codes: DataFrame, copies: Column, rules: Le
     """Lines with a ``problems`` array (codes in ascending order, empty when the line is fine).
 
     ``copies`` is the number of identical copies of the line; more than one adds 'repeated'."""
-    codes = small_side(vat_codes.select("vatID").distinct().withColumn("known_vat", F.lit(True)))
+    codes = vat_codes.select("vatID").distinct().withColumn("known_vat", F.lit(True))
     checked = lines.join(codes, "vatID", "left").withColumn("known_vat", F.coalesce("known_vat", F.lit(False)))
     checks = line_problems(rules) + [("repeated", copies > 1)]
     checks.sort(key=lambda item: item[0])

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and tables stored in it."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a join side may have to be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -36,17 +32,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads at most ``rows + 1`` of them."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def small_side(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when its row count is proven to be at most ``rows``;
-    otherwise unchanged, leaving Spark to shuffle both sides (with AQE skew splits)."""
-    return F.broadcast(df) if has_at_most(df, rows) else df
-
-
 def stored(df: DataFrame, name: str = "table", partition_by: str | None = None) -> tuple[DataFrame, str]:
     """``df`` written as a Parquet table in a new folder of the shared checkpoint folder
     and read back, with the folder's path. The folder is removed when the application

@@ -34,7 +34,6 @@ from vatlens.operators import postings, quality
 from vatlens.operators.analytics import summarize_vat_return
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import JOURNAL_LINES, LINE_COLUMNS
-from vatlens.session import small_side
 
 
 @dataclass(frozen=True)
@@ -187,7 +186,7 @@ def start_line_validation(
     copy count changed with their row-level problems (``counts/``); a replayed batch
     overwrites exactly its own output. :func:`route_validation` turns these into
     the clean and quarantine tables."""
-    codes = small_side(vat_codes.select("vatID").distinct())
+    codes = vat_codes.select("vatID").distinct()
     lines = line_stream(spark, source, files_per_batch)
     counts = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
