@@ -202,6 +202,21 @@ def test_byte_model_is_a_distribution_and_word_model_is_exact(docs):
         assert row["base_score"] == pytest.approx(sum(np.log10((counts.get(t, 0) + 1) / (total + size + 1)) for t in tokens))
 
 
+def test_byte_model_uses_every_counted_run_whatever_is_broadcast(docs):
+    texts = docs.withColumn("at", F.monotonically_increasing_id()).localCheckpoint()
+    learn_from = F.coalesce(F.col("doc_id") % 7 != 2, F.lit(True))
+    keys, _ = language_model.byte_runs(pa.array([r["text"] for r in rows_of(texts.filter(learn_from))]))
+    nodes = [np.unique(language_model._tail(keys[(keys >> np.uint64(56)) >= n], n), return_counts=True) for n in range(1, 7)]
+    trie = language_model.ContextTrie(np.concatenate([k for k, _ in nodes]), np.concatenate([n for _, n in nodes]))
+    expected = {r["at"]: trie.log10(language_model.byte_runs(pa.array([r["text"]], pa.string()))[0]).sum() for r in rows_of(texts)}
+    for most in (0, 300, 1_000_000):
+        scored = rows_of(language_model.score_texts(texts, learn_from, frequent_runs=most))
+        assert {r["at"]: r["score"] for r in scored} == pytest.approx(expected)
+    counts = language_model.count_corpus(texts.select(F.coalesce("text", F.lit("")).alias("text"), learn_from.alias("learned")))
+    small, whole = ({r["key"]: r["score"] for r in rows_of(language_model.score_runs(language_model.trie_nodes(counts), n))} for n in (1, 1 << 20))
+    assert small == pytest.approx(whole)
+
+
 def test_operators_accept_empty_tables(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
