@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from vatlens.operators import quality
+from vatlens.operators import quality, report
 from vatlens.plans import ledger_jobs
 from vatlens.sources.snapshot import read_table
 
@@ -47,3 +47,14 @@ def test_marking_copies_does_not_shuffle_whole_lines(spark, data_dir):
     lines = read_table(spark, os.path.join(data_dir, "sf0.001"), "journal_lines")
     plan = _plan(quality.with_copy_counts(lines))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_report_takes_any_number_of_own_party_records(spark, data_dir, monkeypatch):
+    rows = spark.createDataFrame([("C1",), (None,)], "custSupID string")
+    parties = read_table(spark, os.path.join(data_dir, "sf0.001"), "ledger_parties")
+    own = [tuple(f"{c}{i}" for c in report.PROFILE_COLUMNS) for i in range(3)]
+    profile = spark.createDataFrame(own + own[:1], ", ".join(f"{c} string" for c in report.PROFILE_COLUMNS))
+    expected = sorted(map(str, report.with_party_columns(rows, parties, profile).collect()))
+    monkeypatch.setattr(report, "MOST_OWN_RECORDS", 2)
+    assert sorted(map(str, report.with_party_columns(rows, parties, profile).collect())) == expected
+    assert len(expected) == 6

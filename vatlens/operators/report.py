@@ -32,10 +32,10 @@ from vatlens.operators.postings import (
 )
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import PARTY_COLUMNS
-from vatlens.sources.snapshot import SnapshotError, single_header
+from vatlens.sources.snapshot import single_header
 
-# More different party records with the company's own name than this are an error: each of
-# them would repeat the whole report.
+# Up to this many different party records with the company's own name are written into the
+# plan; more are joined.
 MOST_OWN_RECORDS = 1000
 
 HEADER_PROFILE_COLUMNS = ["mainCompanyName", "curCode", "mainTaxRegIdent", "mainTaxRegistrationCountry"]
@@ -91,16 +91,16 @@ def company_profile(company: DataFrame, parties: DataFrame) -> DataFrame:
     )
 
 
-def _own_records(profile: DataFrame) -> Column:
-    """The company's own details as an array literal, one element for each different record
-    of it in the party list, or one of nulls when there is none."""
+def _with_own_records(rows: DataFrame, profile: DataFrame) -> DataFrame:
+    """``rows`` with the company's own details in the column ``own``, once for each different
+    record of it in the party list, or with nulls when there is none."""
     needed = profile.select(*HEADER_PROFILE_COLUMNS, "custSupID", "custTransCountry").distinct()
     records = needed.limit(MOST_OWN_RECORDS + 1).collect()
     if len(records) > MOST_OWN_RECORDS:
-        raise SnapshotError(f"more than {MOST_OWN_RECORDS} different party records carry the company's name")
-    return F.array(*[
+        return rows.crossJoin(needed.select(F.struct(*[F.col(c).cast("string").alias(c) for c in needed.columns]).alias("own")))
+    return rows.withColumn("own", F.explode(F.array(*[
         F.struct(*[F.lit(r[c] if r else None).cast("string").alias(c) for c in needed.columns]) for r in records or [None]
-    ])
+    ])))
 
 
 def _typed(party_type: Column, supplier: Column, customer: Column) -> Column:
@@ -114,9 +114,7 @@ def with_party_columns(rows: DataFrame, parties: DataFrame, profile: DataFrame)
     A row comes back once for each different party record with exactly that id (or none)
     and each record of the company itself (or none)."""
     known = parties.select(*[F.col(c).alias("p_" + c) for c in PARTY_COLUMNS]).distinct()
-    joined = rows.join(known, F.col("custSupID") == F.col("p_custSupID"), "left").withColumn(
-        "own", F.explode(_own_records(profile))
-    )
+    joined = _with_own_records(rows.join(known, F.col("custSupID") == F.col("p_custSupID"), "left"), profile)
     h = F.col("own")
     tp = F.col("p_custSupTp")
     own = F.coalesce(h["custTransCountry"], h["mainTaxRegistrationCountry"])
