@@ -141,6 +141,14 @@ def test_publish_twice_after_a_stopped_run(spark, scratch):
     assert parquet.filter(F.col("VAT_ItemGroup") == "").count() == 1
 
 
+def test_report_is_staged_in_parallel(spark, scratch):
+    _snapshot(spark, scratch)
+    staged, _, _ = publish.stage_report(spark, scratch)
+    assert os.path.isdir(staged)
+    target = publish.publish_parquet(spark, staged, os.path.join(scratch, "out", "report.parquet"))
+    assert os.path.isfile(target) and spark.read.parquet(target).count() == spark.read.parquet(staged).count() == 9
+
+
 def test_merge_lines_is_idempotent(spark, scratch):
     lines = lines_df(spark)
     table = os.path.join(scratch, "table")
