@@ -32,6 +32,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder in the shared checkpoint folder, removed when the application ends."""
+    path = work_folder(spark, name)
+    folder, files = _file_system(spark, path)
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
 def stored(df: DataFrame, name: str = "table", partition_by: str | None = None) -> tuple[DataFrame, str]:
     """``df`` written as a Parquet table in a new folder of the shared checkpoint folder
     and read back, with the folder's path. The folder is removed when the application
