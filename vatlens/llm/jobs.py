@@ -20,8 +20,10 @@ from vatlens.llm import (
     quality,
     source_mix,
     token_counts,
+    token_files,
     url_rules,
 )
+from vatlens.session import temporary_folder
 
 # Rules for the pages' hosts and paths: host, path, verdict.
 PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -48,6 +50,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in token files, as read back from them."""
+    path = temporary_folder(spark, "token-files")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(table(spark, folder, "documents").select("doc_id", "text"), path, vocabulary, end_id=2)
+    return token_files.read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = table(spark, folder, "pages").select("page_id", "url")
