@@ -11,7 +11,9 @@ that occurs) and ``blocks``."""
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +104,35 @@ def unpack(packed: bytes, checkpoints: bytes, count: int, tokens: np.ndarray, le
     return ids.T.reshape(-1)[:count]
 
 
+class WordEncoder:
+    """Encodes words one by one and remembers their ids, as little-endian numbers."""
+
+    def __init__(self, vocabulary: str, width: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.kind = {"<u2": "H", "<u4": "I"}[width]
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]], known_limit: int) -> list[bytes]:
+        """The ids of each text, given as a list of words."""
+        if len(self.known) > known_limit:
+            self.known.clear()
+        new = list(set().union(*texts).difference(self.known))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((word, array(self.kind, f.ids).tobytes()) for word, f in zip(new, found))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str, width: str) -> WordEncoder:
+    """The encoder of this worker, which keeps it, with the words it knows, from task to task."""
+    return WordEncoder(vocabulary, width)
+
+
 def encoded(docs: DataFrame, vocabulary_path: str, end_id: int | None = None, text: str = "text", doc_id: str = "doc_id",
             cut_at_spaces: bool = True, known_limit: int = 1_000_000) -> DataFrame:
     """``id``, ``turn`` (a number for each row) and ``ids``: the text's token ids as little-endian
@@ -121,21 +152,10 @@ def encoded(docs: DataFrame, vocabulary_path: str, end_id: int | None = None, te
     rows = docs.select(F.col(doc_id).alias("id"), F.monotonically_increasing_id().alias("turn"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[str, bytes] = {}
+        encoder = word_encoder(vocabulary.value, width)
         for part in slices(batches, "text"):
-            if len(known) > known_limit:
-                known.clear()
             texts = [(t or "").split(" ") if cut_at_spaces else [t or ""] for t in part.column("text").to_pylist()]
-            new = list(set().union(*texts).difference(known))
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((word, np.array(f.ids, width).tobytes()) for word, f in zip(new, found))
-            ids = pa.array([b"".join(map(known.__getitem__, words)) + end for words in texts], pa.binary())
-            if not cut_at_spaces:
-                known.clear()
+            ids = pa.array([i + end for i in encoder.encode(texts, known_limit if cut_at_spaces else 0)], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("turn"), ids], ["id", "turn", "ids"])
 
     return rows.mapInArrow(run, rows.select("id", "turn", F.lit(b"").alias("ids")).schema).withMetadata("ids", {"width": width})
