@@ -171,13 +171,35 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in rows_of(language_id.identify(docs, nothing))} == {"und"}
 
 
+def test_language_features_depend_on_the_text_alone():
+    texts = ["ab", "", None, "the END", "x", "été", "a b c", "12"]
+    together = list(language_id.features(pa.array(texts)))
+    for text, vector in zip(texts, together):
+        assert (next(language_id.features(pa.array([text], pa.string()))) == vector).all()
+    for a, b in zip(together[::-1], language_id.features(pa.array(texts[::-1]))):
+        assert (a == b).all()
+
+
+def test_languages_and_scores_hold_after_repartitioning(spark):
+    rng = random.Random(9)
+    rows = [(i, "".join(rng.choices("abcdeé ", k=rng.randrange(9))), rng.choice(["en", "fr", "de"]), None, 0) for i in range(300)]
+    docs = spark.createDataFrame(rows + rows[:20] + [(3, "other text", rows[3][2], None, 0)], SCHEMA)
+    found = []
+    for parts in (1, 7):
+        dealt = docs.repartition(parts)
+        model = language_id.train(dealt.withColumn("id", F.lit("clash")).withColumn("label", F.lit(1)), F.lit(True), per_language=40)
+        found.append(sorted((r["doc_id"], r["text"], r["lang_pred"], r["score"]) for r in rows_of(language_id.identify(dealt, model))))
+    assert found[0] == found[1]
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(6)
     good = [sentence(rng, 40).capitalize() + "." for _ in range(80)]
     rows = [(i, t if i % 4 else t.upper().replace(" ", "!! "), None, None, 0) for i, t in enumerate(good)]
     docs = spark.createDataFrame(rows + [(500, None, None, None, 0)], SCHEMA)
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(80)] + [(500, 1), (3, None)], "doc_id long, quality int")
-    got = rows_of(quality.score_quality(docs, quality.train(docs, labels, F.col("doc_id") % 3 != 1)))
+    clashing = docs.withColumn("id", F.lit("clash")).withColumn("label", F.lit("clash"))
+    got = rows_of(quality.score_quality(docs, quality.train(clashing, labels, F.col("doc_id") % 3 != 1)))
     assert all(r["predicted"] == int(r["doc_id"] % 4 > 0) for r in got if r["doc_id"] < 80)
     assert all(0 <= r["score"] <= 1 for r in got)
 
@@ -203,7 +225,7 @@ def test_byte_model_is_a_distribution_and_word_model_is_exact(docs):
 
 
 def test_byte_model_uses_every_counted_run_whatever_is_broadcast(docs):
-    texts = docs.withColumn("at", F.monotonically_increasing_id()).localCheckpoint()
+    texts = docs.withColumn("at", F.monotonically_increasing_id()).checkpoint()
     learn_from = F.coalesce(F.col("doc_id") % 7 != 2, F.lit(True))
     keys, _ = language_model.byte_runs(pa.array([r["text"] for r in rows_of(texts.filter(learn_from))]))
     nodes = [np.unique(language_model._tail(keys[(keys >> np.uint64(56)) >= n], n), return_counts=True) for n in range(1, 7)]

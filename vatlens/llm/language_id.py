@@ -41,13 +41,16 @@ def _letters() -> np.ndarray:
 
 
 def features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """A unit vector per text, zero where the text has no letters."""
+    """A unit vector per text, zero where the text has no letters. Two spaces behind every text
+    keep its last trigrams free of the next text."""
     data, starts = text_bytes(texts)
-    spaced = np.concatenate([_letters()[data], np.full(2, 32, np.uint32)])
+    number = np.arange(len(starts) - 1)
+    spaced = np.full(len(data) + 2 * len(number), 32, np.uint32)
+    spaced[np.arange(len(data)) + np.repeat(2 * number, np.diff(starts))] = _letters()[data]
     grams = spaced[:-2] | spaced[1:-1] << 8 | spaced[2:] << 16
     places = (grams * np.uint32(2654435761)) >> np.uint32(20)
-    for a, b, text in zip(starts, starts[1:], texts):
-        counts = np.sqrt(np.bincount(places[a:b], minlength=FEATURES).astype(np.float32))
+    for n, a, b, text in zip(number, starts, starts[1:], texts):
+        counts = np.sqrt(np.bincount(places[a + 2 * n:b + 2 * n], minlength=FEATURES).astype(np.float32))
         known = (data[a:b] & 0xDF > 64) & (data[a:b] & 0xDF < 91) & (data[a:b] < 128)
         if not known.any() and not any(c.isalpha() for c in text.as_py() or ""):
             counts[:] = 0
@@ -78,7 +81,7 @@ class OneVersusOne:
         chosen = [(of == a) | (of == b) for a, b in self.pairs]
         self.weights = np.array(
             [train_svm(rows[c], np.where(of[c] == a, 1.0, -1.0)) for c, (a, _) in zip(chosen, self.pairs)]
-        ).reshape(len(self.pairs), -1)
+        ).reshape(len(self.pairs), rows.shape[1] + 1)
 
     def predict(self, row: np.ndarray) -> tuple[str, float]:
         if not self.pairs:
@@ -110,13 +113,15 @@ class LanguageModel:
 
 def train(docs: DataFrame, learn_from: Column, per_language: int = 250, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModel:
     """A model of the languages in ``lang``, learned from up to ``per_language`` whole documents
-    of each, picked by a hash of their ids among rows where ``learn_from`` holds."""
-    labelled = docs.filter(learn_from & F.col(lang).isNotNull()).select(F.col(doc_id).alias("id"), F.col(lang).alias("label"))
+    of each, picked by a hash of their ids among rows where ``learn_from`` holds. Null texts and
+    languages teach nothing; of rows that share id and language, the first text in byte order does."""
+    labelled = docs.filter(learn_from & F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(doc_id).alias("id"), F.col(lang).alias("label"), F.col(text).alias("text")
+    )
     turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = labelled.withColumn("turn", turn).filter(F.col("turn") <= per_language).select("id").distinct()
-    rows = docs.filter(learn_from & F.col(lang).isNotNull() & F.col(text).isNotNull()).join(
-        F.broadcast(chosen), F.col(doc_id) == F.col("id")
-    ).select("id", F.col(lang).alias("label"), F.col(text).alias("text"))
+    ids = labelled.select("id", "label").distinct()
+    chosen = ids.withColumn("turn", turn).filter(F.col("turn") <= per_language).select("id", "label")
+    rows = labelled.join(F.broadcast(chosen), ["id", "label"]).groupBy("id", "label").agg(F.min("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 21):

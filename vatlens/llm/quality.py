@@ -66,12 +66,14 @@ def train_ftrl(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int =
 def train(docs: DataFrame, labels: DataFrame, learn_from: Column, documents: int = 4000, text: str = "text", doc_id: str = "doc_id", label: str = "quality") -> np.ndarray:
     """Weights learned from up to ``documents`` labelled whole documents, picked by a hash of
     their ids among the labels where ``learn_from`` (over ``doc_id``) holds. Null labels and
-    texts teach nothing; an id with several labels teaches each."""
+    texts teach nothing; an id with several labels teaches each, and one with several texts the
+    first in byte order."""
     chosen = (
         labels.filter(learn_from & F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("id"), "id", "label").limit(documents)
+        .distinct().orderBy(F.xxhash64("id"), "id", "label").limit(documents)
     )
-    rows = docs.filter(F.col(text).isNotNull()).join(F.broadcast(chosen), F.col(doc_id) == F.col("id")).select("id", "label", F.col(text).alias("text"))
+    texts = docs.filter(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 21):
