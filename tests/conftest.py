@@ -27,6 +27,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="vatlens-test-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -4,11 +4,13 @@ and filters and column pruning reach the Parquet scan."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from vatlens.operators import quality, report
 from vatlens.plans import ledger_jobs
+from vatlens.sources import booking_store
 from vatlens.sources.snapshot import read_table
 
 
@@ -35,14 +37,48 @@ def test_booking_checks_read_and_shuffle_the_ledger_once(spark, data_dir, job):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def ledger_scans(plan):
+    """The ledger reads of a plan, without those of stages that other parts reuse."""
+    return [scan for scan in plan.split("FileScan parquet")[1:] if "journal_lines" in scan.split("\n")[0]]
+
+
 def test_report_reads_cost_lines_once_and_joins_by_key(spark, data_dir):
-    plan = _plan(ledger_jobs.vat_report(spark, os.path.join(data_dir, "sf0.001")))
+    report_rows = ledger_jobs.vat_report(spark, os.path.join(data_dir, "sf0.001"))
+    report_rows.collect()
+    plan = _plan(report_rows).split("== Initial Plan ==")[0]
     assert "NestedLoopJoin" not in plan
-    lines = [scan for scan in plan.split("FileScan parquet")[1:] if "journal_lines" in scan.split("\n")[0]]
-    assert len(lines) == 5
+    lines = ledger_scans(plan)
+    assert len(lines) == 4
     assert sum("transDesc" in scan.split("ReadSchema")[1].split("\n")[0] and "docRef" not in scan.split("ReadSchema")[1].split("\n")[0] for scan in lines) == 1
 
 
+def test_multiple_vat_accounts_are_found_in_one_scan(spark, data_dir):
+    assert len(ledger_scans(_plan(ledger_jobs.multi_vat_account_bookings(spark, os.path.join(data_dir, "sf0.001"))))) == 1
+
+
+def test_duplicate_records_do_not_shuffle_whole_rows(spark, data_dir):
+    plan = _plan(ledger_jobs.duplicate_records(spark, os.path.join(data_dir, "sf0.001")))
+    counted = plan.split("Exchange hashpartitioning(RecordID", 2)
+    assert len(counted) == 3 and "hashpartitioning(CompanyID" not in plan and "hashpartitioning(Ship" not in plan
+
+
+def test_report_on_lines_kept_by_booking(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    lines, *others = (read_table(spark, folder, t) for t in ("journal_lines", "ledger_parties", "company_header", "vat_codes"))
+    path = os.path.join(scratch, "by-booking")
+    saved = booking_store.save_by_booking(lines, "lines_by_booking", path, 4)
+    expected = sorted(map(str, report.vat_report(lines, *others).collect()))
+    assert sorted(map(str, report.vat_report(saved, *others).collect())) == expected
+    plan = _plan(report.vat_report(saved, *others))
+    # Only the finished invoice totals are dealt out by booking, no ledger lines.
+    assert len(re.findall(r"Exchange hashpartitioning\(nr", plan)) == 1
+    assert "Exchange" not in _plan(saved.groupBy("nr").count())
+    spark.sql("DROP TABLE lines_by_booking")
+    again = booking_store.open_by_booking(spark, "lines_by_booking", path, 4)
+    assert "Exchange" not in _plan(again.groupBy("nr").count()) and again.count() == lines.count()
+    spark.sql("DROP TABLE lines_by_booking")
+
+
 def test_marking_copies_does_not_shuffle_whole_lines(spark, data_dir):
     lines = read_table(spark, os.path.join(data_dir, "sf0.001"), "journal_lines")
     plan = _plan(quality.with_copy_counts(lines))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vatlens.functions.accounts import account_number, is_trade, whole_number
 from vatlens.functions.amounts import round_half_away, side_sum
+from vatlens.functions.rows import row_code
 from vatlens.operators.postings import (
     BASE,
     GROSS,
@@ -142,22 +143,24 @@ def bookings_without_gross(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES)
     )
     return sums.filter(F.col("gross_count") == 0).select(
         "nr", F.col("base_line_count").cast("bigint").alias("base_line_count"),
-        F.col("vat_line_count").cast("bigint").alias("vat_line_count"), _dec(F.col("base_saldo")).alias("base_saldo"),
+        F.col("vat_line_count").cast("bigint").alias("vat_line_count"), F.col("base_saldo").cast("decimal(28,2)").alias("base_saldo"),
     )
 
 
 def multi_vat_account_bookings(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Bookings posting to two or more VAT accounts (compared as stored)."""
-    signed = signed_lines(lines, rules)
-    accounts = (
-        vat_lines(signed, rules).select("nr", "accID").distinct()
-        .groupBy("nr").agg(F.sort_array(F.collect_list("accID")).alias("vat_accounts"))
-        .filter(F.size("vat_accounts") >= 2)
-    )
-    base_count = base_lines(signed, rules).groupBy("nr").agg(F.count(F.lit(1)).alias("base_line_count"))
-    return accounts.join(base_count, "nr", "left").select(
-        "nr", "vat_accounts", F.coalesce("base_line_count", F.lit(0)).cast("bigint").alias("base_line_count")
+    """Bookings posting to two or more VAT accounts (compared as stored), found in one pass."""
+    signed = sign_lines(lines.filter(F.col("jrnTp").isin(*rules.report_journals)), rules)
+    memo, account = F.col("jrnTp") == rules.memo, F.when(F.col("line_class") == VAT, F.col("accID"))
+    is_base = F.when(F.col("line_class") == BASE, 1)
+    met = signed.filter(F.col("nr").isNotNull()).groupBy("nr").agg(
+        F.max(memo & F.col("vatID").isNotNull()).alias("coded"),
+        F.collect_set(F.when(~memo, account)).alias("accounts"), F.collect_set(account).alias("all_accounts"),
+        F.count(F.when(~memo, is_base)).alias("costs"), F.count(is_base).alias("all_costs"),
     )
+    return met.select(
+        "nr", F.sort_array(F.when(F.col("coded"), F.col("all_accounts")).otherwise(F.col("accounts"))).alias("vat_accounts"),
+        F.when(F.col("coded"), F.col("all_costs")).otherwise(F.col("costs")).alias("base_line_count"),
+    ).filter(F.size("vat_accounts") >= 2)
 
 
 def reused_booking_numbers(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -175,7 +178,7 @@ def missing_vat_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> D
     """Purchase and sales bookings whose cost lines carry VAT but that post no VAT-account line."""
     carries = (F.col("jrnTp").isin(*rules.invoice_journals) & (F.col("saldo_vat") != 0)).cast("int")
     sums = _per_booking(lines, rules, carrying=_on(BASE, carries, VAT), posted=_on(VAT, 1, BASE), base_vat=_on(BASE, F.col("saldo_vat"), VAT))
-    return sums.filter((F.col("carrying") > 0) & (F.col("posted") == 0)).select("nr", _dec(F.col("base_vat")).alias("base_vat"))
+    return sums.filter((F.col("carrying") > 0) & (F.col("posted") == 0)).select("nr", F.col("base_vat").cast("decimal(28,2)").alias("base_vat"))
 
 
 def _gross(lines: DataFrame, rules: LedgerRules) -> DataFrame:
@@ -325,11 +328,13 @@ def parties_sharing_tax_id(parties: DataFrame) -> DataFrame:
 
 
 def duplicate_records(report: DataFrame) -> DataFrame:
-    """Report record ids that occur on more than one row within a document type.
+    """Report record ids that occur on more than one different row within a document type.
 
-    Informational: publishing does not stop on it."""
+    Rows are told apart by a 64-bit code, so whole rows are never shuffled and ``report`` may
+    still repeat them. Informational: publishing does not stop on it."""
     return (
-        report.groupBy("RecordID", "DocumentType")
+        report.select("RecordID", "DocumentType", row_code(report.columns).alias("code")).distinct()
+        .groupBy("RecordID", "DocumentType")
         .agg(F.count(F.lit(1)).alias("count"))
         .filter(F.col("count") > 1)
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vatlens.functions.rows import row_code
 from vatlens.functions.text import digits_only
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS
@@ -27,18 +28,12 @@ def dedup_journal_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_COLUMNS)
 
 
-def row_code() -> Column:
-    """A 64-bit code of all columns of a line. Which columns are NULL counts too, as the
-    hash by itself passes over NULLs."""
-    return F.xxhash64(*LINE_COLUMNS, *[F.col(c).isNull() for c in LINE_COLUMNS])
-
-
 def with_copy_counts(lines: DataFrame) -> DataFrame:
     """Every line with ``copies``, the number of identical lines in ``lines``, itself included.
 
     Lines count as identical when line number and row code are equal; two different lines
     with the same number are taken for copies with a chance of 2^-64."""
-    coded = lines.select(*LINE_COLUMNS, row_code().alias("code"))
+    coded = lines.select(*LINE_COLUMNS, row_code(LINE_COLUMNS).alias("code"))
     repeated = (
         coded.groupBy(F.col("transNr").alias("number"), F.col("code").alias("repeated_code"))
         .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)

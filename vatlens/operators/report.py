@@ -8,8 +8,9 @@ shipping details. Identical rows are kept once.
 Plan shape, chosen for skewed ledgers: one aggregation per booking finds its VAT
 accounts, whether its memo lines count and whether it has cost lines. Its result and
 the party details join the invoice totals (about one row per booking) before these meet
-the cost lines, which are read once. A booking without cost lines gets one empty line
-instead, so the pairing is an inner join and AQE can split a hot booking on either side.
+the cost lines, which are read once. Invoice totals are read along with them: where a
+booking has no cost lines, a total meets its own line instead, so the pairing is an inner
+join and AQE can split a hot booking on either side.
 Which joins become broadcasts is left to Spark, which goes by the measured size.
 """
 
@@ -22,6 +23,7 @@ from vatlens.functions.accounts import whole_number
 from vatlens.functions.amounts import exact_fx_vat, round_half_away
 from vatlens.operators.postings import (
     BASE,
+    GROSS,
     SIGNED_LINES_CTE,
     VAT,
     base_lines,
@@ -178,12 +180,11 @@ def _invoice_totals(signed: DataFrame, rules: LedgerRules, period: int | None =
     facts of their booking."""
     gross = gross_totals(signed, rules).select(
         "nr", "jrnTp", "jrnID", "desc", "periodNumber", "sourceID", "trDt", "effDate", "custSupID", "curCode", "docRef",
-        F.col("saldo").alias("g_saldo"), F.col("saldo_fx").alias("g_saldo_fx"),
+        F.col("transNr").alias("g_transNr"), F.col("saldo").alias("g_saldo"), F.col("saldo_fx").alias("g_saldo_fx"),
     )
     if period is not None:
         gross = gross.filter(F.col("periodNumber") == period)
-    facts = booking_facts(signed, rules).drop("costed")
-    return gross.join(facts, list(rules.booking_key)).filter((F.col("jrnTp") != rules.memo) | F.col("coded"))
+    return gross.join(booking_facts(signed, rules), list(rules.booking_key)).filter((F.col("jrnTp") != rules.memo) | F.col("coded"))
 
 
 def _per_vat_account(totals: DataFrame) -> DataFrame:
@@ -192,18 +193,21 @@ def _per_vat_account(totals: DataFrame) -> DataFrame:
 
 def _with_cost_lines(totals: DataFrame, signed: DataFrame, rules: LedgerRules, vat_codes: DataFrame | None = None) -> DataFrame:
     """Each invoice total with each cost or revenue line of its booking, or with nulls when
-    the booking has none; with the codes' descriptions when ``vat_codes`` is given."""
+    the booking has none; with the codes' descriptions when ``vat_codes`` is given. A line
+    delivered twice comes back twice."""
     names = ["transNr", "transDesc", "accID", "vatID", "vatPerc", "saldo", "saldo_vat", "saldo_fx"]
-    costs = base_lines(signed, rules).select(
-        *rules.booking_key, (F.col("jrnTp") == rules.memo).alias("a_memo"), *[F.col(c).alias("a_" + c) for c in names]
+    is_cost = F.col("line_class") == BASE
+    costs = signed.filter(F.col("line_class").isin(BASE, GROSS)).select(
+        *rules.booking_key, (F.col("jrnTp") == rules.memo).alias("a_memo"), F.when(~is_cost, F.col("transNr")).alias("a_total"),
+        *[F.when(is_cost, F.col(c)).alias("a_" + c) for c in names],
     )
     if vat_codes is not None:
         codes = vat_codes.select(F.col("vatID").alias("a_vatID"), F.col("vatDesc").alias("a_vatDesc"))
         costs = costs.join(codes, "a_vatID", "left")
-    without = booking_facts(signed, rules).filter(~F.col("costed")).select(*rules.booking_key, F.lit(False).alias("a_memo"))
-    return costs.unionByName(without, allowMissingColumns=True).join(totals, list(rules.booking_key)).filter(
-        ~F.col("a_memo") | F.col("coded")
+    own = F.when(F.col("a_total").isNull(), ~F.col("a_memo") | F.col("coded")).otherwise(
+        ~F.col("costed") & (F.col("a_total") == F.col("g_transNr"))
     )
+    return costs.join(totals, list(rules.booking_key)).filter(own)
 
 
 def _amount_columns() -> list[Column]:
@@ -280,6 +284,14 @@ def _report_rows(
     )
 
 
+def vat_report_rows(
+    lines: DataFrame, parties: DataFrame, company: DataFrame, vat_codes: DataFrame, rules: LedgerRules = DEFAULT_RULES
+) -> DataFrame:
+    """The rows of :func:`vat_report` before equal ones are merged, for uses that don't need whole
+    rows told apart."""
+    return _report_rows(lines, parties, company, vat_codes, rules, None).select(*REPORT_COLUMNS)
+
+
 def vat_report(
     lines: DataFrame,
     parties: DataFrame,
@@ -289,7 +301,7 @@ def vat_report(
 ) -> DataFrame:
     """The 42-column VAT report. The company's own details are read at once (a header that
     isn't exactly one row raises ``SnapshotError``); the rest is one lazy plan."""
-    return _report_rows(lines, parties, company, vat_codes, rules, None).select(*REPORT_COLUMNS).distinct()
+    return vat_report_rows(lines, parties, company, vat_codes, rules).distinct()
 
 
 def vat_report_by_period(

@@ -68,14 +68,13 @@ def company_profile(spark: SparkSession, folder: str) -> DataFrame:
     return report.company_profile(_table(spark, folder, "company_header"), _table(spark, folder, "ledger_parties"))
 
 
+def _report_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [_table(spark, folder, name) for name in ("journal_lines", "ledger_parties", "company_header", "vat_codes")]
+
+
 def vat_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 42-column VAT report."""
-    return report.vat_report(
-        _lines(spark, folder),
-        _table(spark, folder, "ledger_parties"),
-        _table(spark, folder, "company_header"),
-        _table(spark, folder, "vat_codes"),
-    )
+    return report.vat_report(*_report_tables(spark, folder))
 
 
 def vat_report_by_period(spark: SparkSession, folder: str, period: int | None = None) -> DataFrame:
@@ -113,7 +112,7 @@ def report_vat_vs_ledger_vat(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Report record ids on more than one row within a document type."""
-    return checks.duplicate_records(vat_report(spark, folder))
+    return checks.duplicate_records(report.vat_report_rows(*_report_tables(spark, folder)))
 
 
 def ledger_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
