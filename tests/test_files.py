@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.ledgers import company_df, lines_df, parties_df, vat_codes_df
 from vatlens.plans import file_jobs, publish
@@ -194,13 +197,33 @@ def test_json_file_names_with_spaces_and_plus_signs_convert(spark, scratch):
     assert sorted(map(tuple, rows), key=str) == [("1", "x"), (None, "y")]
 
 
-@pytest.mark.parametrize("content", ['[{"a": 1}', '{"a": 1}'])
+BROKEN = ['[{"a": 1}', '{"a": 1}', '[{"a": 1}] x', '[{"a": 1}] {', '[{"a": 1}]]', '[{"a": 1}]}', '[{"a": 1}], [1]', "[{'a': 1}]", "", " \n"]
+
+
+@pytest.mark.parametrize("content", BROKEN)
 def test_json_that_is_no_array_of_records_is_named(spark, scratch, content):
     # Deliberately broken, made-up files.
     with open(os.path.join(scratch, "broken.json"), "w") as f:
         f.write(content)
     with pytest.raises(Exception, match="broken.json"):
         conversions.json_to_csv(spark, scratch)
+    assert _visible(scratch) == ["broken.json"]
+    with pytest.raises(Exception, match="broken.json"):
+        files.read_json_records(spark, [os.path.join(scratch, "broken.json")], T.StructType([T.StructField("a", T.IntegerType())])).collect()
+
+
+def test_json_records_are_typed_and_must_fit(spark, scratch):
+    # Made-up record files: values by key, missing keys, white space around the array.
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("m", T.DecimalType(18, 2)), T.StructField("d", T.DateType())])
+    good, bad = os.path.join(scratch, "good.json"), os.path.join(scratch, "bad.json")
+    with open(good, "w") as f:
+        f.write('\n [{"m": 12345678901234.56, "a": 1, "more": []}, {"d": "2025-02-28"}] \n')
+    with open(bad, "w") as f:
+        f.write('[{"a": 1}, {"a": "one"}]')
+    rows = files.read_json_records(spark, [good], schema).orderBy("pos").select("record.*").collect()
+    assert [tuple(r) for r in rows] == [(1, Decimal("12345678901234.56"), None), (None, None, date(2025, 2, 28))]
+    with pytest.raises(Exception, match="bad.json"):
+        files.read_json_records(spark, [good, bad], schema).collect()
 
 
 def test_csv_headers_with_dots_and_empty_files_convert(spark, scratch):
@@ -211,3 +234,24 @@ def test_csv_headers_with_dots_and_empty_files_convert(spark, scratch):
     conversions.csv_to_parquet(spark, scratch)
     assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "a.parquet")).collect()] == [(12, "x")]
     assert spark.read.parquet(os.path.join(scratch, "b.parquet")).count() == 0
+
+
+def test_many_csv_files_need_few_jobs(spark, scratch):
+    # Made-up files of two schemas, one file with a header only and one with an odd header.
+    for i in range(30):
+        with open(os.path.join(scratch, f"f{i:02}.csv"), "w") as f:
+            f.write("id;name\n" + "".join(f"{i * 100 + k};n{k}\n" for k in range(20)) if i % 2 else f"code\n0{i}\n")
+    with open(os.path.join(scratch, "none.csv"), "w") as f:
+        f.write("id;name\n")
+    with open(os.path.join(scratch, "odd.csv"), "w") as f:
+        f.write('"two\nlines";a;A;\n1;2;3;4\n')
+    spark.sparkContext.setJobGroup("csv", "conversion")
+    written = conversions.csv_to_parquet(spark, scratch)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("csv")) < 32
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(written) == 32
+    tables = {os.path.basename(p): spark.read.parquet(p) for p in written}
+    assert [tuple(r) for r in tables["f03.parquet"].collect()] == [(300 + k, f"n{k}") for k in range(20)]
+    assert [tuple(r) for r in tables["f04.parquet"].collect()] == [("04",)]
+    assert tables["none.parquet"].count() == 0 and tables["none.parquet"].columns == ["id", "name"]
+    assert tables["odd.parquet"].columns == ["two\nlines", "a1", "A2", "_c3"]

@@ -9,9 +9,9 @@ import re
 import pytest
 
 from vatlens.operators import quality, report
-from vatlens.plans import ledger_jobs
+from vatlens.plans import ledger_jobs, views
 from vatlens.sources import booking_store
-from vatlens.sources.snapshot import read_table
+from vatlens.sources.snapshot import load_ledger, read_table
 
 
 def _plan(df) -> str:
@@ -79,6 +79,18 @@ def test_report_on_lines_kept_by_booking(spark, data_dir, scratch):
     spark.sql("DROP TABLE lines_by_booking")
 
 
+def test_stored_views_read_the_signed_lines_once_each_and_go_away(spark, data_dir):
+    ledger = load_ledger(spark, os.path.join(data_dir, "sf0.001"))
+    views.register_views(ledger)
+    lazily = spark.sql(views.SPEND_BY_LEDGER_GROUP).collect()
+    with views.stored_views(ledger) as names:
+        spend = spark.sql(views.SPEND_BY_LEDGER_GROUP)
+        assert _plan(spend).count("FileScan parquet") <= 6
+        assert sorted(map(str, spend.collect())) == sorted(map(str, lazily))
+        assert {"xa", "xg", "xv", "signed_lines"} <= set(names)
+    assert not any(spark.catalog.tableExists(name) for name in names)
+
+
 def test_marking_copies_does_not_shuffle_whole_lines(spark, data_dir):
     lines = read_table(spark, os.path.join(data_dir, "sf0.001"), "journal_lines")
     plan = _plan(quality.with_copy_counts(lines))

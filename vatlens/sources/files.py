@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vatlens.session import work_folder
 
@@ -70,6 +71,15 @@ def size(spark: SparkSession, path: str) -> int:
     return _fs(spark, path).getFileStatus(_path(spark, path)).getLen()
 
 
+def head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all of a shorter one."""
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Names of the files directly in ``folder`` that end in ``suffix`` (sub-folders ignored)."""
     if not exists(spark, folder):
@@ -184,25 +194,37 @@ def write_csv(
     return _single_file(spark, flat, path, ".csv", write)
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ";", schema=None, infer: bool = True) -> DataFrame:
-    """Delimited text with a header and multi-line quoted fields; for a folder, only its
-    top-level ``*.csv`` files."""
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("sep", sep).option("pathGlobFilter", "*.csv")
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
-
-
-def read_json_records(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Each element of a top-level JSON array becomes a row; for a folder, only its
-    top-level ``*.json`` files. A JSON array file is not splittable, so each file is
-    parsed by one task and files are parsed in parallel."""
-    reader = spark.read.option("multiLine", "true").option("pathGlobFilter", "*.json")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+def file_name() -> Column:
+    """The name of the file a row comes from, as the folder lists it; Spark gives it
+    percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+# Written behind a file's text before it is parsed: whatever follows a file's array, or is
+# missing at its end, keeps the parser from finding it.
+_END = "end of the file, written by the reader"
+
+
+def read_json_records(spark: SparkSession, paths: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """(file, pos, record): each element of each file's top-level array, as a struct of ``schema``
+    with values assigned by key, or as JSON text.
+
+    A file that is anything but one JSON array fails the job with an error that names it: an
+    empty one, one that breaks off, one with text after its array, or one with a value that
+    doesn't fit its column. An array file can't be split, so one task reads each file; the files
+    are read side by side, each once."""
+    for path in paths:  # Spark passes over files without text
+        if size(spark, path) == 0:
+            raise ValueError(f"{os.path.basename(path)} is not a JSON array of records")
+    raw = spark.read.text(paths, wholetext=True).select(file_name().alias("file"), "value")
+    element = schema or T.StringType()
+    whole = T.StructType([T.StructField("records", T.ArrayType(element)), T.StructField(_END, T.BooleanType()), T.StructField("_wrong", T.StringType())])
+    text = F.concat(F.lit('{"records":'), F.col("value"), F.lit(f',"{_END}":true}}'))
+    parsed = F.from_json(text, whole, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_wrong"})
+    failed = F.raise_error(F.concat("file", F.lit(" is not a JSON array of records"))).cast(T.ArrayType(element))
+    read = raw.select("file", parsed.alias("p"))
+    fine = F.col("p")[_END] & F.col("p.records").isNotNull() & F.col("p._wrong").isNull()
+    return read.select("file", F.posexplode(F.when(fine, F.col("p.records")).otherwise(failed)).alias("pos", "record"))
 
 
 def csv_field(value: Column, sep: str = ",") -> Column:
