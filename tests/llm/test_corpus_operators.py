@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -144,6 +145,33 @@ def test_benchmark_passages_are_found_exactly_and_edited(spark):
     assert decontamination.benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_index_selects_few_items_and_misses_no_window(spark):
+    """Against a comparison of every item with every window of its length in made-up texts."""
+    rng = random.Random(12)
+    items = [sentence(rng, rng.choice([8, 15, 30, 80])) for _ in range(300)]
+    index = decontamination.BenchmarkIndex(list(range(len(items))), items, 5)
+    strangers = [decontamination.simhash(np.array([rng.getrandbits(64) for _ in range(40)], np.uint64)) for _ in range(200)]
+    assert np.mean([len(index.candidates(s)) for s in strangers]) < 0.1 * len(items)
+    texts = []
+    for item in rng.sample(items, 120):
+        words = item.split()
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = "edited"
+        texts.append(" ".join([sentence(rng, rng.randrange(1, 30)), *words, sentence(rng, rng.randrange(1, 30))]))
+    expected = set()
+    for n, text in enumerate(texts):
+        runs = [tuple(w) for w in zip(*(text.split()[k:] for k in range(5)))]
+        for i, item in enumerate(items):
+            own = [tuple(w) for w in zip(*(item.split()[k:] for k in range(5)))]
+            if set(own) & set(runs):
+                for at in range(len(runs) - len(own) + 1):
+                    common = sum((Counter(own) & Counter(runs[at:at + len(own)])).values())
+                    if common >= 0.8 * (2 * len(own) - common):
+                        expected.add((n, i))
+    found = {(n, m["item_id"]) for n, ms in enumerate(index.matches(pa.array(texts), 0.8)) for m in ms}
+    assert len(expected) > 40 and expected <= found
+
+
 def test_fingerprints_estimate_likeness(docs):
     got = rows_of(fingerprints.edited_fingerprints(docs))
     assert len(got) == docs.count()

@@ -15,22 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatlens.llm.lookup import KeyIndex
-from vatlens.llm.words import byte_classes, shingle_codes, slices, word_codes
+from vatlens.llm.words import byte_classes, mixed, shingle_codes, slices, word_codes
+from vatlens.session import discard, stored
 
 # Words are runs of letters and digits; everything else in ASCII separates them.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
-# Two texts with similarity 0.8 differ in about 10 of 64 SimHash bits, 3 more or less; 24 bits
-# lie five standard deviations off.
-RADIUS = 24
-_PARTS = 16
+# Fingerprints have 256 bits. Of two texts with similarity 0.8 about 38 differ, 6 more or less; 71
+# bits lie more than five standard deviations off, and unrelated texts differ in about 128.
+WORDS = 4
+RADIUS = 71
+# Two fingerprints within the radius differ in at most an eighth of it in one of eight blocks.
+BLOCKS = 8
 MATCHES = "array<struct<item_id:bigint,similarity:double,first_word:bigint,words:bigint>>"
 
 
-def simhash(codes: np.ndarray) -> int:
-    """Majority of each bit over the codes, repeats included."""
-    ones = np.unpackbits(codes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(codes), bitorder="little").view(np.uint64)[0])
+def simhash(codes: np.ndarray) -> np.ndarray:
+    """Majority of each of 256 bits over the codes, repeats included, as four numbers."""
+    salts = np.arange(WORDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = np.unpackbits(mixed(codes[:, None] + salts).view(np.uint8), axis=1, bitorder="little")
+    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(codes), bitorder="little").view(np.uint64)
 
 
 def weighted_similarity(one: np.ndarray, other: np.ndarray) -> float:
@@ -56,19 +60,21 @@ class BenchmarkIndex:
         self.keys = KeyIndex(keys)
         self.item = np.repeat(np.arange(len(ids)), np.diff(self.firsts))[order]
         self.offset = order - self.firsts[self.item]
-        self.prints = np.array([simhash(self.of(i)) if self.firsts[i + 1] > self.firsts[i] else 0 for i in range(len(ids))], np.uint64)
-        # near[p, v] marks the items whose part p differs from v in no more bits than one part
-        # of two fingerprints within the radius must stay below.
-        parts = self.prints[None, :] >> (np.arange(_PARTS, dtype=np.uint64) * np.uint64(4))[:, None] & np.uint64(15)
-        self.near = np.bitwise_count(parts[:, None, :] ^ np.arange(16, dtype=np.uint64)[None, :, None]) <= RADIUS // _PARTS
+        self.prints = np.array([simhash(self.of(i)) for i in range(len(ids))], np.uint64).reshape(-1, WORDS)
+        self.blocks = np.ascontiguousarray(self.prints.view(np.uint32).T)
 
     def of(self, item: int) -> np.ndarray:
         return self.runs[self.firsts[item]:self.firsts[item + 1]]
 
-    def within_radius(self, one: int) -> np.ndarray:
-        values = [one >> 4 * p & 15 for p in range(_PARTS)]
-        items = np.flatnonzero(self.near[range(_PARTS), values].any(axis=0))
-        return items[np.bitwise_count(self.prints[items] ^ np.uint64(one)) <= RADIUS]
+    def candidates(self, one: np.ndarray) -> np.ndarray:
+        """Items with a block near the fingerprint's own: all within the radius, and about one in 35
+        of the others."""
+        near = np.bitwise_count(self.blocks ^ one.view(np.uint32)[:, None]) <= RADIUS // BLOCKS
+        return np.flatnonzero(near.any(axis=0))
+
+    def within_radius(self, one: np.ndarray) -> np.ndarray:
+        items = self.candidates(one)
+        return items[np.bitwise_count(self.prints[items] ^ one).sum(axis=1) <= RADIUS]
 
     def windows(self, runs: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Distinct candidate windows of the texts: text, first run, number of runs."""
@@ -111,18 +117,25 @@ def mark_benchmark_passages(
     Similarity is the weighted Jaccard of runs of five words, ignoring case and punctuation, and
     at least ``least``. An item of fewer words is one run and matches only a text that consists
     of it. Null and empty texts and items match nothing; a column ``matches`` is replaced.
-    The benchmark is sent to the executors in blocks of about ``block_bytes``; a larger benchmark
-    takes more passes over each batch of documents, not more memory."""
+    The benchmark is sent to the executors in blocks of about ``block_bytes``, one after another. The
+    documents are stored between two blocks, so a larger benchmark takes more passes, not more memory."""
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).filter(F.col("text").isNotNull())
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // block_bytes
     rows = docs.select(*[c for c in docs.columns if c != "matches"]).withColumn("matches", F.lit(None).cast(MATCHES))
     schema = rows.schema
+    done = None
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
         if own:
             index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([r[0] for r in own], [r[1] for r in own], shingle_words))
             rows = rows.mapInArrow(_marking(index, text, least), schema)
+            if block < blocks - 1:
+                rows, path = stored(rows, "marked")
+                if done:
+                    discard(docs.sparkSession, done)
+                index.unpersist()
+                done = path
     return rows.withColumn("matches", F.coalesce("matches", F.array().cast(MATCHES)))
 
 
