@@ -8,8 +8,8 @@ import os
 import pytest
 
 from tests.oracle import assert_same_bag
-from vatlens.operators import analytics, checks, filings, graphs, postings, quality, report
-from vatlens.plans import file_jobs, ledger_jobs, views
+from vatlens.operators import analytics, audits, checks, filings, graphs, postings, quality, report
+from vatlens.plans import file_jobs, ledger_jobs, sharing, views
 
 CASES = {
     "vat_memo_bookings": postings.VAT_MEMO_BOOKINGS_SQL,
@@ -64,6 +64,9 @@ CASES = {
     "dedup_journal_lines": quality.DEDUP_JOURNAL_LINES_SQL,
     "party_entity_groups": graphs.PARTY_ENTITY_GROUPS_SQL,
     "document_reference_roots": graphs.DOCUMENT_REFERENCE_ROOTS_SQL,
+    "booking_number_gaps": audits.BOOKING_NUMBER_GAPS_SQL,
+    "audit_money_sample": audits.AUDIT_MONEY_SAMPLE_SQL,
+    "vat_deduction_prorata": audits.VAT_DEDUCTION_PRORATA_SQL,
 }
 
 
@@ -85,3 +88,9 @@ def test_spend_over_named_views_matches_statement(spark, data_dir, snapshot):
 def test_quarantined_lines_match_statement(spark, data_dir, snapshot):
     folder = os.path.join(data_dir, snapshot)
     assert_same_bag(file_jobs.ledger_line_validation(spark, folder), folder, quality.LEDGER_LINE_VALIDATION_SQL)
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.001", "odd"])
+def test_shareable_lines_match_statement(spark, data_dir, snapshot):
+    folder = os.path.join(data_dir, snapshot)
+    assert_same_bag(sharing.shareable_ledger_snapshot(spark, folder), folder, sharing.SHAREABLE_LINES_SQL)

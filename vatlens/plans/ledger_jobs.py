@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vatlens.operators import analytics, anomalies, checks, filings, graphs, postings, quality, report, sketches, suggest
+from vatlens.operators import analytics, anomalies, audits, checks, filings, graphs, postings, quality, report, sketches, suggest
 from vatlens.session import work_folder
 from vatlens.sources.snapshot import load_ledger, read_table
 
@@ -341,3 +341,20 @@ def vat_code_suggestion(spark: SparkSession, folder: str) -> DataFrame:
 def booking_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A weighted score and the signals behind it for every booking."""
     return anomalies.booking_anomaly_scores(_lines(spark, folder), _table(spark, folder, "ledger_parties"))
+
+
+# Questions of an audit.
+
+def booking_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of booking numbers that the ledger lacks."""
+    return audits.booking_number_gaps(_lines(spark, folder))
+
+
+def audit_money_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A monetary-unit sample of cost and revenue lines."""
+    return audits.audit_money_sample(_lines(spark, folder))
+
+
+def vat_deduction_prorata(spark: SparkSession, folder: str) -> DataFrame:
+    """Deductible input VAT per period of a company with exempt sales."""
+    return audits.vat_deduction_prorata(_lines(spark, folder))
