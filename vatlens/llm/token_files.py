@@ -105,9 +105,10 @@ def unpack(packed: bytes, checkpoints: bytes, count: int, tokens: np.ndarray, le
 
 
 class WordEncoder:
-    """Encodes words one by one and remembers their ids, as little-endian numbers."""
+    """Encodes words one by one and remembers their ids, as little-endian numbers. A word that ends in
+    one of ``marks`` behind a letter or digit is encoded without it."""
 
-    def __init__(self, vocabulary: str, width: str) -> None:
+    def __init__(self, vocabulary: str, width: str, marks: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -116,32 +117,36 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.kind = {"<u2": "H", "<u4": "I"}[width]
         self.known: dict[str, bytes] = {}
+        self.marks = {m: array(self.kind, self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in marks}
 
     def encode(self, texts: list[list[str]], known_limit: int) -> list[bytes]:
         """The ids of each text, given as a list of words."""
         if len(self.known) > known_limit:
             self.known.clear()
-        new = list(set().union(*texts).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, array(self.kind, f.ids).tobytes()) for word, f in zip(new, found))
+        new = set().union(*texts).difference(self.known)
+        ended = [w for w in new if w[-1:] in self.marks and w[-2:-1].isalnum()]
+        plain = list(new.difference(ended).union(w[:-1] for w in ended).difference(self.known))
+        found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+        self.known.update((word, array(self.kind, f.ids).tobytes()) for word, f in zip(plain, found))
+        self.known.update([(w, self.known[w[:-1]] + self.marks[w[-1]]) for w in ended])
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
 
 @lru_cache(maxsize=1)
-def word_encoder(vocabulary: str, width: str) -> WordEncoder:
+def word_encoder(vocabulary: str, width: str, marks: str) -> WordEncoder:
     """The encoder of this worker, which keeps it, with the words it knows, from task to task."""
-    return WordEncoder(vocabulary, width)
+    return WordEncoder(vocabulary, width, marks)
 
 
 def encoded(docs: DataFrame, vocabulary_path: str, end_id: int | None = None, text: str = "text", doc_id: str = "doc_id",
-            cut_at_spaces: bool = True, known_limit: int = 1_000_000) -> DataFrame:
+            cut_at_spaces: bool = True, known_limit: int = 800_000) -> DataFrame:
     """``id``, ``turn`` (a number for each row) and ``ids``: the text's token ids as little-endian
     numbers of two bytes, or four for vocabularies above 65,536 tokens. No special tokens are
     added but ``end_id``, which closes every text; a null text is an empty one.
 
     With ``cut_at_spaces`` every word is encoded once a worker and remembered (up to
     ``known_limit`` words and one batch's more). That is right for vocabularies that drop white
-    space; set it to False for those that encode spaces."""
+    space and cut punctuation from words; set it to False for all others."""
     from tokenizers import Tokenizer
 
     with open(vocabulary_path, encoding="utf-8") as file:
@@ -152,9 +157,9 @@ def encoded(docs: DataFrame, vocabulary_path: str, end_id: int | None = None, te
     rows = docs.select(F.col(doc_id).alias("id"), F.monotonically_increasing_id().alias("turn"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(vocabulary.value, width)
+        encoder = word_encoder(vocabulary.value, width, ",.;:!?" if cut_at_spaces else "")
         for part in slices(batches, "text"):
-            texts = [(t or "").split(" ") if cut_at_spaces else [t or ""] for t in part.column("text").to_pylist()]
+            texts = [(t or "").replace("\n", " ").split(" ") if cut_at_spaces else [t or ""] for t in part.column("text").to_pylist()]
             ids = pa.array([i + end for i in encoder.encode(texts, known_limit if cut_at_spaces else 0)], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("turn"), ids], ["id", "turn", "ids"])
 
