@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -126,11 +128,29 @@ class WordEncoder:
         new = set().union(*texts).difference(self.known)
         ended = [w for w in new if w[-1:] in self.marks and w[-2:-1].isalnum()]
         plain = list(new.difference(ended).union(w[:-1] for w in ended).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
-        self.known.update((word, array(self.kind, f.ids).tobytes()) for word, f in zip(plain, found))
+        self.known.update(zip(plain, self._joined(plain) if self.marks else self._each(plain)))
         self.known.update([(w, self.known[w[:-1]] + self.marks[w[-1]]) for w in ended])
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
+    def _each(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array(self.kind, f.ids).tobytes() for f in found]
+
+    def _joined(self, words: list[str], together: int = 64) -> list[bytes]:
+        """The ids of words that spaces keep apart: several are encoded as one text, which is faster,
+        and told apart by the places their tokens come from."""
+        groups = [words[at:at + together] for at in range(0, len(words), together)]
+        out = []
+        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids, at = array(self.kind, found.ids).tobytes(), 0
+            size = array(self.kind).itemsize
+            starts = [start for start, _ in found.offsets]
+            for end in accumulate(len(word) + 1 for word in group):
+                upto = bisect_left(starts, end)
+                out.append(ids[at * size:upto * size])
+                at = upto
+        return out
+
 
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary: str, width: str, marks: str) -> WordEncoder:
