@@ -171,6 +171,9 @@ def test_refresh_one_period_keeps_the_others(spark, scratch, data_dir):
     line_store.refresh_periods(lines.filter(F.col("periodNumber") == 12).limit(5), folder)
     after = {r[0]: r[1] for r in line_store.lines_per_period(spark, folder).collect()}
     assert after[12] == 5 and all(after[p] == before[p] for p in before if p != 12)
+    line_store.refresh_periods(lines.filter(F.col("periodNumber") == 12).limit(7), folder, [3, 12])
+    emptied = {r[0]: r[1] for r in line_store.lines_per_period(spark, folder).collect()}
+    assert emptied == {p: 7 if p == 12 else n for p, n in before.items() if p != 3}
 
 
 def test_snapshot_columns_match_without_regard_to_case(spark, scratch):

@@ -11,6 +11,7 @@ can be re-applied safely after a restart.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +78,15 @@ def write_by_period(lines: DataFrame, folder: str) -> str:
     return folder
 
 
-def refresh_periods(lines: DataFrame, folder: str) -> str:
-    """Rewrite only the periods present in ``lines``; every other period's partition
-    stays as it was (dynamic partition overwrite)."""
+def refresh_periods(lines: DataFrame, folder: str, periods: Iterable[int] = ()) -> str:
+    """Rewrite only the periods present in ``lines`` and those named in ``periods``; every other
+    period's partition stays as it was (dynamic partition overwrite). A named period without
+    lines ends up empty."""
+    emptied = set(periods)
+    if emptied:
+        emptied -= {r[0] for r in lines.select("periodNumber").distinct().collect()}
+    for period in sorted(emptied):
+        lines.drop("periodNumber").limit(0).write.mode("overwrite").parquet(f"{folder}/periodNumber={period}")
     (
         lines.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
