@@ -106,3 +106,9 @@ def test_report_takes_any_number_of_own_party_records(spark, data_dir, monkeypat
     monkeypatch.setattr(report, "MOST_OWN_RECORDS", 2)
     assert sorted(map(str, report.with_party_columns(rows, parties, profile).collect())) == expected
     assert len(expected) == 6
+
+
+def test_booking_sums_have_the_width_of_money_totals(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    assert dict(ledger_jobs.bookings_without_gross(spark, folder).dtypes)["base_saldo"] == "decimal(28,2)"
+    assert dict(ledger_jobs.missing_vat_lines(spark, folder).dtypes)["base_vat"] == "decimal(28,2)"
