@@ -10,36 +10,23 @@ can be re-applied safely after a restart.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatlens.schemas import JOURNAL_LINES, LINE_COLUMNS
-from vatlens.session import work_folder
-from vatlens.sources import files
+from vatlens.sources import versions
 
-# Pointer file naming the published version; a plain name, since Spark skips names
-# that start with "_" or ".".
-POINTER = "current_version"
 KEY = "transNr"
 
 
-def _read_pointer(spark: SparkSession, table: str) -> str | None:
-    pointer = os.path.join(table, POINTER)
-    if not files.exists(spark, pointer):
-        return None
-    text = spark.read.text(pointer).first()
-    return text[0].strip() if text else None
-
-
 def current_lines(spark: SparkSession, table: str) -> DataFrame:
     """The published version of a merged line table (empty before the first merge)."""
-    version = _read_pointer(spark, table)
+    version = versions.current_version(spark, table)
     if version is None:
         return spark.createDataFrame([], JOURNAL_LINES)
-    return spark.read.schema(JOURNAL_LINES).parquet(os.path.join(table, version))
+    return spark.read.schema(JOURNAL_LINES).parquet(version)
 
 
 def one_row_per_key(delivery: DataFrame) -> DataFrame:
@@ -56,19 +43,10 @@ def merge_lines(spark: SparkSession, table: str, delivery: DataFrame) -> str:
     incoming = one_row_per_key(delivery.select(*LINE_COLUMNS))
     kept = current_lines(spark, table).join(incoming.select(KEY), KEY, "left_anti")
     merged = kept.unionByName(incoming)
-    version = os.path.basename(work_folder(spark, "v"))
-    target = os.path.join(table, version)
-    merged.write.mode("overwrite").parquet(target)
-    _publish_pointer(spark, table, version)
-    return target
-
-
-def _publish_pointer(spark: SparkSession, table: str, version: str) -> None:
-    staging = work_folder(spark, "pointer")
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(staging)
-    part = files.data_files(spark, staging, ".txt")
-    files.move_into_place(spark, part[0], os.path.join(table, POINTER))
-    files.remove_own_staging(spark, staging)
+    version = versions.new_version(spark, table)
+    merged.write.mode("overwrite").parquet(version)
+    versions.publish_version(spark, table, version)
+    return version
 
 
 def write_by_period(lines: DataFrame, folder: str) -> str:
