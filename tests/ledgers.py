@@ -56,7 +56,7 @@ def _dec(v):
 def line_row(nr, jrn, party, trans, acc, side, amnt, vat_id=None, vat_amnt=None, cur_amnt=None):
     rate = None if vat_id is None else Decimal(vat_id[1:])
     return (
-        "J" + jrn, jrn, "Journal " + jrn, nr, 3, "U1", TRADE_DAY, trans, "Line " + trans, acc, "D" + nr, "I" + nr,
+        "J" + jrn, jrn, "Journal " + jrn, nr, 3, "U1", TRADE_DAY, trans, f"Line {trans}", acc, "D" + nr, "I" + nr,
         DOC_DAY, party, _dec(amnt), side, vat_id, rate, _dec(vat_amnt), side if vat_id else None,
         "USD" if cur_amnt else None, _dec(cur_amnt),
     )

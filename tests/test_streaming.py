@@ -47,8 +47,6 @@ def test_streams_match_batch_results_across_a_restart(spark, scratch):
         streams.start_signed_lines(spark, source, _folders(scratch, "signed"), 1, until_idle=True)
         streams.start_vat_return_summary(spark, _folders(scratch, "signed").sink, codes, _folders(scratch, "summary"),
                                          until_idle=True)
-        streams.start_line_validation(spark, source, codes, os.path.join(scratch, "validation"),
-                                      os.path.join(scratch, "validation-checkpoint"), 1, until_idle=True)
     everything = lines_df(spark, [r for wave in _waves() for r in wave])
 
     totals = spark.read.parquet(_folders(scratch, "totals").sink)
@@ -60,7 +58,35 @@ def test_streams_match_batch_results_across_a_restart(spark, scratch):
     assert signed.filter(F.col("nr") == "4").count() == 4 and signed.filter(F.col("nr") == "5").count() == 0
     summary = spark.read.parquet(_folders(scratch, "summary").sink)
     assert _bag(summary) == _bag(analytics.vat_return_summary(everything, codes))
-    routed = os.path.join(scratch, "routed")
-    streams.write_validation_tables(spark, os.path.join(scratch, "validation"), routed)
-    assert _bag(quality.read_quarantine(spark, routed)) == _bag(quality.quarantine(quality.validate_lines(everything, codes)))
-    assert _bag(quality.read_clean(spark, routed)) == _bag(quality.clean(quality.validate_lines(everything, codes)))
+
+
+def _assert_validated(spark, folder, rows, codes):
+    validated = quality.validate_lines(lines_df(spark, rows), codes)
+    assert _bag(streams.quarantined_lines(spark, folder)) == _bag(quality.quarantine(validated))
+    assert _bag(streams.clean_lines(spark, folder)) == _bag(quality.clean(validated))
+
+
+def test_validated_tables_are_right_after_every_batch(spark, scratch):
+    source, folder, codes = os.path.join(scratch, "source"), os.path.join(scratch, "validation"), vat_codes_df(spark)
+    os.makedirs(source)
+    # Made-up faults: an unknown side, alone at first, and a line without a number.
+    odd = ("9", "P", "S1", "901", "40000", "X", "1.00", None, None, None)
+    unnumbered = ("9", "P", "S1", None, "40000", "D", "1.00", None, None, None)
+    waves = [GOLDEN_LINES[:5] + [odd], GOLDEN_LINES[3:7] + [odd, unnumbered], [GOLDEN_LINES[0]] * 3, [GOLDEN_LINES[0], unnumbered, odd], GOLDEN_LINES[20:]]
+    received = []
+    for i, wave in enumerate(waves):
+        _deliver(spark, source, f"wave{i}", wave)
+        streams.start_line_validation(spark, source, codes, folder, os.path.join(scratch, "checkpoint"), 1, until_idle=True)
+        received += wave
+        _assert_validated(spark, folder, received, codes)
+    # A batch that was stopped before it was recorded as done runs again.
+    last = len(waves) - 1
+    streams.validate_batch(lines_df(spark, waves[last]), last, codes, folder)
+    _assert_validated(spark, folder, received, codes)
+
+
+def test_a_replayed_batch_moves_first_copies_once(spark, scratch):
+    codes = vat_codes_df(spark)
+    for batch_id, wave in ((0, GOLDEN_LINES[:3]), (1, GOLDEN_LINES[:2]), (1, GOLDEN_LINES[:2])):
+        streams.validate_batch(lines_df(spark, wave), batch_id, codes, scratch)
+    _assert_validated(spark, scratch, GOLDEN_LINES[:3] + GOLDEN_LINES[:2], codes)

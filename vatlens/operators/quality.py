@@ -114,13 +114,14 @@ SELECT * FROM p WHERE len(problems) > 0
 """.replace("ALL_COLUMNS", ", ".join('"desc"' if c == "desc" else c for c in LINE_COLUMNS))
 
 
-def write_routed(validated: DataFrame, folder: str) -> str:
+def write_routed(validated: DataFrame, folder: str, *within: str) -> str:
     """Write validated lines once, routed by outcome into ``route=clean`` (lines without
-    problems) and ``route=quarantine`` (flagged lines, with their problem codes)."""
+    problems) and ``route=quarantine`` (flagged lines, with their problem codes), and there into
+    a folder per value of the columns ``within``."""
     routed = validated.withColumn(
         "route", F.when(F.size("problems") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    routed.write.mode("overwrite").partitionBy("route").parquet(folder)
+    routed.write.mode("overwrite").partitionBy("route", *within).parquet(folder)
     return folder
 
 

@@ -14,10 +14,9 @@ writes to a sink that is exactly-once under restarts:
   lines arrive;
 * the VAT return summary: a second stream over the signed-line sink,
   aggregated per period, journal type and VAT code;
-* line validation: each micro-batch stores its rows and the updated copy
-  counts of the rows it touched, keyed by batch id, so a replayed batch
-  overwrites its own output; clean and quarantine tables are routed from the
-  latest counts.
+* line validation: each micro-batch adds its rows to a clean or a quarantine table under
+  its own batch id, so a replayed batch overwrites its own output; copies that arrived
+  earlier are found in those tables, within the accounting periods of the batch.
 """
 
 from __future__ import annotations
@@ -25,15 +24,18 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vatlens.functions.amounts import side_sum
+from vatlens.functions.rows import row_code
 from vatlens.operators import postings, quality
 from vatlens.operators.analytics import summarize_vat_return
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import JOURNAL_LINES, LINE_COLUMNS
+from vatlens.sources import files
 
 
 @dataclass(frozen=True)
@@ -175,64 +177,88 @@ def start_vat_return_summary(
 
 # Line validation.
 
+# A line is told from others by its number and the code of its whole row; see quality.with_copy_counts.
+LINE_KEY = ["transNr", "code"]
+ROUTED_LINES = T.StructType(
+    [*JOURNAL_LINES.fields, T.StructField("code", T.LongType()), T.StructField("problems", T.ArrayType(T.StringType()))]
+    + [T.StructField("batch", T.LongType()), T.StructField("route", T.StringType()), T.StructField("period", T.IntegerType())]
+)
+NO_PERIOD = -1
+
+
+def _routed(spark: SparkSession, folder: str) -> DataFrame:
+    table = os.path.join(folder, "lines")
+    return spark.read.schema(ROUTED_LINES).parquet(table) if files.exists(spark, table) else spark.createDataFrame([], ROUTED_LINES)
+
+
+def _repeated(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("number string, line_code bigint, moved boolean").parquet(path)
+
+
+def _same_line() -> Column:
+    return (F.col("code") == F.col("line_code")) & F.col("transNr").eqNullSafe(F.col("number"))
+
+
+def validate_batch(batch: DataFrame, batch_id: int, vat_codes: DataFrame, folder: str, rules: LedgerRules = DEFAULT_RULES) -> None:
+    """Add the lines of one micro-batch to the clean and quarantine tables in ``folder``.
+
+    Copies of a line are equal in all columns, so they lie in the same accounting period: only
+    line numbers and row codes of the batch's periods are read to find copies that arrived
+    earlier. A first copy that was clean until now is written to the quarantine with the others,
+    and its key to ``repeated``, which :func:`clean_lines` leaves out. Nothing written by earlier
+    batches is changed, so a batch that is run again gives the same result."""
+    spark = batch.sparkSession
+    coded = batch.select(
+        *LINE_COLUMNS, row_code(LINE_COLUMNS).alias("code"), F.coalesce("periodNumber", F.lit(NO_PERIOD)).alias("period")
+    ).persist()
+    periods = [r["period"] for r in coded.select("period").distinct().collect()]
+    earlier = _routed(spark, folder).filter((F.col("batch") < batch_id) & F.col("period").isin(periods))
+    copies = coded.select(*LINE_KEY, F.lit("batch").alias("seen")).unionByName(earlier.select(*LINE_KEY, F.col("route").alias("seen")))
+    arrived, before = F.count_if(F.col("seen") == "batch"), F.count_if(F.col("seen") != "batch")
+    path = os.path.join(folder, "repeated", f"batch={batch_id}")
+    copies.groupBy(F.col("transNr").alias("number"), F.col("code").alias("line_code")).agg(
+        arrived.alias("arrived"), before.alias("before"), F.bool_or(F.col("seen") == "clean").alias("was_clean")
+    ).filter((F.col("arrived") > 0) & (F.col("arrived") + F.col("before") > 1)).select(
+        "number", "line_code", (F.col("was_clean") & (F.col("before") == 1)).alias("moved")
+    ).write.mode("overwrite").parquet(path)
+
+    repeated = _repeated(spark, path)
+    moved = coded.join(repeated.filter("moved"), _same_line(), "left_semi").dropDuplicates(LINE_KEY)
+    counted = coded.unionByName(moved).join(repeated, _same_line(), "left")
+    flagged = quality.flag_lines(counted, vat_codes, F.when(F.col("line_code").isNotNull(), 2).otherwise(1), rules)
+    routed = flagged.select(*LINE_COLUMNS, "code", "problems", "period")
+    quality.write_routed(routed, os.path.join(folder, "lines", f"batch={batch_id}"), "period")
+    coded.unpersist()
+
+
 def start_line_validation(
     spark: SparkSession, source: str, vat_codes: DataFrame, folder: str, checkpoint: str,
     files_per_batch: int | None = None, until_idle: bool = False, rules: LedgerRules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Validate lines as they arrive.
-
-    The streaming state counts the copies of every distinct line. Each micro-batch
-    writes, under its own batch id, the rows it received (``rows/``) and the lines whose
-    copy count changed with their row-level problems (``counts/``); a replayed batch
-    overwrites exactly its own output. :func:`route_validation` turns these into
-    the clean and quarantine tables."""
-    codes = vat_codes.select("vatID").distinct()
-    lines = line_stream(spark, source, files_per_batch)
-    counts = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = quality.flag_lines(batch, codes, F.col("copies"), rules)
-        flagged.write.mode("overwrite").parquet(os.path.join(folder, "counts", f"batch={batch_id}"))
-
-    rows_query = (
-        lines.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", os.path.join(checkpoint, "rows"))
-        .option("path", os.path.join(folder, "rows"))
-        .start()
-    )
-    counts_query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(checkpoint, "counts"))
-        .foreachBatch(write)
+    """Validate lines as they arrive. After each micro-batch :func:`clean_lines` and
+    :func:`quarantined_lines` give the tables of all lines received so far. The stream keeps no
+    state besides these tables."""
+    query = (
+        line_stream(spark, source, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: validate_batch(batch, batch_id, vat_codes, folder, rules))
         .start()
     )
-    if until_idle:
-        rows_query.processAllAvailable()
-        counts_query.processAllAvailable()
-        rows_query.stop()
-        counts_query.stop()
-    return counts_query
-
-
-def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per distinct line, its problems and copy count as of the latest batch that touched it."""
-    counts = spark.read.parquet(os.path.join(folder, "counts"))
-    latest = counts.groupBy(*LINE_COLUMNS).agg(F.max_by(F.struct("copies", "problems"), "batch").alias("s"))
-    return latest.select(*LINE_COLUMNS, "s.copies", "s.problems")
+    return _run(query, until_idle)
 
 
-def route_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every received row with its problems, 'repeated' included once a twin arrived."""
-    rows = spark.read.parquet(os.path.join(folder, "rows")).select(*LINE_COLUMNS).alias("row")
-    state = latest_counts(spark, folder).alias("state")
-    cond = [F.col(f"row.{c}").eqNullSafe(F.col(f"state.{c}")) for c in LINE_COLUMNS]
-    return rows.join(state, cond, "inner").select(*[F.col(f"row.{c}") for c in LINE_COLUMNS], F.col("state.problems"))
+def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines without problems, of which no copy has arrived."""
+    repeated = _repeated(spark, os.path.join(folder, "repeated")).filter("moved")
+    return _routed(spark, folder).filter(F.col("route") == "clean").join(repeated, _same_line(), "left_anti").select(*LINE_COLUMNS)
 
 
-def write_validation_tables(spark: SparkSession, folder: str, target: str) -> str:
-    """Materialise the clean and quarantine tables from the streaming validation state."""
-    return quality.write_routed(route_validation(spark, folder), target)
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with problems, one row per copy; 'repeated' once a copy has arrived, whichever came first."""
+    repeated = _repeated(spark, os.path.join(folder, "repeated")).select("number", "line_code").distinct()
+    found = _routed(spark, folder).filter(F.col("route") == "quarantine").join(repeated, _same_line(), "left")
+    again = F.when(F.col("line_code").isNotNull(), F.array(F.lit("repeated"))).otherwise(F.array().cast("array<string>"))
+    return quality.quarantine(found.withColumn("problems", F.array_sort(F.array_union("problems", again))))
 
 
 # DuckDB statement of the running period totals once the whole table has arrived.
