@@ -63,7 +63,7 @@ def test_url_rules_pick_the_longest(spark):
     urls = ["http://A.Example.net/en/1?x", "https://example.net/de", "http://b.example.com/de/", "http://notexample.com/de/", None, "no url", "http://x.net", "http://x.net:80/", "http://org/fr/#a"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls + urls[:1])], "page_id int, url string, host string")
     rules = url_rules.rules_table(spark, [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")])
-    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows_of(url_rules.judge_urls(pages, rules, sweeps=3))}
+    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows_of(url_rules.judge_urls(pages, rules, ranges=3))}
     assert got[0] == got[9] == ("a.example.net", "/en/1", "example.net/en/", "allow")
     assert [got[i][2] for i in range(1, 9)] == ["net/", "example.com/de/", None, None, None, None, None, "org/fr/"]
     assert got[4][:2] == got[5][:2] == ("", "")

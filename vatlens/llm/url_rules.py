@@ -2,9 +2,10 @@
 
 A host's labels are reversed, so that a host and all its subdomains share a prefix and
 form one interval of the sorted hosts: ``net.example.`` to just before ``net.examplf``.
-Rules and pages are sorted together. The last rule host met before a page carries the
-stack of rules that were active there, its own and those of the hosts around it; those
-whose interval has ended by the page are passed over."""
+Rules and the different hosts of the pages are sorted together and swept in ranges of
+the sort order. The last rule host met before a host carries the stack of rules that were
+active there, its own and those of the hosts around it; those whose interval has ended by
+the host are passed over. Each range starts with the stack that the ranges before it left."""
 
 from __future__ import annotations
 
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from vatlens.session import discard, materialized, stored
+
 LETTERS_UPPER, LETTERS_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -59,7 +62,26 @@ def _rule_stacks(rules: DataFrame) -> DataFrame:
     return around.join(own, "key").groupBy(F.col("inner").alias("key")).agg(F.collect_set("entry").alias("stack"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise: str = "allow", sweeps: int | None = None) -> DataFrame:
+def _active_rules(hosts: DataFrame, rules: DataFrame, ranges: int) -> DataFrame:
+    """(key, active): the rules that hold for each host key of ``hosts``, where there are any."""
+    spark = hosts.sparkSession
+    points = hosts.select("key", F.lit(True).alias("asked")).unionByName(_rule_stacks(rules), allowMissingColumns=True)
+    # Stored, since a second look at the ranges may draw other bounds.
+    ordered, path = stored(points.repartitionByRange(ranges, "key").withColumn("range", F.spark_partition_id()), "url-ranges")
+    left = ordered.filter(F.col("stack").isNotNull()).groupBy("range").agg(F.max_by("stack", "key").alias("left"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    started = spark.range(ranges).select(F.col("id").cast("int").alias("range")).join(left, "range", "left").select(
+        "range", F.last("left", ignorenulls=True).over(earlier).alias("at_start")
+    )
+    sweep = Window.partitionBy("range").orderBy("key", F.col("asked").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    swept = ordered.withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).filter("asked").join(started, "range")
+    active = F.filter(F.coalesce("stack", "at_start"), lambda r: F.startswith(F.col("key"), r["key"]))
+    found = materialized(swept.select("key", active.alias("active")).filter(F.size("active") > 0), "url-hosts")
+    discard(spark, path)
+    return found
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise: str = "allow", ranges: int | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` of each URL.
 
     A rule fits its host and all subdomains when the URL's path starts with the rule's
@@ -68,28 +90,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     for a null URL, a URL without ``://`` or an empty rule table. Columns of ``pages`` with
     one of the four names are replaced. Repeated rows are judged alike.
 
-    Pages are dealt at random to ``sweeps`` sorted sweeps, so a host that holds a large
-    share of all pages is spread over all of them. Each sweep reads every rule host once,
-    in order, and keeps only the latest. By default there are four sweeps for each shuffle
-    partition, so that all tasks of a cluster of any size share the work."""
-    sweeps = sweeps or 4 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    Every different host and every rule host passes through one of ``ranges`` sweeps (by default
+    one for each shuffle partition), however many pages a host has. Pages then meet the hosts that
+    have rules: Spark sends these to all pages while they are few, and otherwise splits the
+    pages of a host that holds a large share of them."""
+    ranges = ranges or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     added = ("host", "path", "rule", "verdict")
     kept = [c for c in pages.columns if c not in added]
-    judged = pages.select(
-        F.struct(*kept).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")
-    ).select(
-        F.pmod(F.xxhash64("page"), F.lit(sweeps)).cast("int").alias("sweep"), host_key(F.col("host")).alias("key"), "*"
-    )
-    marks = _rule_stacks(rules).select(F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1))).alias("sweep"), "key", "stack")
-    order = Window.partitionBy("sweep").orderBy("key", F.col("page").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    swept = (
-        judged.unionByName(marks, allowMissingColumns=True)
-        .withColumn("stack", F.last("stack", ignorenulls=True).over(order))
-        .filter(F.col("page").isNotNull())
-    )
-    active = F.filter("stack", lambda r: F.startswith(F.col("key"), r["key"]) & F.startswith(F.col("path"), r["path"]))
-    best = F.array_max(active)
-    return swept.select(
+    cut = pages.select(F.struct(*kept).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    keyed = cut.withColumn("key", host_key(F.col("host")))
+    judged = keyed.join(_active_rules(keyed.select("key").distinct(), rules, ranges), "key", "left")
+    best = F.array_max(F.filter("active", lambda r: F.startswith(F.col("path"), r["path"])))
+    return judged.select(
         "page.*", "host", "path", best["rule"].alias("rule"), F.coalesce(best["verdict"], F.lit(otherwise)).alias("verdict")
     )
 
