@@ -66,7 +66,7 @@ def without_boilerplate(
     parts = F.split(F.col("row")[text], "\n")
     filled = F.size(F.filter(parts, lambda line: F.trim(line, F.lit(" \t\r")) != ""))
     left = F.array_join(F.filter(parts, lambda line, n: ~F.array_contains("places", n)), "\n")
-    joined = rows.join(extra.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("body")), "left")
+    joined = rows.join(extra, F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("body")), "left")
     return joined.select(
         *[(F.when(F.col("places").isNull(), F.col("row")[c]).otherwise(left) if c == text else F.col("row")[c]).alias(c) for c in kept],
         F.when(F.col("row")[text].isNull(), 0).otherwise(filled).alias("lines"),

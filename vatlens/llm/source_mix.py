@@ -106,6 +106,6 @@ def mix_sources(
         F.when(F.col("target") > 0, F.col("sent") / F.col("target")).otherwise(0.0).alias("finish"),
     )
     same = F.col("id").eqNullSafe(F.col("id_")) & F.col("of").eqNullSafe(F.col("of_")) & (F.col("body") == F.col("body_"))
-    return keyed.join(schedule.hint("shuffle_hash"), same).select(
+    return keyed.join(schedule, same).select(
         "row.*", "size", "source_size", "target", "passes", (F.col("size") * F.col("passes")).alias("taken"), "finish"
     )
