@@ -90,3 +90,16 @@ def test_a_replayed_batch_moves_first_copies_once(spark, scratch):
     for batch_id, wave in ((0, GOLDEN_LINES[:3]), (1, GOLDEN_LINES[:2]), (1, GOLDEN_LINES[:2])):
         streams.validate_batch(lines_df(spark, wave), batch_id, codes, scratch)
     _assert_validated(spark, scratch, GOLDEN_LINES[:3] + GOLDEN_LINES[:2], codes)
+
+
+def test_distinct_lines_keep_only_keys_as_state_on_disk(spark, scratch):
+    source, folders = os.path.join(scratch, "source"), _folders(scratch, "distinct")
+    os.makedirs(source)
+    _deliver(spark, source, "wave0", GOLDEN_LINES + GOLDEN_LINES[:2])
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    state = streams.start_distinct_lines(spark, source, folders, until_idle=True).lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == len(GOLDEN_LINES) and any("rocksdb" in name for name in state["customMetrics"])
+    keys = spark.read.format("statestore").load(folders.checkpoint).select("key.*")
+    assert keys.columns == ["transNr", "code"]
+    assert spark.conf.get(setting) == before
