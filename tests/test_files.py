@@ -258,3 +258,18 @@ def test_many_csv_files_need_few_jobs(spark, scratch):
     assert [tuple(r) for r in tables["f04.parquet"].collect()] == [("04",)]
     assert tables["none.parquet"].count() == 0 and tables["none.parquet"].columns == ["id", "name"]
     assert tables["odd.parquet"].columns == ["two\nlines", "a1", "A2", "_c3"]
+
+
+def test_stored_tables_become_one_file_without_a_shuffle(spark, scratch):
+    staged = os.path.join(scratch, "staged")
+    lines_df(spark).repartition(3).write.parquet(staged)
+    context = spark.sparkContext
+    context.setJobGroup("one-file", "write a stored table as one file")
+    try:
+        publish.publish_csv(spark, staged, os.path.join(scratch, "out", "lines.csv"))
+        publish.publish_parquet(spark, staged, os.path.join(scratch, "out", "lines.parquet"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup("one-file")]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    assert _visible(os.path.join(scratch, "out")) == ["lines.csv", "lines.parquet"]
