@@ -273,3 +273,19 @@ def test_stored_tables_become_one_file_without_a_shuffle(spark, scratch):
     jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup("one-file")]
     assert jobs and all(len(job.stageIds) == 1 for job in jobs)
     assert _visible(os.path.join(scratch, "out")) == ["lines.csv", "lines.parquet"]
+
+
+def test_delimited_text_is_split_unless_a_record_spans_lines(spark, scratch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        for text, split in (('a|b "c"', True), ("two\nlines", False), ("two\rlines", False)):
+            df = lines_df(spark).withColumn("transDesc", F.lit(text))
+            target = os.path.join(scratch, "lines.csv")
+            file_jobs.export_lines_csv(df, target)
+            back = file_jobs.read_lines_csv(spark, target)
+            assert (back.rdd.getNumPartitions() > 1) == split
+            assert back.count() == df.count() and back.select("transDesc").distinct().count() == 1
+    finally:
+        spark.conf.set(setting, before)
