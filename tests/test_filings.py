@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 from decimal import Decimal
@@ -14,7 +15,7 @@ from vatlens.operators import filings, report
 from vatlens.plans import filing_checks, group_report
 from vatlens.schemas import TABLES
 from vatlens.sources import json_snapshot
-from vatlens.sources.snapshot import SnapshotError, load_ledger
+from vatlens.sources.snapshot import SnapshotError, load_ledger, read_table
 
 
 def rows_of(df):
@@ -84,6 +85,18 @@ def test_group_report_keeps_companies_and_journals_apart(spark, scratch):
         group_report.group_vat_report(spark, scratch)
 
 
+def test_compressed_json_snapshot_is_imported(spark, scratch):
+    for table in TABLES:
+        with gzip.open(os.path.join(scratch, f"{table}_0.json.gz"), "wt") as out:
+            out.write('[{"transNr": "007"}]' if table == "journal_lines" else "[]")
+    target = json_snapshot.import_json_snapshot(spark, scratch, os.path.join(scratch, "typed"))
+    assert [r["transNr"] for r in read_table(spark, target, "journal_lines").collect()] == ["007"]
+    with gzip.open(os.path.join(scratch, "journal_lines_1.json.gz"), "wt") as out:
+        out.write('[{"transNr": ')
+    with pytest.raises(SnapshotError, match="journal_lines_1.json.gz"):
+        json_snapshot.import_json_snapshot(spark, scratch, os.path.join(scratch, "broken"))
+
+
 def test_json_snapshot_keeps_types_and_names_a_broken_file(spark, scratch):
     for table in TABLES:
         with open(os.path.join(scratch, f"{table}_0001.json"), "w") as out:
