@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from decimal import Decimal
 
@@ -46,6 +47,18 @@ def test_a_malformed_file_is_named(spark, scratch, broken):
     assert not os.path.exists(os.path.join(scratch, "typed"))
 
 
+def test_compressed_files_are_unpacked(spark, scratch):
+    content = gzip.compress(FILE.encode())
+    with open(os.path.join(scratch, "a.xml.gz"), "wb") as out:
+        out.write(content)
+    typed = audit_file.import_audit_files(spark, scratch, os.path.join(scratch, "typed"))
+    assert sorted(r["transNr"] for r in read_table(spark, typed, "journal_lines").collect()) == ["1", "2", "3"]
+    with open(os.path.join(scratch, "cut.xml.gz"), "wb") as out:
+        out.write(content[:-20])
+    with pytest.raises(SnapshotError, match="cut.xml.gz"):
+        audit_file.import_audit_files(spark, scratch, os.path.join(scratch, "again"))
+
+
 def test_shared_copy_reports_the_same_without_names(spark, data_dir, scratch):
     folder, copy = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "copy")
     sharing.write_shareable_snapshot(spark, folder, copy, "a made-up secret")
