@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from vatlens.functions.rows import distinct_rows
 from vatlens.operators import quality, report
 from vatlens.plans import ledger_jobs, views
 from vatlens.sources import booking_store
@@ -112,3 +113,11 @@ def test_booking_sums_have_the_width_of_money_totals(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     assert dict(ledger_jobs.bookings_without_gross(spark, folder).dtypes)["base_saldo"] == "decimal(28,2)"
     assert dict(ledger_jobs.missing_vat_lines(spark, folder).dtypes)["base_vat"] == "decimal(28,2)"
+
+
+def test_equal_rows_are_merged_where_they_are(spark):
+    rows = spark.createDataFrame([("1", None), ("1", None), (None, "1"), ("1", "1"), ("1", "1"), ("2", "")], "a string, b string")
+    merged = distinct_rows(rows)
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted([("1", None), (None, "1"), ("1", "1"), ("2", "")], key=str)
+    most = _plan(merged).split("LeftAnti")[1].split("LeftSemi")[0]
+    assert "Exchange hashpartitioning" not in most.split("HashAggregate")[0]

@@ -2,9 +2,8 @@
 
 Repeated rows are found by a 64-bit code of the whole row: only the line number and the
 code are shuffled to count copies, and only codes met more than once are stored and joined
-back. The stored table's size is known, so Spark broadcasts a short one and whole lines stay
-where they are; beyond the broadcast threshold it shuffles both sides and AQE splits large
-groups of copies. No group is ever gathered into a single row or array.
+back. A short table of them is broadcast and whole lines stay where they are; a long one is left
+to Spark, which shuffles both sides, and AQE splits large groups of copies. No group is ever gathered into a single row or array.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vatlens.functions.rows import row_code
+from vatlens.functions.rows import distinct_rows, row_code, sent_if_few
 from vatlens.functions.text import digits_only
 from vatlens.rules import DEFAULT_RULES, LedgerRules
 from vatlens.schemas import LINE_COLUMNS
@@ -25,7 +24,7 @@ VALIDATED_COLUMNS = ["transNr", "nr", "problems"]
 
 def dedup_journal_lines(lines: DataFrame) -> DataFrame:
     """One copy of each distinct line (all columns compared, NULLs equal)."""
-    return lines.dropDuplicates(LINE_COLUMNS)
+    return distinct_rows(lines.select(*LINE_COLUMNS))
 
 
 def with_copy_counts(lines: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def with_copy_counts(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     )
     same = (F.col("code") == F.col("repeated_code")) & F.col("transNr").eqNullSafe(F.col("number"))
-    return coded.join(materialized(repeated, "repeated-lines"), same, "left").select(*LINE_COLUMNS, F.coalesce("copies", F.lit(1)).alias("copies"))
+    return coded.join(sent_if_few(materialized(repeated, "repeated-lines")), same, "left").select(*LINE_COLUMNS, F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
 def _not_exactly(c: str, values: tuple[str, ...]) -> Column:
