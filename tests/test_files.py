@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tests.ledgers import company_df, lines_df, parties_df, vat_codes_df
 from vatlens.plans import file_jobs, publish
 from vatlens.schemas import JOURNAL_LINES
+from vatlens.session import open_folders
 from vatlens.sources import conversions, files, line_store
 from vatlens.sources.snapshot import SnapshotError, load_ledger, read_table
 
@@ -163,6 +164,15 @@ def test_merge_lines_is_idempotent(spark, scratch):
     assert len(first) == 25
 
 
+def test_rows_are_not_sorted_to_store_them_in_folders(spark):
+    spark.sql("CREATE TABLE kept_in_folders (a BIGINT, part BIGINT) USING parquet PARTITIONED BY (part)")
+    insert = "EXPLAIN INSERT INTO kept_in_folders SELECT id, id % 3 FROM range(9)"
+    with open_folders(spark):
+        assert "Sort [" not in spark.sql(insert).first()[0]
+    assert "Sort [" in spark.sql(insert).first()[0]
+    spark.sql("DROP TABLE kept_in_folders")
+
+
 def test_refresh_one_period_keeps_the_others(spark, scratch, data_dir):
     lines = read_table(spark, os.path.join(data_dir, "sf0.001"), "journal_lines")
     folder = os.path.join(scratch, "by-period")

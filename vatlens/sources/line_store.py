@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatlens.schemas import JOURNAL_LINES, LINE_COLUMNS
+from vatlens.session import open_folders
 from vatlens.sources import versions
 
 KEY = "transNr"
@@ -52,7 +53,8 @@ def merge_lines(spark: SparkSession, table: str, delivery: DataFrame) -> str:
 def write_by_period(lines: DataFrame, folder: str) -> str:
     """All lines as Parquet in ``folder``, one partition per accounting period,
     replacing whatever the folder held."""
-    lines.write.mode("overwrite").partitionBy("periodNumber").parquet(folder)
+    with open_folders(lines.sparkSession):
+        lines.write.mode("overwrite").partitionBy("periodNumber").parquet(folder)
     return folder
 
 
@@ -65,12 +67,13 @@ def refresh_periods(lines: DataFrame, folder: str, periods: Iterable[int] = ())
         emptied -= {r[0] for r in lines.select("periodNumber").distinct().collect()}
     for period in sorted(emptied):
         lines.drop("periodNumber").limit(0).write.mode("overwrite").parquet(f"{folder}/periodNumber={period}")
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("periodNumber")
-        .parquet(folder)
-    )
+    with open_folders(lines.sparkSession):
+        (
+            lines.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("periodNumber")
+            .parquet(folder)
+        )
     return folder
 
 
