@@ -164,6 +164,31 @@ def test_merge_lines_is_idempotent(spark, scratch):
     assert len(first) == 25
 
 
+@pytest.mark.parametrize("first, second", [("nr < '5'", "nr < '7'"), ("nr < '7'", "nr < '3'"), ("nr < '3'", "nr >= '3'")])
+def test_merge_lines_replaces_few_or_most_lines(spark, scratch, first, second):
+    lines = lines_df(spark)
+    unnumbered = lines.limit(1).withColumn("transNr", F.lit(None).cast("string"))
+    table = os.path.join(scratch, "table")
+    line_store.merge_lines(spark, table, lines.filter(first).unionByName(unnumbered))
+    line_store.merge_lines(spark, table, lines.filter(second).withColumn("transDesc", F.lit("new")))
+    merged = line_store.current_lines(spark, table)
+    new = {r[0] for r in lines.filter(second).select("transNr").collect()}
+    old = {r[0] for r in lines.filter(first).select("transNr").collect()} - new
+    assert sorted(r[0] for r in merged.filter("transNr IS NOT NULL").select("transNr").collect()) == sorted(old | new)
+    assert {r[0] for r in merged.filter("transDesc = 'new'").select("transNr").collect()} == new
+    assert merged.filter("transNr IS NULL").count() == 1
+
+
+def test_merge_lines_compares_rows_only_where_a_number_repeats(spark, scratch, monkeypatch):
+    compared = []
+    merged = line_store.one_row_per_key
+    monkeypatch.setattr(line_store, "one_row_per_key", lambda rows: (compared.append(rows.count()), merged(rows))[1])
+    once = lines_df(spark).dropDuplicates(["transNr"])
+    for delivery in (once, once.unionByName(once.limit(1))):
+        line_store.merge_lines(spark, os.path.join(scratch, "table"), delivery)
+    assert compared == [0, 2]
+
+
 def test_rows_are_not_sorted_to_store_them_in_folders(spark):
     spark.sql("CREATE TABLE kept_in_folders (a BIGINT, part BIGINT) USING parquet PARTITIONED BY (part)")
     insert = "EXPLAIN INSERT INTO kept_in_folders SELECT id, id % 3 FROM range(9)"

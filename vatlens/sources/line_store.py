@@ -15,8 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vatlens.functions.rows import sent_if_few
 from vatlens.schemas import JOURNAL_LINES, LINE_COLUMNS
-from vatlens.session import open_folders
+from vatlens.session import discard, materialized, open_folders, stored
 from vatlens.sources import versions
 
 KEY = "transNr"
@@ -40,13 +41,30 @@ def one_row_per_key(delivery: DataFrame) -> DataFrame:
 def merge_lines(spark: SparkSession, table: str, delivery: DataFrame) -> str:
     """Insert the delivery's new line numbers and replace the rows of known ones.
 
+    Line numbers alone are compared first. Whole lines are shuffled only where a number comes more than
+    once in the delivery, or where both many lines of the table are replaced and many are kept.
     Returns the folder of the new version."""
-    incoming = one_row_per_key(delivery.select(*LINE_COLUMNS))
-    kept = current_lines(spark, table).join(incoming.select(KEY), KEY, "left_anti")
-    merged = kept.unionByName(incoming)
+    rows, current = delivery.select(*LINE_COLUMNS), current_lines(spark, table)
+    arrived, held = F.count_if("arrived"), F.count_if(~F.col("arrived"))
+    # A missing number never replaces another.
+    numbers = rows.select(F.col(KEY).alias("number"), F.lit(True).alias("arrived")).unionByName(
+        current.select(F.col(KEY).alias("number"), F.lit(False).alias("arrived"))
+    ).groupBy("number").agg((arrived > 1).alias("repeated"), (held > 0).alias("held"), (
+        (held > 0) & ((arrived == 0) | F.col("number").isNull())).alias("kept"))
+    met, path = stored(numbers.filter("repeated OR held"), "line-numbers")
+    same = F.col(KEY).eqNullSafe(F.col("number"))
+
+    def having(condition: str) -> DataFrame:
+        return sent_if_few(materialized(met.filter(condition).select("number"), "line-numbers"))
+
+    repeated = having("repeated")
+    incoming = rows.join(repeated, same, "left_anti").unionByName(one_row_per_key(rows.join(repeated, same, "left_semi")))
+    few_kept = met.filter("held").agg(F.count_if("kept") < F.count_if(~F.col("kept"))).first()[0]
+    kept = current.join(having("kept"), same, "left_semi") if few_kept else current.join(having("held AND NOT kept"), same, "left_anti")
     version = versions.new_version(spark, table)
-    merged.write.mode("overwrite").parquet(version)
+    kept.unionByName(incoming).write.mode("overwrite").parquet(version)
     versions.publish_version(spark, table, version)
+    discard(spark, path)
     return version
 
 
