@@ -121,3 +121,8 @@ def test_equal_rows_are_merged_where_they_are(spark):
     assert sorted(map(tuple, merged.collect()), key=str) == sorted([("1", None), (None, "1"), ("1", "1"), ("2", "")], key=str)
     most = _plan(merged).split("LeftAnti")[1].split("LeftSemi")[0]
     assert "Exchange hashpartitioning" not in most.split("HashAggregate")[0]
+
+
+def test_the_stored_report_shuffles_no_finished_rows(spark, data_dir):
+    plan = _plan(ledger_jobs.stored_vat_report(spark, os.path.join(data_dir, "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -52,7 +52,7 @@ def group_vat_report(spark: SparkSession, folder: str, rules: LedgerRules = GROU
     for company in found:
         ledger = load_ledger(spark, folder, company, file_names=EXPORT_NAMES)
         name = F.lit(company).alias("company")
-        own = report.vat_report(ledger.lines, ledger.parties, ledger.company, ledger.vat_codes, rules)
+        own = report.stored_vat_report(ledger.lines, ledger.parties, ledger.company, ledger.vat_codes, rules)
         rows.append(own.select(name, "*"))
         totals.append(checks.control_totals(ledger.lines, ledger.declared_totals, rules).select(name, "*"))
     return GroupReport(reduce(DataFrame.unionByName, rows), reduce(DataFrame.unionByName, totals))
