@@ -123,6 +123,7 @@ def test_equal_rows_are_merged_where_they_are(spark):
     assert "Exchange hashpartitioning" not in most.split("HashAggregate")[0]
 
 
-def test_the_stored_report_shuffles_no_finished_rows(spark, data_dir):
-    plan = _plan(ledger_jobs.stored_vat_report(spark, os.path.join(data_dir, "sf0.001")))
+@pytest.mark.parametrize("job", ["stored_vat_report", "vat_report_by_period"])
+def test_stored_reports_shuffle_no_finished_rows(spark, data_dir, job):
+    plan = _plan(getattr(ledger_jobs, job)(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
