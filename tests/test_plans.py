@@ -98,6 +98,12 @@ def test_marking_copies_does_not_shuffle_whole_lines(spark, data_dir):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_counting_duplicate_lines_does_not_shuffle_whole_lines(spark, data_dir):
+    plan = _plan(ledger_jobs.exact_duplicate_lines(spark, os.path.join(data_dir, "sf0.001")))
+    dealt_by = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert dealt_by and not any("transDesc" in keys for keys in dealt_by)
+
+
 def test_report_takes_any_number_of_own_party_records(spark, data_dir, monkeypatch):
     rows = spark.createDataFrame([("C1",), (None,)], "custSupID string")
     parties = read_table(spark, os.path.join(data_dir, "sf0.001"), "ledger_parties")

@@ -295,9 +295,12 @@ def document_date_anomalies(lines: DataFrame, stale_days: int = 90) -> DataFrame
 
 
 def exact_duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Groups of identical lines (all columns equal, NULLs equal) with more than one copy."""
+    """Groups of identical lines (all columns equal, NULLs equal) with more than one copy.
+
+    Whole lines are never shuffled: a line is told from others by its number, its booking and a
+    64-bit code of all its columns."""
     return (
-        lines.groupBy(*LINE_COLUMNS)
+        lines.groupBy("transNr", "nr", row_code(LINE_COLUMNS).alias("code"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select("transNr", "nr", "copies")
