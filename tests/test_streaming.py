@@ -92,6 +92,21 @@ def test_a_replayed_batch_moves_first_copies_once(spark, scratch):
     _assert_validated(spark, scratch, GOLDEN_LINES[:3] + GOLDEN_LINES[:2], codes)
 
 
+def test_a_batch_is_written_from_one_read_without_being_cached(spark, scratch, monkeypatch):
+    plans, write = [], quality.write_routed
+
+    def planned(routed, *where):
+        plans.append(routed._jdf.queryExecution().executedPlan().toString())
+        return write(routed, *where)
+
+    monkeypatch.setattr(quality, "write_routed", planned)
+    for batch_id, wave in enumerate((GOLDEN_LINES[:3], GOLDEN_LINES[:2])):
+        streams.validate_batch(lines_df(spark, wave), batch_id, vat_codes_df(spark), scratch)
+    assert len(plans) == 2
+    for plan in plans:
+        assert "InMemoryTableScan" not in plan and "Union" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_distinct_lines_keep_only_keys_as_state_on_disk(spark, scratch):
     source, folders = os.path.join(scratch, "source"), _folders(scratch, "distinct")
     os.makedirs(source)
